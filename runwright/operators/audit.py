@@ -23,9 +23,9 @@ UNICODE_CLASSES = "(?U)"
 AUDIT_INPUT = ["workflow_id", "repo_id", "path", "content", "confidence"]
 
 
-def parse_workflows(workflows: DataFrame) -> DataFrame:
-    """Workflows with their parsed ``doc`` struct."""
-    cols = [c for c in AUDIT_INPUT if c in workflows.columns]
+def parse_workflows(workflows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Workflows with their parsed ``doc`` struct; ``keep`` names extra columns to carry."""
+    cols = [c for c in AUDIT_INPUT + (keep or []) if c in workflows.columns]
     return shred(workflows.select(*cols))
 
 

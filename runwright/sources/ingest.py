@@ -170,3 +170,29 @@ def service_log_quarantine(service_log: DataFrame) -> DataFrame:
     """Lines that are empty, truncated, plain text, or JSON but not an object."""
     return (parse_service_log(service_log).where(F.col("obj").isNull())
             .select("source_file", "line_no", "line"))
+
+
+def upsert_files(repo_files: DataFrame, commits: DataFrame, workflows: DataFrame) -> DataFrame:
+    """Apply committed workflow files to the snapshot, creating or replacing by key.
+
+    A commit naming a known workflow puts that workflow's content at
+    (commit repo, ref = branch_name, workflow path); per key the latest commit
+    wins, ties by greater commit_sha.  Changes are reduced to one row per key
+    with a partial ``max_by`` before a full outer join with the clean base.
+    """
+    base = ingest_repo_snapshot(repo_files)
+    wf = workflows.select("workflow_id", F.col("path").alias("path"), "content")
+    changes = (commits.select("repo_id", "commit_sha", "workflow_id", F.col("branch_name").alias("ref"),
+                              "committed_at")
+               .where(F.col("workflow_id").isNotNull())
+               .join(wf, "workflow_id")
+               .groupBy("repo_id", "ref", "path")
+               .agg(F.max_by("content", F.struct("committed_at", "commit_sha")).alias("new_content")))
+    j = base.join(changes, ["repo_id", "ref", "path"], "full_outer")
+    is_change = F.col("new_content").isNotNull()
+    return j.select(
+        "repo_id", "ref", "path",
+        F.when(is_change, F.col("new_content")).otherwise(F.col("content")).alias("content"),
+        F.when(is_change, F.octet_length("new_content").cast("long")).otherwise(F.col("size_bytes"))
+        .alias("size_bytes"),
+        is_change.alias("changed"))
