@@ -292,7 +292,7 @@ def flaky_failures(runs: DataFrame, run_steps: DataFrame, classify) -> DataFrame
     msg = F.when(F.col("error_text").isNotNull() & (F.col("error_text") != ""), F.col("error_text")
                  ).otherwise(F.concat(F.lit("Step '"), F.col("step_name"),
                                       F.lit("' failed with conclusion: failure")))
-    ftype, _conf = classify(F.col("step_name"), msg)
+    j = classify(j.withColumn("error_message", msg))
     return j.select("run_id", "job_no", "step_no", "head_sha", "job_name", "step_name",
-                    F.when(ftype == "test_failure", "flaky_test").otherwise("transient")
-                    .alias("label"))
+                    F.when(F.col("failure_type") == "test_failure", "flaky_test")
+                    .otherwise("transient").alias("label"))

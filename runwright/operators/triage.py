@@ -61,30 +61,48 @@ def unexplained_failures(runs: DataFrame, steps: DataFrame) -> DataFrame:
         F.lit(rules.UNKNOWN_CONFIDENCE).alias("confidence"))
 
 
-def classification(step_name: Column, message: Column) -> tuple[Column, Column]:
-    """(failure_type, confidence) by ordered patterns, then step-name keywords, else unknown."""
+CLASS_TYPES = ([t for t, _p in rules.FAILURE_PATTERNS] + [t for _k, t in rules.STEP_NAME_KEYWORDS]
+               + ["unknown"])
+CLASS_CONFIDENCE = ([rules.PATTERN_CONFIDENCE] * len(rules.FAILURE_PATTERNS)
+                    + [rules.KEYWORD_CONFIDENCE] * len(rules.STEP_NAME_KEYWORDS)
+                    + [rules.UNKNOWN_CONFIDENCE])
+
+
+def failure_class(step_name: Column, message: Column) -> Column:
+    """1-based index into ``CLASS_TYPES``: first matching pattern group, then keyword, else unknown.
+
+    Each pattern group is one alternation, so a row runs at most five regular
+    expressions, once each.
+    """
     t = F.lower(F.concat(step_name, F.lit(" "), message))
     name = F.lower(step_name)
-    ftype = None
-    conf = None
-    for failure_type, patterns in rules.FAILURE_PATTERNS:
+    expr = None
+    for i, (_type, patterns) in enumerate(rules.FAILURE_PATTERNS, start=1):
         hit = F.regexp_like(t, F.lit(PY_REGEX + "|".join(f"(?:{p})" for p in patterns)))
-        ftype = F.when(hit, F.lit(failure_type)) if ftype is None else ftype.when(hit, failure_type)
-        conf = (F.when(hit, F.lit(rules.PATTERN_CONFIDENCE)) if conf is None
-                else conf.when(hit, rules.PATTERN_CONFIDENCE))
-    for keywords, failure_type in rules.STEP_NAME_KEYWORDS:
+        expr = F.when(hit, F.lit(i)) if expr is None else expr.when(hit, i)
+    offset = len(rules.FAILURE_PATTERNS)
+    for i, (keywords, _type) in enumerate(rules.STEP_NAME_KEYWORDS, start=offset + 1):
         hit = F.lit(False)
         for kw in keywords:
             hit = hit | name.contains(kw)
-        ftype = ftype.when(hit, failure_type)
-        conf = conf.when(hit, rules.KEYWORD_CONFIDENCE)
-    return ftype.otherwise("unknown"), conf.otherwise(rules.UNKNOWN_CONFIDENCE)
+        expr = expr.when(hit, i)
+    return expr.otherwise(len(CLASS_TYPES))
+
+
+def with_classification(df: DataFrame, step_name: str = "step_name",
+                        message: str = "error_message") -> DataFrame:
+    """Add failure_type and confidence; the class index is computed once per row."""
+    df = df.withColumn("_cls", failure_class(F.col(step_name), F.col(message)))
+    return (df.withColumn("failure_type",
+                          F.element_at(F.array(*[F.lit(x) for x in CLASS_TYPES]), F.col("_cls")))
+            .withColumn("confidence",
+                        F.element_at(F.array(*[F.lit(x) for x in CLASS_CONFIDENCE]), F.col("_cls")))
+            .drop("_cls"))
 
 
 def classify_failures(steps: DataFrame) -> DataFrame:
     """Add failure_type and confidence to failed steps."""
-    ftype, conf = classification(F.col("step_name"), F.col("error_message"))
-    return steps.select(*steps.columns, ftype.alias("failure_type"), conf.alias("confidence"))
+    return with_classification(steps)
 
 
 def all_failures(runs: DataFrame, run_jobs: DataFrame) -> DataFrame:
@@ -167,39 +185,40 @@ def substring_rule_priority(t: Column) -> Column:
     return expr
 
 
-def strategy_priority(t: Column, failure_type: Column) -> Column:
-    sub = substring_rule_priority(t)
-    return (F.when(sub.isNotNull(), sub)
-            .when((failure_type == "build_error") & t.contains("gradle"), rules.GRADLE_FALLBACK[0])
-            .when(failure_type == "test_failure", rules.TEST_FALLBACK[0])
-            .otherwise(rules.MODEL_FALLBACK[0]))
+STRATEGY_TABLE = ([(p, n, f, c) for p, n, _pats, f, c in rules.HEALING_STRATEGIES]
+                  + [rules.GRADLE_FALLBACK, rules.TEST_FALLBACK, rules.MODEL_FALLBACK])
 
 
-def _strategy_lookup(priority: Column) -> tuple[Column, Column, Column]:
-    table = [(p, n, f, c) for p, n, _pats, f, c in rules.HEALING_STRATEGIES]
-    table += [rules.GRADLE_FALLBACK, rules.TEST_FALLBACK, rules.MODEL_FALLBACK]
-    name = fix = conf = None
-    for p, n, f, c in table:
-        hit = priority == p
-        name = F.when(hit, F.lit(n)) if name is None else name.when(hit, n)
-        fix = F.when(hit, F.lit(f)) if fix is None else fix.when(hit, f)
-        conf = F.when(hit, F.lit(c)) if conf is None else conf.when(hit, c)
-    return name, fix, conf
+def _with_rule_text(df: DataFrame) -> DataFrame:
+    """Materialise the matching text and the first substring rule, each once per row."""
+    df = df.withColumn("_t", strategy_text(F.col("step_name"), F.col("error_message"),
+                                           F.col("excerpt")))
+    return df.withColumn("_sub", substring_rule_priority(F.col("_t")))
 
 
 def select_strategies(primary_with_excerpt: DataFrame) -> DataFrame:
     """Choose the healing strategy of each run's primary failure."""
-    t = strategy_text(F.col("step_name"), F.col("error_message"), F.col("excerpt"))
-    df = primary_with_excerpt.withColumn("priority", strategy_priority(t, F.col("failure_type")))
-    name, fix, conf = _strategy_lookup(F.col("priority"))
-    return df.select("*", name.alias("strategy"), fix.alias("fix_type"),
-                     conf.alias("strategy_confidence"))
+    df = _with_rule_text(primary_with_excerpt)
+    t, ftype = F.col("_t"), F.col("failure_type")
+    priority = (F.when(F.col("_sub").isNotNull(), F.col("_sub"))
+                .when((ftype == "build_error") & t.contains("gradle"), rules.GRADLE_FALLBACK[0])
+                .when(ftype == "test_failure", rules.TEST_FALLBACK[0])
+                .otherwise(rules.MODEL_FALLBACK[0]))
+    df = df.withColumn("priority", priority).drop("_t", "_sub")
+
+    def lookup(i: int) -> Column:
+        by_priority = {row[0]: row[i] for row in STRATEGY_TABLE}
+        arr = F.array(*[F.lit(by_priority[p]) for p in range(1, max(by_priority) + 1)])
+        return F.element_at(arr, F.col("priority"))
+
+    return df.select("*", lookup(1).alias("strategy"), lookup(2).alias("fix_type"),
+                     lookup(3).alias("strategy_confidence"))
 
 
 def unmatched_failures(primary_with_excerpt: DataFrame) -> DataFrame:
     """Primary failures that no substring healing rule covers, with the reasons why."""
-    t = strategy_text(F.col("step_name"), F.col("error_message"), F.col("excerpt"))
-    df = primary_with_excerpt.where(substring_rule_priority(t).isNull())
+    df = _with_rule_text(primary_with_excerpt).where(F.col("_sub").isNull())
+    t = F.col("_t")
     kind = (F.when(t.contains("test") & t.contains("failed"),
                    F.lit("test failure without a matching rule"))
             .when(t.contains("build"), "build failure without a matching rule")

@@ -129,7 +129,7 @@ def flaky_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Step failures a later run of the same commit passed."""
     t = _t(spark, tables_dir)
     return H.flaky_failures(R.run_state(t.run_events), ING.ingest_run_jobs(t.run_jobs),
-                            TR.classification)
+                            TR.with_classification)
 
 
 def audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
