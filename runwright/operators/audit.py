@@ -226,7 +226,8 @@ def raw_security_count(content: Column) -> Column:
 
 
 def write_job_count(doc: Column) -> Column:
-    return F.size(F.filter(_mapping_job_list(doc), lambda j: F.size(write_scopes(j)) > 0))
+    jobs = F.filter(_mapping_job_list(doc), lambda j: F.size(write_scopes(j)) > 0)
+    return F.coalesce(F.size(jobs), F.lit(0))
 
 
 def audit_columns(doc: Column, content: Column) -> dict[str, Column]:
