@@ -170,12 +170,26 @@ def ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has fewer partitions.
+
+    Parsing is CPU-bound Python; a table stored as a few large files would
+    otherwise parse on a few cores.  Inputs that already split at least as
+    finely as the default parallelism are left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shred(df: DataFrame, content_col: str = "content", out_col: str = "doc") -> DataFrame:
     """Append a ``doc`` struct (see ``DOC_TYPE``) parsed from ``content_col``.
 
     Other columns pass through unchanged; they must be of simple types.
     """
     ship_by_value()
+    df = spread(df)
     out_schema = T.StructType([*df.schema.fields, T.StructField(out_col, DOC_TYPE)])
     doc_arrow = _arrow_type(DOC_TYPE)
 

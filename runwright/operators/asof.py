@@ -76,3 +76,27 @@ def next_match(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time
     joined = in_bucket.join(later, [*keys, "_b"], "left")
     found = F.when(F.col(f"_l.{left_time}").isNotNull(), F.coalesce("_in", "_next"))
     return joined.select("_l.*", found.alias(match_col))
+
+
+def running_sums(df: DataFrame, part: Sequence[str], time_col: str, tie_cols: Sequence[str],
+                 value_cols: Sequence[str], bucket_seconds: int = DAY_SECONDS,
+                 prefix: str = "cum_") -> DataFrame:
+    """Inclusive running sums of ``value_cols`` per ``part`` in (time, ties) order.
+
+    Each time bucket sums its own rows with a window over ``(part, bucket)``;
+    the totals of earlier buckets come from a one-row-per-bucket table and a
+    window over that, so a key with a large share of the rows is spread over
+    its buckets instead of landing in one task.
+    """
+    part = list(part)
+    df = df.withColumn("_rb", _bucket(F.unix_micros(F.col(time_col)), bucket_seconds))
+    w_in = (Window.partitionBy(*part, "_rb").orderBy(time_col, *tie_cols)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = df.groupBy(*part, "_rb").agg(*[F.sum(c).alias(f"_tot_{c}") for c in value_cols])
+    w_b = Window.partitionBy(*part).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*part, "_rb", *[F.coalesce(F.sum(f"_tot_{c}").over(w_b), F.lit(0))
+                                             .alias(f"_off_{c}") for c in value_cols])
+    inner = df.select("*", *[F.sum(c).over(w_in).alias(f"_in_{c}") for c in value_cols])
+    out = inner.join(offsets, [*part, "_rb"])
+    return out.select(*df.columns, *[(F.col(f"_in_{c}") + F.col(f"_off_{c}")).alias(prefix + c)
+                                     for c in value_cols]).drop("_rb")

@@ -69,29 +69,27 @@ def patch_test_flags(content: Column) -> Column:
     return F.array_join(F.transform(lines, rewrite), "\n")
 
 
+# Regular expressions for the build-step patch ('.' never used; lines are [^\n]).
+_WS = r"[\s&&[^\n]]"
+_LINE_START = r"(?<![^\n])"
+_BUILD_START = r"(?=[^\n]*- name:)(?=[^\n]*(?i:build package))[^\n]*+"
+_NOT_BOUNDARY = rf"(?!{_WS}*(?:- name:|strategy:))(?!{_WS}*(?:\n|\z))[^\n]*+"
+_BUILD_BLOCK = rf"{_LINE_START}{_BUILD_START}(?:\n{_NOT_BOUNDARY})*+"
+
+
 def patch_remove_build_step(content: Column) -> Column:
     """Delete every 'Build package' step and its body.
 
     A '- name:' line mentioning 'build package' (any case) starts skipping;
     skipping ends at a line that, stripped, is empty or starts with '- name:'
     or 'strategy:', which is kept unless it starts skipping again.
-    """
-    lines = _lines(content)
 
-    def starts(ln: Column) -> Column:
-        return ln.contains("- name:") & F.lower(ln).contains("build package")
-
-    def ends(ln: Column) -> Column:
-        s = _strip(ln)
-        return (s == "") | s.startswith("- name:") | s.startswith("strategy:")
-
-    init = F.struct(F.lit(False).alias("skip"), F.array().cast("array<boolean>").alias("drop"))
-    scan = F.aggregate(lines, init, lambda acc, ln: F.struct(
-        (starts(ln) | (acc["skip"] & ~ends(ln))).alias("skip"),
-        F.array_append(acc["drop"], starts(ln) | (acc["skip"] & ~ends(ln))).alias("drop")))
-    drop = scan["drop"]
-    kept = F.filter(lines, lambda _ln, i: ~F.get(drop, i))
-    return F.array_join(kept, "\n")
+    Equivalent to that line-by-line scan, but as two linear regular-expression
+    passes over the text: blocks followed by a line feed are removed with it,
+    and a block that runs to the end of the text takes the line feed before it.
+    """
+    inner = F.regexp_replace(content, "(?U)" + _BUILD_BLOCK + r"\n", "")
+    return F.regexp_replace(inner, "(?U)" + r"\n?" + _BUILD_BLOCK + r"\z", "")
 
 
 def patch_java_version(content: Column) -> Column:

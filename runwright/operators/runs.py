@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwright.functions import rules
-from runwright.operators.asof import next_match
+from runwright.operators.asof import next_match, running_sums
 
 STATE_FIELDS = ["repo_id", "workflow_id", "run_number", "head_branch", "head_sha", "status",
                 "conclusion", "created_at", "updated_at", "html_url", "event_id"]
@@ -119,22 +119,26 @@ def circuit_breaker(runs: DataFrame, threshold: int = 5, pause_seconds: int = 36
     completion time, then run_id; other conclusions are ignored.  Each maximal
     streak of failures of length >= threshold gives one pause from its
     ``threshold``-th failure until ``pause_seconds`` after its last failure.
-    A success ends a streak (gaps and islands with a running count).
+
+    Gaps and islands without a per-repository window: running counts of
+    successes (the streak id) and failures come from bucketed prefix sums;
+    streaks are a partial aggregate; the ``threshold``-th failure of a streak
+    is found by an equi-join on (repo_id, running failure count).
     """
     r = (runs.where((F.col("status") == "completed") & F.col("conclusion").isin("success", "failure"))
          .select("repo_id", "run_id", F.col("updated_at").alias("done_at"),
-                 (F.col("conclusion") == "success").alias("ok")))
-    w = Window.partitionBy("repo_id").orderBy("done_at", "run_id")
-    r = r.withColumn("streak", F.sum(F.col("ok").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    fails = r.where(~F.col("ok"))
-    w2 = Window.partitionBy("repo_id", "streak").orderBy("done_at", "run_id")
-    fails = fails.withColumn("pos", F.row_number().over(w2))
-    streaks = fails.groupBy("repo_id", "streak").agg(
-        F.count(F.lit(1)).alias("failures"),
-        F.max(F.when(F.col("pos") == threshold, F.col("done_at"))).alias("paused_from"),
-        F.max("done_at").alias("last_failure"))
-    return (streaks.where(F.col("failures") >= threshold)
+                 (F.col("conclusion") == "success").cast("long").alias("ok"),
+                 (F.col("conclusion") == "failure").cast("long").alias("fail")))
+    r = running_sums(r, ["repo_id"], "done_at", ["run_id"], ["ok", "fail"])
+    fails = r.where(F.col("fail") == 1).select(
+        "repo_id", "done_at", F.col("cum_ok").alias("streak"), F.col("cum_fail").alias("nth"))
+    streaks = (fails.groupBy("repo_id", "streak")
+               .agg(F.count(F.lit(1)).alias("failures"), F.min("nth").alias("first_nth"),
+                    F.max("done_at").alias("last_failure"))
+               .where(F.col("failures") >= threshold)
+               .withColumn("nth", F.col("first_nth") + (threshold - 1)))
+    nth = fails.select("repo_id", "nth", F.col("done_at").alias("paused_from"))
+    return (streaks.join(nth, ["repo_id", "nth"])
             .select("repo_id", "paused_from",
                     (F.col("last_failure") + F.expr(f"INTERVAL {pause_seconds} SECONDS"))
                     .alias("paused_until"),

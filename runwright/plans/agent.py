@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runwright.functions.yamlshred import spread
 from runwright.operators import audit as A
 from runwright.operators import profile as P
 from runwright.operators import remediate as H
@@ -76,7 +77,7 @@ def patch_java_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 def patch_and_revalidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patch every workflow until stable and audit it before and after."""
     t = _t(spark, tables_dir)
-    p = H.patch_until_stable(t.workflows.select("workflow_id", "content"))
+    p = H.patch_until_stable(spread(t.workflows.select("workflow_id", "content")))
     before = A.audit_workflows(A.parse_workflows(p, keep=["rounds", "patched"])).select(
         "workflow_id", "rounds", F.col("patched").alias("content"),
         F.col("is_valid").alias("valid_before"), F.col("warnings").alias("warnings_before"))

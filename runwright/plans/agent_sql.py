@@ -117,20 +117,52 @@ MODEL_CALLS = """SELECT model, count(*) AS calls, count(*) FILTER (WHERE done) A
        avg(total_duration / 1e9) AS avg_seconds
 FROM model_responses GROUP BY model"""
 
-RESOLVED_REQUESTS = """WITH p AS (
-  SELECT DISTINCT pipeline_id, branch, regexp_replace(repo_spec, '^\\s+|\\s+$', '', 'g') AS spec FROM pipelines),
+REQUESTS = """p AS (
+  SELECT DISTINCT pipeline_id, branch, mode, dry_run, started_at,
+         regexp_replace(repo_spec, '^\\s+|\\s+$', '', 'g') AS spec FROM pipelines),
 parts AS (
   SELECT *, CASE WHEN strpos(spec, '/') > 0 THEN lower(substring(spec, 1, strpos(spec, '/') - 1)) END AS o,
             CASE WHEN strpos(spec, '/') > 0 THEN lower(substring(spec, strpos(spec, '/') + 1)) END AS n
   FROM p),
 keyed AS (
   SELECT lower(owner) AS o, lower(name) AS n, min(repo_id) AS repo_id, arg_min(default_branch, repo_id) AS default_branch
-  FROM repos GROUP BY 1, 2 HAVING count(*) = 1)
-SELECT pipeline_id,
-       CASE WHEN st = 'resolved' THEN repo_id END AS repo_id,
-       CASE WHEN st = 'resolved' THEN coalesce(branch, default_branch, 'main') END AS branch,
-       st AS status
-FROM (SELECT parts.*, k.repo_id, k.default_branch,
-             CASE WHEN o IS NULL OR o = '' OR n = '' THEN 'malformed'
-                  WHEN k.repo_id IS NOT NULL THEN 'resolved' ELSE 'unknown' END AS st
-      FROM parts LEFT JOIN keyed k USING (o, n))"""
+  FROM repos GROUP BY 1, 2 HAVING count(*) = 1),
+requests AS (
+  SELECT pipeline_id, mode, dry_run, started_at,
+         CASE WHEN st = 'resolved' THEN repo_id END AS repo_id,
+         CASE WHEN st = 'resolved' THEN coalesce(branch, default_branch, 'main') END AS branch,
+         st AS status
+  FROM (SELECT parts.*, k.repo_id, k.default_branch,
+               CASE WHEN o IS NULL OR o = '' OR n = '' THEN 'malformed'
+                    WHEN k.repo_id IS NOT NULL THEN 'resolved' ELSE 'unknown' END AS st
+        FROM parts LEFT JOIN keyed k USING (o, n)))"""
+
+RESOLVED_REQUESTS = f"""WITH {REQUESTS}
+SELECT pipeline_id, repo_id, branch, status FROM requests"""
+
+WORK_BRANCHES = f"""WITH {REQUESTS},
+g AS (
+  SELECT *, 'agent/ci-' || strftime(started_at AT TIME ZONE 'UTC', '%Y%m%d-%H%M%S') AS branch_name
+  FROM requests WHERE status = 'resolved' AND mode IN ('generate-only', 'full') AND NOT dry_run),
+per AS (
+  SELECT repo_id, branch_name, count(*) OVER (PARTITION BY repo_id, branch_name) AS requests, branch,
+         row_number() OVER (PARTITION BY repo_id, branch_name ORDER BY started_at, pipeline_id) AS rn
+  FROM g)
+SELECT repo_id, branch_name, branch AS source_branch, requests,
+       EXISTS (SELECT 1 FROM repo_files f WHERE f.repo_id = per.repo_id AND f.ref = per.branch_name) AS existed
+FROM per WHERE rn = 1"""
+
+SNAPSHOT_WITH_COMMITTED_WORKFLOWS = """WITH base AS (
+  SELECT DISTINCT repo_id, ref, path, content, size_bytes FROM repo_files WHERE kind = 'file'),
+ch AS (
+  SELECT repo_id, ref, path, content FROM (
+    SELECT c.repo_id, c.branch_name AS ref, w.path, w.content,
+           row_number() OVER (PARTITION BY c.repo_id, c.branch_name, w.path
+                              ORDER BY c.committed_at DESC, c.commit_sha DESC) AS rn
+    FROM commits c JOIN workflows w ON w.workflow_id = c.workflow_id) WHERE rn = 1)
+SELECT coalesce(ch.repo_id, base.repo_id) AS repo_id, coalesce(ch.ref, base.ref) AS ref,
+       coalesce(ch.path, base.path) AS path,
+       CASE WHEN ch.repo_id IS NOT NULL THEN ch.content ELSE base.content END AS content,
+       CASE WHEN ch.repo_id IS NOT NULL THEN CAST(octet_length(encode(ch.content)) AS BIGINT) ELSE base.size_bytes END AS size_bytes,
+       ch.repo_id IS NOT NULL AS changed
+FROM base FULL OUTER JOIN ch ON base.repo_id = ch.repo_id AND base.ref = ch.ref AND base.path = ch.path"""

@@ -132,3 +132,43 @@ v AS (SELECT * FROM (VALUES ('python', 1, '3.9'), ('python', 2, '3.10'), ('pytho
       ('node', 1, '18'), ('node', 2, '20'), ('node', 3, '21'), ('java', 1, '11'), ('java', 2, '17'), ('java', 3, '21'))
       t(family, ordinal, version))
 SELECT repo_id, ordinal, version FROM fam JOIN v USING (family)"""
+
+NODE_SCRIPTS = """scripts AS (
+  SELECT repo_id,
+    bool_or(json_valid(content) AND try(json_type(content)) = 'OBJECT'
+            AND try(json_type(content, '$.scripts')) = 'OBJECT'
+            AND try(json_exists(content, '$.scripts.test'))) AS test_script,
+    bool_or(json_valid(content) AND try(json_type(content)) = 'OBJECT'
+            AND try(json_type(content, '$.scripts')) = 'OBJECT'
+            AND try(json_exists(content, '$.scripts.lint'))) AS lint_script,
+    bool_or(path = 'pyproject.toml' AND (contains(content, 'ruff') OR contains(content, 'flake8')
+            OR contains(content, 'pylint') OR contains(content, 'black'))) AS pyproject_linter
+  FROM tree WHERE path IN ('package.json', 'pyproject.toml') GROUP BY repo_id)"""
+
+TESTS_PRESENT = f"""WITH {MARKERS},
+{NODE_SCRIPTS}
+SELECT l.repo_id, l.language, CASE
+  WHEN language = 'python' THEN any_py_test
+  WHEN language = 'node' THEN coalesce(s.test_script, false)
+  WHEN language = 'java' THEN any_java_test
+  WHEN language = 'go' THEN any_go_test
+  WHEN language = 'rust' THEN true ELSE false END AS has_tests
+FROM lang l LEFT JOIN scripts s USING (repo_id)"""
+
+LINTER_CONFIGURED = f"""WITH {MARKERS},
+{NODE_SCRIPTS}
+SELECT l.repo_id, l.language, CASE
+  WHEN language = 'python' THEN has_linter_config OR coalesce(s.pyproject_linter, false)
+  WHEN language = 'node' THEN coalesce(s.lint_script, false) ELSE false END AS has_linter
+FROM lang l LEFT JOIN scripts s USING (repo_id)"""
+
+TEMPLATE_ASSIGNMENT = f"""WITH {MARKERS},
+t AS (
+  SELECT repo_id, language, CASE
+    WHEN language = 'python' THEN 'python-' || CASE WHEN has_poetry_lock OR has_pyproject_toml THEN 'poetry'
+                                                    WHEN has_pipfile THEN 'pipenv' ELSE 'pip' END
+    WHEN language = 'node' THEN 'node-' || CASE WHEN has_pnpm_lock THEN 'pnpm' WHEN has_yarn_lock THEN 'yarn' ELSE 'npm' END
+    WHEN language = 'java' THEN CASE WHEN NOT has_pom_xml AND any_gradle THEN 'java-gradle' ELSE 'java-maven' END
+    ELSE 'generic' END AS template
+  FROM lang)
+SELECT repo_id, language, template, split_part(template, '-', 1) AS family FROM t"""

@@ -250,3 +250,41 @@ strategy_table AS ({_STRATEGY_TABLE})
 SELECT failure_type, strategy, count(*) AS runs, count(DISTINCT f.repo_id) AS repos
 FROM chosen JOIN strategy_table USING (priority) JOIN failed f USING (run_id)
 GROUP BY failure_type, strategy"""
+
+JOB_LOG_LINES = """WITH latest_logs AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, job_name ORDER BY fetched_at DESC) AS rn_
+    FROM run_logs) WHERE rn_ = 1),
+b AS (
+  SELECT run_id, job_name, fetched_at,
+         string_split(regexp_replace(replace(log_text, chr(13) || chr(10), chr(10)), '\\n$', ''), chr(10)) AS pieces
+  FROM latest_logs WHERE log_text <> '')
+SELECT run_id, job_name, fetched_at, CAST(line_no AS INTEGER) AS line_no, text
+FROM (SELECT run_id, job_name, fetched_at, UNNEST(pieces) AS text, UNNEST(range(1, len(pieces) + 1)) AS line_no FROM b)"""
+
+TOP_ERROR_SIGNATURES = f"""WITH {FAILURES},
+sig AS (
+  SELECT trim(regexp_replace(regexp_replace(lower(error_text), '\\d+', '#', 'g'), '\\s+', ' ', 'g')) AS signature
+  FROM failed_steps WHERE error_text IS NOT NULL AND error_text <> '')
+SELECT signature, failures_est, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT signature, CAST(count(*) AS DOUBLE) AS failures_est,
+         row_number() OVER (ORDER BY count(*) DESC, signature) AS rank
+  FROM sig GROUP BY signature) WHERE rank <= 20"""
+
+_FLAKY_FT, _ = _classify("step_name", "error_message")
+
+FLAKY_STEPS = f"""WITH {RUN_STATE},
+{LATEST_STEPS},
+st AS (
+  SELECT s.run_id, s.job_no, s.step_no, s.job_name, s.step.name AS step_name, s.step.conclusion AS c,
+         CASE WHEN s.step.error_text IS NOT NULL AND s.step.error_text <> '' THEN s.step.error_text
+              ELSE 'Step ''' || s.step.name || ''' failed with conclusion: failure' END AS error_message,
+         r.repo_id, r.head_sha, r.created_at
+  FROM steps s JOIN runs r USING (run_id))
+SELECT f.run_id, f.job_no, f.step_no, f.head_sha, f.job_name, f.step_name,
+       CASE WHEN ({_FLAKY_FT}) = 'test_failure' THEN 'flaky_test' ELSE 'transient' END AS label
+FROM st f
+WHERE f.c = 'failure' AND EXISTS (
+  SELECT 1 FROM st s WHERE s.c = 'success' AND s.repo_id = f.repo_id AND s.head_sha = f.head_sha
+   AND s.job_name = f.job_name AND s.step_name = f.step_name
+   AND (s.created_at > f.created_at OR (s.created_at = f.created_at AND s.run_id > f.run_id)))"""

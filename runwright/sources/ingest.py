@@ -80,7 +80,7 @@ def ingest_run_logs(run_logs: DataFrame) -> DataFrame:
     """
     logs = latest_logs(run_logs)
     body = F.regexp_replace(F.col("log_text"), "\r\n", "\n")
-    body = F.regexp_replace(body, "\n$", "")
+    body = F.regexp_replace(body, "\n\\z", "")
     lines = F.when(F.col("log_text") == "", F.array()).otherwise(F.split(body, "\n", -1))
     return logs.select("run_id", "job_name", "fetched_at",
                        F.posexplode(lines).alias("pos", "text")).select(

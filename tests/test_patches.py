@@ -85,7 +85,13 @@ jobs:
 def corpus(spark):
     wf = spark.read.parquet(data_dir("sf0.01") + "/workflows.parquet").select("workflow_id", "content")
     extra = spark.createDataFrame([(1, GRADLE_DOC), (2, GRADLE_DOC.replace("\n", "\r\n")),
-                                   (3, ""), (4, "- name: Build package\n  run: x\n\r\n- name: y")],
+                                   (3, ""), (4, "- name: Build package\n  run: x\n\r\n- name: y"),
+                                   (5, "a\n- name: Build package\n  run: x"),
+                                   (6, "- name: Build Package\n x\n  - name: build package\n y\nz"),
+                                   (7, "a\n- name: Build package\n"),
+                                   (8, "x - name: BUILD PACKAGE\n \t \n- name: build package\n"
+                                       "  foo - name: build package\n  strategy: m\n  run: y\n"),
+                                   (9, "- name: Build package")],
                                   "workflow_id long, content string")
     return wf.unionByName(extra).cache()
 

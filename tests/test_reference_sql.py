@@ -31,6 +31,14 @@ CASES = [
     (runs.select_strategies, runs_sql.HEALING_STRATEGY_PER_RUN),
     (runs.unmatched_failures, runs_sql.UNCOVERED_FAILURES),
     (runs.fleet_failure_triage, runs_sql.FAILURES_BY_TYPE_AND_STRATEGY),
+    (runs.ingest_run_logs, runs_sql.JOB_LOG_LINES),
+    (runs.approx_error_signatures, runs_sql.TOP_ERROR_SIGNATURES),
+    (agent.flaky_failures, runs_sql.FLAKY_STEPS),
+    (fleet.detect_tests, fleet_sql.TESTS_PRESENT),
+    (fleet.detect_linter, fleet_sql.LINTER_CONFIGURED),
+    (fleet.assign_templates, fleet_sql.TEMPLATE_ASSIGNMENT),
+    (agent.register_branches, agent_sql.WORK_BRANCHES),
+    (agent.upsert_files, agent_sql.SNAPSHOT_WITH_COMMITTED_WORKFLOWS),
     (fleet.repo_markers, fleet_sql.ROOT_MARKER_FLAGS),
     (fleet.detect_language, fleet_sql.PRIMARY_LANGUAGE),
     (fleet.detect_package_manager, fleet_sql.PACKAGE_MANAGER),
