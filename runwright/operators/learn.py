@@ -13,9 +13,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runwright.operators.asof import running_sums
 from runwright.operators.remediate import fix_kind
 
 CLIP_LOW, CLIP_HIGH = 0.01, 0.99
@@ -24,20 +25,26 @@ PRIOR_WEIGHT = 5.0
 
 
 def history_features(labelled: DataFrame, runs: DataFrame) -> DataFrame:
-    """Repository history strictly before each attempt: attempts, successes, runs, failures."""
+    """Repository history before each attempt: attempts, successes, runs, failed runs.
+
+    Attempts and runs are merged in time order (attempts first at equal
+    times) and counted with bucketed running sums, so a repository with a
+    large share of all runs is spread over its time buckets.  An attempt's
+    own row is subtracted, leaving only what was known before it.
+    """
     a = labelled.select("repo_id", "commit_sha", F.col("committed_at").alias("t"),
-                        F.lit(1).alias("is_attempt"), F.col("label").alias("ok"),
-                        F.lit(0).alias("is_run"), F.lit(0).alias("failed"))
-    r = runs.select("repo_id", F.lit(None).cast("string").alias("commit_sha"),
-                    F.col("started_at").alias("t"), F.lit(0).alias("is_attempt"),
-                    F.lit(0).alias("ok"), F.lit(1).alias("is_run"),
-                    (F.col("conclusion") == "failure").cast("int").alias("failed"))
-    u = a.unionByName(r).withColumn("_t", F.unix_micros("t"))
-    w = Window.partitionBy("repo_id").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    u = u.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"prior_{c}")
-                        for c in ["is_attempt", "ok", "is_run", "failed"]])
-    return u.where(F.col("is_attempt") == 1).select(
-        "repo_id", "commit_sha", "prior_is_attempt", "prior_ok", "prior_is_run", "prior_failed")
+                        F.lit(0).alias("_kind"), F.lit(1).cast("long").alias("is_attempt"),
+                        F.col("label").cast("long").alias("ok"), F.lit(0).cast("long").alias("is_run"),
+                        F.lit(0).cast("long").alias("failed"))
+    r = runs.select("repo_id", F.col("run_id").cast("string").alias("commit_sha"),
+                    F.col("started_at").alias("t"), F.lit(1).alias("_kind"),
+                    F.lit(0).cast("long").alias("is_attempt"), F.lit(0).cast("long").alias("ok"),
+                    F.lit(1).cast("long").alias("is_run"),
+                    (F.col("conclusion") == "failure").cast("long").alias("failed"))
+    cols = ["is_attempt", "ok", "is_run", "failed"]
+    u = running_sums(a.unionByName(r), ["repo_id"], "t", ["_kind", "commit_sha"], cols)
+    return u.where(F.col("_kind") == 0).select(
+        "repo_id", "commit_sha", *[(F.col(f"cum_{c}") - F.col(c)).alias(f"prior_{c}") for c in cols])
 
 
 def _log_loss(df: DataFrame, p: str) -> float:

@@ -30,29 +30,64 @@ def synthesized_message(step_name: Column) -> Column:
     return F.concat(F.lit("Step '"), step_name, F.lit("' failed with conclusion: failure"))
 
 
-def failed_steps(runs: DataFrame, run_jobs: DataFrame) -> DataFrame:
-    """Failed steps of failed jobs of failed runs, from each run's latest fetch.
-
-    The job results are reduced to failed runs with a semi join before the
-    per-run latest fetch is taken, so only failed runs' arrays are shuffled.
+STEP_ARRAY = "array<struct<number:int,name:string,conclusion:string,error_text:string>>"
+JOB_ARRAY = f"array<struct<job_id:bigint,name:string,conclusion:string,steps:{STEP_ARRAY}>>"
+FAILURE_ARRAY = ("array<struct<job_no:int,step_no:int,job_name:string,step_name:string,"
+                 "error_text:string,error_message:string>>")
+
+
+def _job_failures(job: Column, i: Column) -> Column:
+    """Failed steps of one failed job, with 1-based positions, as an array of failure structs."""
+    steps = F.coalesce(job["steps"], F.array().cast(STEP_ARRAY))
+    indexed = F.transform(steps, lambda st, k: F.struct(k.alias("k"), st.alias("s")))
+    failed = F.filter(indexed, lambda x: x["s"].isNotNull() & (x["s"]["conclusion"] == "failure"))
+    return F.transform(failed, lambda x: F.struct(
+        (i + 1).cast("int").alias("job_no"), (x["k"] + 1).cast("int").alias("step_no"),
+        job["name"].alias("job_name"), x["s"]["name"].alias("step_name"),
+        x["s"]["error_text"].alias("error_text"),
+        F.when(x["s"]["error_text"].isNotNull() & (x["s"]["error_text"] != ""), x["s"]["error_text"])
+        .otherwise(synthesized_message(x["s"]["name"])).alias("error_message")))
+
+
+def failure_lists(runs: DataFrame, run_jobs: DataFrame) -> DataFrame:
+    """One row per failed run with its failed steps, in (job, step) order.
+
+    Columns: run_id, repo_id, ``found`` (the failed steps of failed jobs of the
+    latest fetch) and ``failures`` (``found``, or the single placeholder when
+    it is empty).  Run state and the latest fetch are each aggregated by
+    run_id once and joined once; everything after is per-row array work, so
+    placeholders and primary failures need no anti join and no second
+    aggregation.
     """
-    failed = failed_runs(runs).select("run_id")
-    jobs = run_jobs.join(failed, "run_id", "left_semi")
-    steps = flatten_run_steps(latest_run_jobs(jobs))
-    steps = steps.where((F.col("job_conclusion") == "failure")
-                        & (F.col("step_conclusion") == "failure"))
-    text = F.col("error_text")
-    msg = F.when(text.isNotNull() & (text != ""), text).otherwise(
-        synthesized_message(F.col("step_name")))
-    return steps.select("run_id", "job_no", "step_no", "job_name", "step_name",
-                        msg.alias("error_message"), "error_text")
+    failed = failed_runs(runs).select("run_id", "repo_id")
+    latest = latest_run_jobs(run_jobs).select("run_id", "jobs")
+    j = failed.join(latest, "run_id", "left")
+    jobs = F.coalesce(F.col("jobs"), F.array().cast(JOB_ARRAY))
+    per_job = F.transform(jobs, lambda job, i: F.when(
+        job.isNotNull() & (job["conclusion"] == "failure"), _job_failures(job, i))
+        .otherwise(F.array().cast(FAILURE_ARRAY)))
+    found = F.flatten(per_job)
+    placeholder = F.array(F.struct(
+        F.lit(None).cast("int").alias("job_no"), F.lit(None).cast("int").alias("step_no"),
+        F.lit(rules.PLACEHOLDER_NAME).alias("job_name"), F.lit(rules.PLACEHOLDER_NAME).alias("step_name"),
+        F.lit(None).cast("string").alias("error_text"),
+        F.lit(rules.PLACEHOLDER_MESSAGE).alias("error_message")))
+    j = j.select("run_id", "repo_id", found.alias("found"))
+    return j.withColumn("failures", F.when(F.size("found") > 0, F.col("found")).otherwise(placeholder))
+
+
+def failed_steps(runs: DataFrame, run_jobs: DataFrame) -> DataFrame:
+    """Failed steps of failed jobs of failed runs, from each run's latest fetch."""
+    lists = failure_lists(runs, run_jobs)
+    return lists.select("run_id", F.explode("found").alias("f")).select(
+        "run_id", "f.job_no", "f.step_no", "f.job_name", "f.step_name", "f.error_message",
+        "f.error_text")
 
 
-def unexplained_failures(runs: DataFrame, steps: DataFrame) -> DataFrame:
+def unexplained_failures(runs: DataFrame, run_jobs: DataFrame) -> DataFrame:
     """One placeholder failure for each failed run with no failed step."""
-    failed = failed_runs(runs).select("run_id")
-    missing = failed.join(steps.select("run_id"), "run_id", "left_anti")
-    return missing.select(
+    lists = failure_lists(runs, run_jobs).where(F.size("found") == 0)
+    return lists.select(
         "run_id",
         F.lit(rules.PLACEHOLDER_NAME).alias("job_name"),
         F.lit(rules.PLACEHOLDER_NAME).alias("step_name"),
@@ -105,14 +140,33 @@ def classify_failures(steps: DataFrame) -> DataFrame:
     return with_classification(steps)
 
 
+def _classified(rows: DataFrame) -> DataFrame:
+    """Classify failures; placeholders (no position) are 'unknown' at 0.3 without matching."""
+    c = with_classification(rows)
+    placeholder = F.col("job_no").isNull()
+    return (c.withColumn("failure_type", F.when(placeholder, F.lit("unknown"))
+                         .otherwise(F.col("failure_type")))
+            .withColumn("confidence", F.when(placeholder, F.lit(rules.UNKNOWN_CONFIDENCE))
+                        .otherwise(F.col("confidence"))))
+
+
+FAILURE_COLS = ["run_id", "repo_id", "job_no", "step_no", "job_name", "step_name", "error_message"]
+
+
 def all_failures(runs: DataFrame, run_jobs: DataFrame) -> DataFrame:
     """Classified failed steps plus placeholders for failed runs without any."""
-    steps = failed_steps(runs, run_jobs)
-    classified = classify_failures(steps.drop("error_text"))
-    placeholders = unexplained_failures(runs, steps).select(
-        "run_id", F.lit(None).cast("int").alias("job_no"), F.lit(None).cast("int").alias("step_no"),
-        "job_name", "step_name", "error_message", "failure_type", "confidence")
-    return classified.unionByName(placeholders)
+    lists = failure_lists(runs, run_jobs)
+    rows = lists.select("run_id", "repo_id", F.explode("failures").alias("f")).select(
+        "run_id", "repo_id", "f.job_no", "f.step_no", "f.job_name", "f.step_name", "f.error_message")
+    return _classified(rows)
+
+
+def primary_of_runs(runs: DataFrame, run_jobs: DataFrame) -> DataFrame:
+    """The first failure of each failed run, classified: the array's first element."""
+    lists = failure_lists(runs, run_jobs)
+    rows = lists.select("run_id", "repo_id", F.element_at("failures", 1).alias("f")).select(
+        "run_id", "repo_id", "f.job_no", "f.step_no", "f.job_name", "f.step_name", "f.error_message")
+    return _classified(rows)
 
 
 def root_cause(step_name: Column, failure_type: Column) -> Column:
@@ -233,11 +287,9 @@ def unmatched_failures(primary_with_excerpt: DataFrame) -> DataFrame:
     return df.select("run_id", "failure_type", reasons.alias("reasons"))
 
 
-def fleet_failure_triage(strategies: DataFrame, runs: DataFrame) -> DataFrame:
+def fleet_failure_triage(strategies: DataFrame) -> DataFrame:
     """Failed runs and distinct repositories per (failure type, chosen strategy)."""
-    repo = runs.select("run_id", "repo_id")
-    return (strategies.join(repo, "run_id")
-            .groupBy("failure_type", "strategy")
+    return (strategies.groupBy("failure_type", "strategy")
             .agg(F.count(F.lit(1)).alias("runs"), F.count_distinct("repo_id").alias("repos")))
 
 

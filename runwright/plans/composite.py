@@ -203,9 +203,9 @@ def _model_patches(t: Tables) -> DataFrame:
 def _patches(t: Tables) -> DataFrame:
     """Patch of each failed run's workflow, from the rule of its strategy or a model answer."""
     runs = R.run_state(t.run_events)
-    f = TR.all_failures(runs, t.run_jobs)
-    p = TR.select_strategies(TR.with_excerpts(TR.primary_failures(f), TR.log_excerpts(t.run_logs)))
-    p = p.join(runs.select("run_id", "repo_id", "workflow_id", "head_branch", "started_at"), "run_id")
+    primary = TR.primary_of_runs(runs, t.run_jobs)
+    p = TR.select_strategies(TR.with_excerpts(primary, TR.log_excerpts(t.run_logs)))
+    p = p.join(runs.select("run_id", "workflow_id", "head_branch", "started_at"), "run_id")
     wf = t.workflows.select("workflow_id", "path", F.col("content").alias("original"))
     p = p.join(wf, "workflow_id").join(_model_patches(t), ["repo_id", "head_branch"], "left")
     s, orig = F.col("strategy"), F.col("original")
@@ -293,7 +293,7 @@ def escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
              .agg(F.array_sort(F.collect_set(H.fix_kind(F.col("commit_message")))).alias("strategies_tried")))
     runs = R.run_state(t.run_events)
     f = TR.all_failures(runs, t.run_jobs).join(
-        runs.select("run_id", "repo_id", F.col("head_branch").alias("branch_name"), "started_at"), "run_id")
+        runs.select("run_id", F.col("head_branch").alias("branch_name"), "started_at"), "run_id")
     f = f.join(esc.select("repo_id", "branch_name").distinct(), ["repo_id", "branch_name"], "left_semi")
     item = F.struct("started_at", "run_id", "job_no", "step_no", "failure_type", "step_name",
                     F.substring("error_message", 1, rules.ESCALATION_MESSAGE_CHARS).alias("message"))
@@ -332,12 +332,11 @@ def model_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.to_json(F.struct("language", "package_manager", "has_tests", "has_linter", "risk_category",
                            "warnings")).alias("context"))
     runs = R.run_state(t.run_events)
-    f = TR.all_failures(runs, t.run_jobs)
-    p = TR.select_strategies(TR.with_excerpts(TR.primary_failures(f), TR.log_excerpts(t.run_logs)))
-    needs = (p.where(F.col("strategy").isin(*MODEL_STRATEGIES)
-                     | ((F.col("strategy") == "test_failure_gradle")
-                        & (F.length("excerpt") > MODEL_EXCERPT_MIN)))
-             .join(runs.select("run_id", "repo_id"), "run_id"))
+    primary = TR.primary_of_runs(runs, t.run_jobs)
+    p = TR.select_strategies(TR.with_excerpts(primary, TR.log_excerpts(t.run_logs)))
+    needs = p.where(F.col("strategy").isin(*MODEL_STRATEGIES)
+                    | ((F.col("strategy") == "test_failure_gradle")
+                       & (F.length("excerpt") > MODEL_EXCERPT_MIN)))
     patch = needs.select(
         "repo_id", "run_id", F.lit("patch").alias("purpose"),
         F.to_json(F.struct("failure_type", "step_name", "error_message",

@@ -115,8 +115,7 @@ def failed_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unexplained_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Placeholder failures for failed runs without a failed step."""
     t = _t(spark, tables_dir)
-    runs = R.run_state(t.run_events)
-    return TR.unexplained_failures(runs, TR.failed_steps(runs, t.run_jobs))
+    return TR.unexplained_failures(R.run_state(t.run_events), t.run_jobs)
 
 
 def classify_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,8 +138,8 @@ def assess_healability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def primary_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first failure of each failed run."""
-    _runs, f = _failures(_t(spark, tables_dir))
-    return TR.primary_failures(f).select(
+    t = _t(spark, tables_dir)
+    return TR.primary_of_runs(R.run_state(t.run_events), t.run_jobs).select(
         "run_id", "job_no", "step_no", "job_name", "step_name", "error_message",
         "failure_type", "confidence")
 
@@ -151,8 +150,8 @@ def log_excerpts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def primary_with_excerpts(t: Tables) -> tuple[DataFrame, DataFrame]:
-    runs, f = _failures(t)
-    return runs, TR.with_excerpts(TR.primary_failures(f), TR.log_excerpts(t.run_logs))
+    runs = R.run_state(t.run_events)
+    return runs, TR.with_excerpts(TR.primary_of_runs(runs, t.run_jobs), TR.log_excerpts(t.run_logs))
 
 
 def select_strategies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,9 +174,8 @@ def fleet_failure_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     answer depends only on run events and job results.
     """
     t = _t(spark, tables_dir)
-    runs, f = _failures(t)
-    primary = TR.primary_failures(f).withColumn("excerpt", F.lit(""))
-    return TR.fleet_failure_triage(TR.select_strategies(primary), runs)
+    primary = TR.primary_of_runs(R.run_state(t.run_events), t.run_jobs)
+    return TR.fleet_failure_triage(TR.select_strategies(primary.withColumn("excerpt", F.lit(""))))
 
 
 def approx_error_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
