@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runwright.session import shared
+
 DAY_SECONDS = 86400
 
 
@@ -52,9 +54,9 @@ def next_match(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time
         no_null_key = no_null_key & F.col(k).isNotNull()
     r = (right.where(F.col(right_time).isNotNull() & no_null_key)
          .select(*keys, rt.alias("_t"), m_struct.alias("_m")))
-    r = r.withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
+    r = shared(r.withColumn("_b", _bucket(F.col("_t"), bucket_seconds)))
     l = left.select(*keys, lt.alias("_t"), F.struct(*[F.col(c) for c in lcols]).alias("_l"))
-    l = l.withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
+    l = shared(l.withColumn("_b", _bucket(F.col("_t"), bucket_seconds)))
 
     m_type = r.schema["_m"].dataType
     l_type = l.schema["_l"].dataType
@@ -89,7 +91,7 @@ def running_sums(df: DataFrame, part: Sequence[str], time_col: str, tie_cols: Se
     its buckets instead of landing in one task.
     """
     part = list(part)
-    df = df.withColumn("_rb", _bucket(F.unix_micros(F.col(time_col)), bucket_seconds))
+    df = shared(df.withColumn("_rb", _bucket(F.unix_micros(F.col(time_col)), bucket_seconds)))
     w_in = (Window.partitionBy(*part, "_rb").orderBy(time_col, *tie_cols)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     totals = df.groupBy(*part, "_rb").agg(*[F.sum(c).alias(f"_tot_{c}") for c in value_cols])

@@ -4,7 +4,8 @@ Features use only what was known when the attempt was committed: the kind
 of fix, the attempt number, and the repository's earlier labelled attempts
 and runs.  Training is a distributed logistic regression (Spark ML); a
 per-fix success rate is the fallback, and the model is only used when it
-beats that fallback on a held-out slice of the training period.
+beats that fallback by a margin on a large enough held-out slice of the
+training period.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from runwright.operators.remediate import fix_kind
 CLIP_LOW, CLIP_HIGH = 0.01, 0.99
 TEST_SHARE = 0.2
 PRIOR_WEIGHT = 5.0
+# The model replaces the per-fix rates only when it wins on a validation
+# slice of at least this many attempts, by at least this much mean log loss.
+MIN_VALIDATION = 100
+MIN_GAIN = 0.005
 
 
 def history_features(labelled: DataFrame, runs: DataFrame) -> DataFrame:
@@ -92,12 +97,11 @@ def strategy_confidence(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
     test = data.where(F.col("_t") >= cut)
     fit_part, val_part = train.where(F.col("_t") < val_cut), train.where(F.col("_t") >= val_cut)
     use_model = False
-    if fit_part.limit(1).count() and val_part.limit(1).count() \
-            and fit_part.select("label").distinct().count() == 2:
+    if val_part.count() >= MIN_VALIDATION and fit_part.select("label").distinct().count() == 2:
         m = _model().fit(fit_part)
         scored = m.transform(_fix_rates(fit_part, val_part)).withColumn(
             "p", vector_to_array("probability")[1])
-        use_model = _log_loss(scored, "p") <= _log_loss(scored, "baseline")
+        use_model = _log_loss(scored, "p") + MIN_GAIN <= _log_loss(scored, "baseline")
     test = _fix_rates(train, test)
     if use_model and train.select("label").distinct().count() == 2:
         out = _model().fit(train).transform(test).withColumn("p", vector_to_array("probability")[1])

@@ -21,6 +21,7 @@ from runwright.operators import runs as R
 from runwright.operators import triage as TR
 from runwright.operators.asof import next_match
 from runwright.plans.runs import _t
+from runwright.session import shared
 from runwright.sources import ingest as ING
 from runwright.sources import requests as Q
 from runwright.sources.tables import Tables
@@ -202,7 +203,7 @@ def _model_patches(t: Tables) -> DataFrame:
 
 def _patches(t: Tables) -> DataFrame:
     """Patch of each failed run's workflow, from the rule of its strategy or a model answer."""
-    runs = R.run_state(t.run_events)
+    runs = shared(R.run_state(t.run_events))
     primary = TR.primary_of_runs(runs, t.run_jobs)
     p = TR.select_strategies(TR.with_excerpts(primary, TR.log_excerpts(t.run_logs)))
     p = p.join(runs.select("run_id", "workflow_id", "head_branch", "started_at"), "run_id")
@@ -254,7 +255,7 @@ def heal_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
                               F.col("is_valid").alias("valid_after")), "run_id")
     w = Window.partitionBy("repo_id", "head_branch").orderBy("started_at", "run_id")
     p = p.withColumn("attempt_number", F.row_number().over(w))
-    runs = R.run_state(t.run_events).select("repo_id", "head_branch", "started_at",
+    runs = shared(R.run_state(t.run_events)).select("repo_id", "head_branch", "started_at",
                                             F.col("run_id").alias("next_run_id"), "conclusion")
     m = next_match(p, runs, ["repo_id", "head_branch"], "started_at", "started_at",
                    ["next_run_id", "conclusion"], strict=True, match_col="next")
@@ -361,7 +362,7 @@ def request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     audited = A.audit_workflows(A.parse_workflows(t.workflows))
     risk = A.score_risk(audited).select("workflow_id", "risk_score", "risk_category")
     verdict = audited.select("workflow_id", "is_valid").join(risk, "workflow_id", "left")
-    runs = R.run_state(t.run_events)
+    runs = shared(R.run_state(t.run_events))
     matched = R.match_commits_to_runs(t.commits, runs).join(
         runs.select("run_id", "conclusion"), "run_id", "left")
     ledger = H.attempt_ledger(t.commits).where(F.col("is_latest")).select(
@@ -391,5 +392,5 @@ def learn_strategy_confidence(spark: SparkSession, tables_dir: str) -> DataFrame
     """Chance that a healing attempt fixes the build; see :mod:`runwright.operators.learn`."""
     from runwright.operators.learn import strategy_confidence
     t = _t(spark, tables_dir)
-    runs = R.run_state(t.run_events)
+    runs = shared(R.run_state(t.run_events))
     return strategy_confidence(H.attempt_outcomes(t.commits, runs), runs)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runwright.operators import runs as R
 from runwright.operators import triage as TR
-from runwright.session import prepare
+from runwright.session import prepare, shared
 from runwright.sources import ingest as ING
 from runwright.sources.tables import Tables
 
@@ -44,7 +44,7 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_to_green(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds from each failed run to the next success on its branch."""
-    return R.time_to_green(current_runs(spark, tables_dir))
+    return R.time_to_green(shared(current_runs(spark, tables_dir)))
 
 
 def circuit_breaker(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,5 +79,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_dir_exists(path: str) -> bool:
-    return os.path.isdir(path)
+def shared(df):
+    """Persist a DataFrame that several branches of one plan read.
+
+    Without it each branch recomputes the input from its scan (Spark only
+    reuses a shuffle when both branches prune columns identically).  Memory
+    and disk are used, so a large input spills instead of failing, and a lost
+    executor's blocks are recomputed from lineage.
+    """
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
