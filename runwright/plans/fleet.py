@@ -213,3 +213,8 @@ def fleet_ci_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One CI health row per repository."""
     t = _t(spark, tables_dir)
     return A.fleet_ci_health(t.repos, R.run_state(t.run_events), _audited(t))
+
+
+def workflow_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-form audit findings: one row per finding with rule, severity, job and ordinal."""
+    return A.findings(_parsed(_t(spark, tables_dir)))

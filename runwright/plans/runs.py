@@ -18,6 +18,7 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def current_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every run, from its latest event (batch form of the state stream)."""
     return R.run_state(_t(spark, tables_dir).run_events)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,8 +41,8 @@ def append_new(spark: SparkSession, df: DataFrame, table_dir: str, keys: list[st
     try:
         existing = spark.read.parquet(table_dir).select(*keys)
         fresh = df.join(existing, keys, "left_anti")
-    except Exception:  # the table does not exist yet
-        fresh = df
+    except AnalysisException:
+        fresh = df  # nothing written yet
     fresh = fresh.cache()
     n = fresh.count()
     if n:
