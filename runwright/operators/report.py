@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from runwright.functions import rules
 from runwright.functions.yamlshred import shred
+from runwright.session import shared
 
 
 def stage_rows(agent_audit: DataFrame) -> DataFrame:
@@ -65,15 +66,81 @@ def request_funnel(pipelines: DataFrame, agent_audit: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
+HISTOGRAM_BUCKETS = 4096
+
+
+def exact_percentiles(values: DataFrame, key: str, value: str, quantiles: dict[str, float],
+                      buckets: int = HISTOGRAM_BUCKETS) -> DataFrame:
+    """Exact percentiles (linear interpolation at q*(n-1)) per ``key`` without one task per key.
+
+    1. Per key: count, min and max (partial aggregate).
+    2. Values fall into ``buckets`` log-spaced buckets; counts per (key,
+       bucket) form a small histogram whose running counts locate the bucket
+       and the rank inside it of every needed order statistic.
+    3. Only the located buckets are read again; their values are collapsed to
+       (value, count) and ranked, which fixes each order statistic exactly.
+    A key holding most of the rows is thus split over its buckets.
+    """
+    v = F.col(value)
+    base = shared(values.where(v.isNotNull()).select(key, value))
+    stats = base.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("_lo"),
+                                  F.max(value).alias("_hi"))
+    span = F.log1p(F.col("_hi") - F.col("_lo"))
+    bucket = F.when(span > 0, F.least(F.floor(F.log1p(v - F.col("_lo")) / span * buckets),
+                                      F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
+    bucketed = shared(base.join(stats.select(key, "_lo", "_hi"), key).withColumn("_b", bucket))
+    hist = bucketed.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("_upto", F.sum("_c").over(w)).withColumn("_before", F.col("_upto") - F.col("_c"))
+
+    ranks = []
+    for name, q in quantiles.items():
+        pos = F.lit(q) * (F.col("_n") - 1)
+        ranks += [F.struct(F.lit(name).alias("_q"), F.floor(pos).cast("long").alias("_r")),
+                  F.struct(F.lit(name).alias("_q"), F.ceil(pos).cast("long").alias("_r"))]
+    targets = stats.select(key, F.explode(F.array(*ranks)).alias("t")).select(key, "t._q", "t._r")
+    located = (targets.join(hist, key)
+               .where((F.col("_r") >= F.col("_before")) & (F.col("_r") < F.col("_upto")))
+               .select(key, "_q", "_r", "_b", (F.col("_r") - F.col("_before")).alias("_rin")))
+    wanted = located.select(key, "_b").distinct()
+    distinct_vals = (bucketed.join(wanted, [key, "_b"], "left_semi")
+                     .groupBy(key, "_b", value).agg(F.count(F.lit(1)).alias("_cv")))
+    wv = Window.partitionBy(key, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                  Window.currentRow)
+    distinct_vals = (distinct_vals.withColumn("_vupto", F.sum("_cv").over(wv))
+                     .withColumn("_vbefore", F.col("_vupto") - F.col("_cv")))
+    at_rank = (located.join(distinct_vals, [key, "_b"])
+               .where((F.col("_rin") >= F.col("_vbefore")) & (F.col("_rin") < F.col("_vupto")))
+               .select(key, "_q", "_r", F.col(value).alias("_v")))
+    per_q = at_rank.groupBy(key, "_q").agg(
+        F.min("_r").alias("_rlo"), F.max("_r").alias("_rhi"),
+        F.min_by("_v", "_r").alias("_vlo"), F.max_by("_v", "_r").alias("_vhi"))
+    qs = per_q.join(stats.select(key, "_n"), key)
+    pos = None
+    for name, q in quantiles.items():
+        term = F.lit(q) * (F.col("_n") - 1)
+        pos = F.when(F.col("_q") == name, term) if pos is None else pos.when(F.col("_q") == name, term)
+    interp = F.when(F.col("_rhi") == F.col("_rlo"), F.col("_vlo")).otherwise(
+        (F.col("_rhi") - pos) * F.col("_vlo") + (pos - F.col("_rlo")) * F.col("_vhi"))
+    wide = qs.groupBy(key).pivot("_q", list(quantiles)).agg(F.first(interp))
+    return wide
+
+
 def stage_timings(agent_audit: DataFrame) -> DataFrame:
-    """Count, total, median, 95th percentile and maximum of stage durations per agent."""
+    """Count, total, median, 95th percentile and maximum of stage durations per agent.
+
+    Percentiles are exact (linear interpolation) and computed with
+    :func:`exact_percentiles`, so no agent's durations are gathered in one task.
+    """
     s = stage_rows(agent_audit).where((F.col("agent") != "error")
                                       & F.col("duration_seconds").isNotNull())
     d = F.col("duration_seconds")
-    return s.groupBy("agent").agg(
+    totals = s.groupBy("agent").agg(
         F.count(F.lit(1)).alias("stages"), F.sum(d).alias("total_seconds"),
-        F.percentile(d, 0.5).alias("p50"), F.percentile(d, 0.95).alias("p95"),
         F.max(d).alias("max_seconds"))
+    pct = exact_percentiles(s, "agent", "duration_seconds", {"p50": 0.5, "p95": 0.95})
+    return totals.join(pct, "agent").select("agent", "stages", "total_seconds", "p50", "p95",
+                                            "max_seconds")
 
 
 def model_usage(model_responses: DataFrame) -> DataFrame:
