@@ -167,7 +167,7 @@ def commit_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                    F.lit("workflow").alias("kind"), F.array("path").alias("files"),
                    commit_message(F.col("language"), F.col("package_manager"), F.col("has_tests"),
                                   F.col("has_linter"), F.col("confidence")).alias("message")))
-    patches = _patches(t).where(F.col("changed"))
+    patches = _patches(t).where(F.col("changed") & F.col("head_branch").startswith(AGENT_BRANCH_PREFIX))
     w = Window.partitionBy("repo_id", "head_branch").orderBy("started_at", "run_id")
     pat = patches.select(
         "repo_id", F.col("head_branch").alias("branch_name"), F.lit(None).cast("string").alias("pipeline_id"),
