@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwright.functions import rules
+from runwright.session import shared
 from runwright.sources.ingest import flatten_run_steps, latest_logs, latest_run_jobs
 
 # Python-compatible regex semantics in Java: '.' stops only at a line feed
@@ -57,10 +58,13 @@ def failure_lists(runs: DataFrame, run_jobs: DataFrame) -> DataFrame:
     it is empty).  Run state and the latest fetch are each aggregated by
     run_id once and joined once; everything after is per-row array work, so
     placeholders and primary failures need no anti join and no second
-    aggregation.
+    aggregation.  The failed-run keys are persisted and first used to reduce
+    the job results with a semi join, so only failed runs' job arrays are
+    shuffled, while run events are still read once.
     """
-    failed = failed_runs(runs).select("run_id", "repo_id")
-    latest = latest_run_jobs(run_jobs).select("run_id", "jobs")
+    failed = shared(failed_runs(runs).select("run_id", "repo_id"))
+    jobs_of_failed = run_jobs.join(failed.select("run_id"), "run_id", "left_semi")
+    latest = latest_run_jobs(jobs_of_failed).select("run_id", "jobs")
     j = failed.join(latest, "run_id", "left")
     jobs = F.coalesce(F.col("jobs"), F.array().cast(JOB_ARRAY))
     per_job = F.transform(jobs, lambda job, i: F.when(
