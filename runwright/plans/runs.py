@@ -183,3 +183,13 @@ def approx_error_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 20 failure signatures with their counts."""
     t = _t(spark, tables_dir)
     return TR.approx_error_signatures(TR.failed_steps(R.run_state(t.run_events), t.run_jobs))
+
+
+def workflow_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workflow records checked against their contract, with machine-readable reasons."""
+    return ING.enforce_workflow_contracts(_t(spark, tables_dir).workflows)
+
+
+def workflow_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file under .github/workflows on every ref of the snapshot."""
+    return ING.list_files(_t(spark, tables_dir).repo_files, prefix=".github/workflows")

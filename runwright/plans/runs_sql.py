@@ -288,3 +288,19 @@ WHERE f.c = 'failure' AND EXISTS (
   SELECT 1 FROM st s WHERE s.c = 'success' AND s.repo_id = f.repo_id AND s.head_sha = f.head_sha
    AND s.job_name = f.job_name AND s.step_name = f.step_name
    AND (s.created_at > f.created_at OR (s.created_at = f.created_at AND s.run_id > f.run_id)))"""
+
+WORKFLOW_RECORD_CONTRACT = """SELECT workflow_id, repo_id, len(reasons) = 0 AS accepted, reasons FROM (
+  SELECT workflow_id, repo_id, list_sort(list_filter([
+    CASE WHEN workflow_id IS NULL THEN 'workflow_id_missing' END,
+    CASE WHEN repo_id IS NULL THEN 'repo_id_missing' END,
+    CASE WHEN filename IS NULL THEN 'filename_missing' END,
+    CASE WHEN path IS NULL THEN 'path_missing' END,
+    CASE WHEN content IS NULL THEN 'content_missing' END,
+    CASE WHEN confidence IS NOT NULL AND NOT (confidence BETWEEN 0 AND 1) THEN 'confidence_range' END,
+    CASE WHEN NOT coalesce(starts_with(path, '.github/workflows/'), false) THEN 'path_outside_workflows' END,
+    CASE WHEN confidence IS NOT NULL AND generated_at IS NULL THEN 'generated_without_time' END],
+    lambda x: x IS NOT NULL)) AS reasons
+  FROM workflows)"""
+
+WORKFLOW_DIRECTORY_FILES = """SELECT DISTINCT repo_id, ref, path, content, size_bytes FROM repo_files
+WHERE kind = 'file' AND starts_with(path, '.github/workflows/')"""

@@ -113,6 +113,47 @@ def scan_run_events(run_events: DataFrame) -> DataFrame:
         "updated_at")
 
 
+def required(col: str) -> tuple[str, F.Column]:
+    """Rule: the field must not be NULL."""
+    return (f"{col}_missing", F.col(col).isNull())
+
+
+def in_domain(col: str, values: list[str], nullable: bool = True) -> tuple[str, F.Column]:
+    """Rule: the field is one of ``values`` (exact comparison); NULL allowed when ``nullable``."""
+    c = F.col(col)
+    bad = ~c.isin(*values)
+    return (f"{col}_domain", (bad if nullable else c.isNull() | bad))
+
+
+def in_range(col: str, low: float, high: float) -> tuple[str, F.Column]:
+    """Rule: a non-NULL value lies in [low, high]."""
+    c = F.col(col)
+    return (f"{col}_range", c.isNotNull() & ~c.between(low, high))
+
+
+def check_records(df: DataFrame, checks: list[tuple[str, F.Column]]) -> DataFrame:
+    """Add ``reasons`` (sorted codes of the violated rules) and ``accepted`` (no violation).
+
+    Each check is (code, predicate true when the row violates it).  Rules are
+    plain column expressions, so checking is one narrow projection.
+    """
+    arr = F.array(*[F.when(F.coalesce(bad, F.lit(False)), F.lit(code)) for code, bad in checks])
+    reasons = F.array_sort(F.array_compact(arr))
+    return df.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
+
+
+def run_event_checks() -> list[tuple[str, F.Column]]:
+    """The run record contract: status and conclusion domains, conclusion only once completed,
+    and no update before the run's start."""
+    return [
+        ("status_domain", F.col("status").isNull() | ~F.col("status").isin(*RUN_STATUSES)),
+        ("conclusion_domain", F.col("conclusion").isNotNull() & ~F.col("conclusion").isin(*RUN_CONCLUSIONS)),
+        ("conclusion_early", F.col("conclusion").isNotNull()
+         & ~F.coalesce(F.col("status") == "completed", F.lit(False))),
+        ("time_order", F.col("updated_at") < F.col("created_at")),
+    ]
+
+
 def enforce_contracts(run_events: DataFrame) -> DataFrame:
     """Check each distinct event against the run record contract.
 
@@ -120,17 +161,39 @@ def enforce_contracts(run_events: DataFrame) -> DataFrame:
     it has none.  Comparisons are exact.
     """
     ev = run_events.dropDuplicates(["event_id"])
-    status, concl = F.col("status"), F.col("conclusion")
-    checks = F.array(
-        F.when(status.isNull() | ~status.isin(*RUN_STATUSES), F.lit("status_domain")),
-        F.when(concl.isNotNull() & ~concl.isin(*RUN_CONCLUSIONS), F.lit("conclusion_domain")),
-        F.when(concl.isNotNull() & ~F.coalesce(status == "completed", F.lit(False)),
-               F.lit("conclusion_early")),
-        F.when(F.col("updated_at") < F.col("created_at"), F.lit("time_order")))
-    reasons = F.array_sort(F.array_compact(checks))
-    return ev.select("event_id", "run_id", "status", "conclusion", "created_at", "updated_at",
-                     reasons.alias("reasons")).select(
-        "*", (F.size("reasons") == 0).alias("accepted"))
+    return check_records(ev.select("event_id", "run_id", "status", "conclusion", "created_at",
+                                   "updated_at"), run_event_checks())
+
+
+def workflow_checks() -> list[tuple[str, F.Column]]:
+    """The workflow record contract."""
+    return [required(c) for c in ["workflow_id", "repo_id", "filename", "path", "content"]] + [
+        in_range("confidence", 0.0, 1.0),
+        ("path_outside_workflows",
+         ~F.coalesce(F.col("path").startswith(".github/workflows/"), F.lit(False))),
+        ("generated_without_time", F.col("confidence").isNotNull() & F.col("generated_at").isNull()),
+    ]
+
+
+def enforce_workflow_contracts(workflows: DataFrame) -> DataFrame:
+    """Check workflow records: required fields, confidence in [0, 1], path, generation time."""
+    return check_records(workflows.select("workflow_id", "repo_id", "filename", "path", "content",
+                                          "confidence", "generated_at"),
+                         workflow_checks()).select("workflow_id", "repo_id", "accepted", "reasons")
+
+
+def list_files(repo_files: DataFrame, prefix: str | None = None, ref: str | None = None) -> DataFrame:
+    """File rows (not directories) at any depth under ``prefix`` and on ``ref``.
+
+    Both conditions are simple predicates that Spark pushes into the Parquet
+    scan.
+    """
+    files = ingest_repo_snapshot(repo_files)
+    if ref is not None:
+        files = files.where(F.col("ref") == ref)
+    if prefix:
+        files = files.where(F.col("path").startswith(prefix.rstrip("/") + "/"))
+    return files
 
 
 def _json_string(v: F.Column, key: str) -> F.Column:

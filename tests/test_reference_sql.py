@@ -32,6 +32,8 @@ CASES = [
     (runs.unmatched_failures, runs_sql.UNCOVERED_FAILURES),
     (runs.fleet_failure_triage, runs_sql.FAILURES_BY_TYPE_AND_STRATEGY),
     (runs.ingest_run_logs, runs_sql.JOB_LOG_LINES),
+    (runs.workflow_contracts, runs_sql.WORKFLOW_RECORD_CONTRACT),
+    (runs.workflow_files, runs_sql.WORKFLOW_DIRECTORY_FILES),
     (runs.approx_error_signatures, runs_sql.TOP_ERROR_SIGNATURES),
     (agent.flaky_failures, runs_sql.FLAKY_STEPS),
     (fleet.detect_tests, fleet_sql.TESTS_PRESENT),
