@@ -47,6 +47,19 @@ COMMANDS = ["curl | bash", "wget | sh", "rm -rf /"]
 SHELL = [r"eval\s+\$", r"\$\([^)]*curl[^)]*\)", r"wget.*\|.*sh"]
 
 
+def _jobs_write(text: str) -> int:
+    """Jobs granting contents or packages write, for documents that parse (else 0)."""
+    try:
+        doc = yaml.safe_load(text)
+    except yaml.YAMLError:
+        return 0
+    jobs = doc.get("jobs") if isinstance(doc, dict) else None
+    if not isinstance(jobs, dict):
+        return 0
+    return sum(1 for j in jobs.values() if isinstance(j, dict) and isinstance(j.get("permissions"), dict)
+               and any(j["permissions"].get(k) == "write" for k in ("contents", "packages")))
+
+
 def expected(text: str) -> dict:
     """The audit of one document, evaluated directly in Python."""
     errors = 1 if len(text) > 10240 else 0
