@@ -3,6 +3,7 @@ of the same rules over the small and odd tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 from decimal import Decimal
@@ -164,3 +165,32 @@ def test_track_run_state_equals_batch(spark, folder):
     streamed = streams.track_run_state_stream(spark, data_dir(folder)).select(
         "run_id", "status", "conclusion", "started_at", "completed_at")
     assert spark_rows(streamed) == spark_rows(got)
+
+
+def _iso_utc(value):
+    if not isinstance(value, str):
+        return None
+    try:
+        t = dt.datetime.fromisoformat(value.strip())
+    except ValueError:
+        return None
+    if t.tzinfo is not None:
+        t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return t
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_service_log_times_and_extra_fields(spark, folder):
+    lines = table(folder, "service_log").drop_duplicates(["source_file", "line_no"])
+    want = {}
+    for r in lines.itertuples():
+        obj = _strict_object(r.line) if r.line is not None else None
+        if obj is None:
+            continue
+        extra = {k: v for k, v in obj.items() if k not in ("event", "logger", "level", "timestamp")}
+        want[(r.source_file, r.line_no)] = (_iso_utc(obj.get("timestamp")), extra)
+    got = {(r.source_file, r.line_no): (r.ts, json.loads(r.extra))
+           for r in runs.import_service_logs(spark, data_dir(folder)).collect()}
+    assert got.keys() == want.keys()
+    mismatched = [k for k in want if got[k] != want[k]]
+    assert not mismatched, [(k, got[k], want[k]) for k in mismatched[:3]]
