@@ -50,3 +50,14 @@ def run_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from runwright.operators.runs import run_metrics
     state = track_run_state_stream(spark, tables_dir)
     return run_metrics(state.withColumn("updated_at", F.coalesce("completed_at", "started_at")))
+
+
+def match_commits_to_runs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream commits and run events through a watermarked interval join; earliest run per commit."""
+    prepare(spark)
+    state = _state_dir(spark, "commit_match", tables_dir)
+    commits = S.read_table_stream(spark, tables_dir, "commits", "commits.parquet")
+    events = S.read_table_stream(spark, tables_dir, "run_events", "run_events.parquet")
+    q = S.commit_match_stream(commits, events, f"{state}/candidates", f"{state}/checkpoint")
+    q.awaitTermination()
+    return S.read_commit_matches(spark, f"{state}/candidates", read_table(spark, tables_dir, "commits"))

@@ -159,3 +159,56 @@ def run_completion_stream(events: DataFrame, sink_dir: str, checkpoint_dir: str,
     return (out.writeStream.outputMode("append").format("parquet")
             .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
+
+
+# Commit-to-run matching -------------------------------------------------------
+
+def read_table_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Any CI table arriving as Parquet files in ``source_dir``, under its declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
+
+
+def commit_match_stream(commits: DataFrame, events: DataFrame, sink_dir: str, checkpoint_dir: str,
+                        wait_seconds: int = rules.RUN_DISCOVERY_SECONDS, lateness: str = "1 hour"):
+    """Start the stream of candidate runs for each commit; returns the query.
+
+    A watermarked left-outer interval join pairs each commit with the runs of
+    its repository and branch that start within ``wait_seconds`` after it
+    (run start and branch are taken from the run's events, which carry the
+    same values for one run).  Unmatched commits are emitted with a NULL run
+    once the watermark passes their window.  Candidates are appended;
+    :func:`read_commit_matches` keeps the earliest per commit.
+    """
+    c = (commits.select("repo_id", "commit_sha", "branch_name", "committed_at")
+         .withWatermark("committed_at", lateness))
+    r = (events.select("run_id", F.col("repo_id").alias("run_repo"),
+                       F.col("head_branch").alias("run_branch"), F.col("created_at").alias("run_start"))
+         .withWatermark("run_start", lateness)
+         .dropDuplicatesWithinWatermark(["run_id"]))
+    cond = ((c["repo_id"] == r["run_repo"]) & (c["branch_name"] == r["run_branch"])
+            & (r["run_start"] >= c["committed_at"])
+            & (r["run_start"] <= c["committed_at"] + F.expr(f"INTERVAL {wait_seconds} SECONDS")))
+    pairs = c.join(r, cond, "leftOuter").select(
+        "repo_id", "commit_sha", "committed_at", "run_id", F.col("run_start").alias("run_started_at"))
+    return (pairs.writeStream.outputMode("append").format("parquet")
+            .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True).start())
+
+
+CANDIDATE_SCHEMA = ("repo_id long, commit_sha string, committed_at timestamp, run_id long, "
+                    "run_started_at timestamp")
+
+
+def read_commit_matches(spark: SparkSession, sink_dir: str, commits: DataFrame) -> DataFrame:
+    """Earliest candidate run per commit (by start, then run_id); ``found`` false without one."""
+    cand = spark.read.schema(CANDIDATE_SCHEMA).parquet(sink_dir).where(F.col("run_id").isNotNull())
+    best = cand.groupBy("repo_id", "commit_sha").agg(F.min_by(
+        F.struct("run_id", "run_started_at"), F.struct("run_started_at", "run_id")).alias("m"))
+    keys = commits.select("repo_id", "commit_sha").distinct()
+    return keys.join(best, ["repo_id", "commit_sha"], "left").select(
+        "repo_id", "commit_sha", F.col("m.run_id").alias("run_id"),
+        F.col("m.run_started_at").alias("run_started_at"), F.col("m").isNotNull().alias("found"))

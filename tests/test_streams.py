@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runwright.operators import runs as R
+from runwright.plans import runs as runs_plan
 from runwright.plans import streams
 from runwright.streaming import runs as S
 from tests.conftest import data_dir, spark_rows
@@ -81,3 +82,11 @@ def test_registered_completion_job_covers_every_run(spark):
     got = streams.track_run_completion(spark, d)
     want = S.completion_batch(spark.read.parquet(d + "/run_events.parquet"))
     assert spark_rows(got) == spark_rows(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_commit_matching_stream_equals_batch(spark, folder):
+    d = data_dir(folder)
+    got = streams.match_commits_to_runs_stream(spark, d)
+    want = runs_plan.match_commits_to_runs(spark, d)
+    assert spark_rows(got) == spark_rows(want)
