@@ -56,8 +56,12 @@ def match_commits_to_runs_stream(spark: SparkSession, tables_dir: str) -> DataFr
     """Stream commits and run events through a watermarked interval join; earliest run per commit."""
     prepare(spark)
     state = _state_dir(spark, "commit_match", tables_dir)
+    run_state = _state_dir(spark, "run_state", tables_dir)
+    S.run_state_stream(S.read_event_stream(spark, tables_dir, "run_events.parquet"),
+                       run_state).awaitTermination()
     commits = S.read_table_stream(spark, tables_dir, "commits", "commits.parquet")
     events = S.read_table_stream(spark, tables_dir, "run_events", "run_events.parquet")
     q = S.commit_match_stream(commits, events, f"{state}/candidates", f"{state}/checkpoint")
     q.awaitTermination()
-    return S.read_commit_matches(spark, f"{state}/candidates", read_table(spark, tables_dir, "commits"))
+    return S.read_commit_matches(spark, f"{state}/candidates", read_table(spark, tables_dir, "commits"),
+                                 S.read_current_events(spark, run_state))

@@ -176,36 +176,48 @@ def commit_match_stream(commits: DataFrame, events: DataFrame, sink_dir: str, ch
                         wait_seconds: int = rules.RUN_DISCOVERY_SECONDS, lateness: str = "1 hour"):
     """Start the stream of candidate runs for each commit; returns the query.
 
-    A watermarked left-outer interval join pairs each commit with the runs of
-    its repository and branch that start within ``wait_seconds`` after it
-    (run start and branch are taken from the run's events, which carry the
-    same values for one run).  Unmatched commits are emitted with a NULL run
-    once the watermark passes their window.  Candidates are appended;
-    :func:`read_commit_matches` keeps the earliest per commit.
+    A watermarked left-outer interval join pairs each commit with every run
+    event of its repository and branch whose run start lies within
+    ``wait_seconds`` after it.  Unmatched commits are emitted with a NULL run
+    once the watermark passes their window.  Candidates are appended with the
+    event that produced them; :func:`read_commit_matches` keeps only those
+    from each run's current event (from the run-state stream) and then the
+    earliest run per commit.
     """
     c = (commits.select("repo_id", "commit_sha", "branch_name", "committed_at")
          .withWatermark("committed_at", lateness))
-    r = (events.select("run_id", F.col("repo_id").alias("run_repo"),
+    r = (events.select("run_id", "event_id", F.col("repo_id").alias("run_repo"),
                        F.col("head_branch").alias("run_branch"), F.col("created_at").alias("run_start"))
          .withWatermark("run_start", lateness)
-         .dropDuplicatesWithinWatermark(["run_id"]))
+         .dropDuplicatesWithinWatermark(["event_id"]))
     cond = ((c["repo_id"] == r["run_repo"]) & (c["branch_name"] == r["run_branch"])
             & (r["run_start"] >= c["committed_at"])
             & (r["run_start"] <= c["committed_at"] + F.expr(f"INTERVAL {wait_seconds} SECONDS")))
     pairs = c.join(r, cond, "leftOuter").select(
-        "repo_id", "commit_sha", "committed_at", "run_id", F.col("run_start").alias("run_started_at"))
+        "repo_id", "commit_sha", "committed_at", "run_id", "event_id",
+        F.col("run_start").alias("run_started_at"))
     return (pairs.writeStream.outputMode("append").format("parquet")
             .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
 
 
 CANDIDATE_SCHEMA = ("repo_id long, commit_sha string, committed_at timestamp, run_id long, "
-                    "run_started_at timestamp")
+                    "event_id long, run_started_at timestamp")
 
 
-def read_commit_matches(spark: SparkSession, sink_dir: str, commits: DataFrame) -> DataFrame:
-    """Earliest candidate run per commit (by start, then run_id); ``found`` false without one."""
-    cand = spark.read.schema(CANDIDATE_SCHEMA).parquet(sink_dir).where(F.col("run_id").isNotNull())
+def read_current_events(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(run_id, event_id) of each run's current event, from the run-state changelog."""
+    changes = spark.read.parquet(f"{state_dir}/changes")
+    cur = changes.groupBy("run_id").agg(
+        F.max_by("e", F.struct(F.col("e.updated_at"), F.col("e.event_id"))).alias("e"))
+    return cur.select("run_id", F.col("e.event_id").alias("event_id"))
+
+
+def read_commit_matches(spark: SparkSession, sink_dir: str, commits: DataFrame,
+                        current_events: DataFrame) -> DataFrame:
+    """Earliest current-event candidate run per commit (by start, then run_id)."""
+    cand = (spark.read.schema(CANDIDATE_SCHEMA).parquet(sink_dir).where(F.col("run_id").isNotNull())
+            .join(current_events, ["run_id", "event_id"], "left_semi"))
     best = cand.groupBy("repo_id", "commit_sha").agg(F.min_by(
         F.struct("run_id", "run_started_at"), F.struct("run_started_at", "run_id")).alias("m"))
     keys = commits.select("repo_id", "commit_sha").distinct()
