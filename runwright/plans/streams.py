@@ -65,3 +65,20 @@ def match_commits_to_runs_stream(spark: SparkSession, tables_dir: str) -> DataFr
     q.awaitTermination()
     return S.read_commit_matches(spark, f"{state}/candidates", read_table(spark, tables_dir, "commits"),
                                  S.read_current_events(spark, run_state))
+
+
+def attempt_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream agent commits into the healing-attempt ledger with keyed state."""
+    from runwright.operators.remediate import attempt_number
+    prepare(spark)
+    state = _state_dir(spark, "attempt_ledger", tables_dir)
+    commits = S.read_table_stream(spark, tables_dir, "commits", "commits.parquet")
+    attempts = (commits.where(F.col("pipeline_id").isNotNull())
+                .withColumn("attempt_number", attempt_number(F.col("commit_message")))
+                .where(F.col("attempt_number").isNotNull())
+                .select("pipeline_id", "attempt_number", "commit_sha", "repo_id", "branch_name",
+                        "committed_at"))
+    S.attempt_ledger_stream(attempts, f"{state}/changes", f"{state}/checkpoint").awaitTermination()
+    return S.read_attempt_ledger(spark, f"{state}/changes").select(
+        "pipeline_id", "attempt_number", "commit_sha", "repo_id", "branch_name", "committed_at",
+        "attempts", "is_latest", "budget_spent")

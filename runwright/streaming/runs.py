@@ -224,3 +224,67 @@ def read_commit_matches(spark: SparkSession, sink_dir: str, commits: DataFrame,
     return keys.join(best, ["repo_id", "commit_sha"], "left").select(
         "repo_id", "commit_sha", F.col("m.run_id").alias("run_id"),
         F.col("m.run_started_at").alias("run_started_at"), F.col("m").isNotNull().alias("found"))
+
+
+# Healing-attempt ledger --------------------------------------------------------
+
+LEDGER_SCHEMA = ("pipeline_id string, attempt_number int, commit_sha string, repo_id long, "
+                 "branch_name string, committed_at timestamp, attempts int, is_latest boolean, "
+                 "budget_spent boolean, version long")
+LEDGER_STATE = "ledger string, version long"
+
+
+def _ledger_state_fn(budget: int):
+    import json
+
+    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (pipeline_id,) = key
+        if state.exists:
+            text, version = state.get
+            ledger = {int(n): tuple(v) for n, v in json.loads(text).items()}
+        else:
+            ledger, version = {}, 0
+        changed = False
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                cand = (row.committed_at.value, row.commit_sha, int(row.repo_id), row.branch_name)
+                n = int(row.attempt_number)
+                if n not in ledger or cand[:2] < tuple(ledger[n][:2]):
+                    ledger[n] = cand
+                    changed = True
+        if not changed:
+            return
+        version += 1
+        state.update((json.dumps({str(n): list(v) for n, v in ledger.items()}), version))
+        top = max(ledger)
+        rows = [{"pipeline_id": pipeline_id, "attempt_number": n, "commit_sha": v[1], "repo_id": v[2],
+                 "branch_name": v[3], "committed_at": pd.Timestamp(v[0], tz="UTC"),
+                 "attempts": len(ledger), "is_latest": n == top, "budget_spent": top >= budget,
+                 "version": version} for n, v in sorted(ledger.items())]
+        yield pd.DataFrame(rows)
+
+    return update
+
+
+def attempt_ledger_stream(attempts: DataFrame, changes_dir: str, checkpoint_dir: str,
+                          budget: int = rules.MAX_HEALING_ATTEMPTS):
+    """Start the keyed ledger stream over attempt commits; returns the query.
+
+    State per request holds the earliest commit of each attempt number.
+    Whenever it changes, the request's whole ledger (a few rows) is emitted
+    with a new version; readers keep the highest version per request, and an
+    epoch rewritten after a restart carries the same rows and versions.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    out = attempts.groupBy("pipeline_id").applyInPandasWithState(
+        _ledger_state_fn(budget), LEDGER_SCHEMA, LEDGER_STATE, "update", GroupStateTimeout.NoTimeout)
+    return (out.writeStream.outputMode("update").foreachBatch(_append_epoch(changes_dir))
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+
+
+def read_attempt_ledger(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """The ledger: each request's rows from its highest emitted version."""
+    changes = spark.read.parquet(changes_dir)
+    latest = changes.groupBy("pipeline_id").agg(F.max("version").alias("version"))
+    return changes.join(latest, ["pipeline_id", "version"], "left_semi").drop("version", "epoch")

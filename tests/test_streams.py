@@ -90,3 +90,11 @@ def test_commit_matching_stream_equals_batch(spark, folder):
     got = streams.match_commits_to_runs_stream(spark, d)
     want = runs_plan.match_commits_to_runs(spark, d)
     assert spark_rows(got) == spark_rows(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_attempt_ledger_stream_equals_batch(spark, folder):
+    d = data_dir(folder)
+    from runwright.plans import agent
+    assert spark_rows(streams.attempt_ledger_stream(spark, d)) == \
+        spark_rows(agent.attempt_ledger(spark, d))
