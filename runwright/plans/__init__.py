@@ -2,5 +2,5 @@
 
 Every job takes ``(spark, tables_dir)`` and composes operators from
 :mod:`runwright.operators`, :mod:`runwright.sources` and
-:mod:`runwright.streaming`.  Nothing is collected to the driver.
+:mod:`runwright.streaming`.  No job gathers its rows into one process.
 """

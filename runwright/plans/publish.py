@@ -100,3 +100,17 @@ def append_branches(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[
     branches = agent.register_branches(spark, tables_dir)
     return {"branches": append_new(spark, branches, _dir(out_dir, "branches"),
                                    ["repo_id", "branch_name"])}
+
+
+def publish_shredded_workflows(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Parse every workflow once and write the document, job, step and matrix-axis tables."""
+    parsed = A.parse_workflows(_t(spark, tables_dir).workflows).persist()
+    out = {
+        "workflow_documents": write_version(A.shredded_documents(parsed), _dir(out_dir, "workflow_documents")),
+        "workflow_jobs": write_version(A.shredded_jobs(parsed), _dir(out_dir, "workflow_jobs")),
+        "workflow_steps": write_version(A.shredded_steps(parsed), _dir(out_dir, "workflow_steps")),
+        "workflow_matrix_axes": write_version(A.shredded_matrix_axes(parsed),
+                                              _dir(out_dir, "workflow_matrix_axes")),
+    }
+    parsed.unpersist()
+    return out

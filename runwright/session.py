@@ -8,9 +8,7 @@ none do we create one, so that tests and single-machine runs work.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -74,11 +72,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder name under the checkpoint root for one job run."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def shared(df):
     """Persist a DataFrame that several branches of one plan read.
 

@@ -121,7 +121,7 @@ def required(col: str) -> tuple[str, F.Column]:
 def in_domain(col: str, values: list[str], nullable: bool = True) -> tuple[str, F.Column]:
     """Rule: the field is one of ``values`` (exact comparison); NULL allowed when ``nullable``."""
     c = F.col(col)
-    bad = ~c.isin(*values)
+    bad = c.isNotNull() & ~c.isin(*values)
     return (f"{col}_domain", (bad if nullable else c.isNull() | bad))
 
 
@@ -146,8 +146,8 @@ def run_event_checks() -> list[tuple[str, F.Column]]:
     """The run record contract: status and conclusion domains, conclusion only once completed,
     and no update before the run's start."""
     return [
-        ("status_domain", F.col("status").isNull() | ~F.col("status").isin(*RUN_STATUSES)),
-        ("conclusion_domain", F.col("conclusion").isNotNull() & ~F.col("conclusion").isin(*RUN_CONCLUSIONS)),
+        in_domain("status", RUN_STATUSES, nullable=False),
+        in_domain("conclusion", RUN_CONCLUSIONS),
         ("conclusion_early", F.col("conclusion").isNotNull()
          & ~F.coalesce(F.col("status") == "completed", F.lit(False))),
         ("time_order", F.col("updated_at") < F.col("created_at")),

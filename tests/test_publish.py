@@ -55,3 +55,23 @@ def test_audit_findings_and_profiles(spark, tmp_path):
     assert spark.read.parquet(out["findings"]).where("rule_id like 'secret%' and detail like '%ghp_%'").count() == 0
     prof = publish.publish_profiles(spark, d, str(tmp_path))
     assert spark.read.parquet(prof["profiles"]).count() > 0
+
+
+def test_shredded_tables(spark, tmp_path):
+    d = data_dir("odd")
+    out = publish.publish_shredded_workflows(spark, d, str(tmp_path))
+    docs = spark.read.parquet(out["workflow_documents"])
+    assert docs.count() == spark.read.parquet(d + "/workflows.parquet").count()
+    assert docs.where("NOT syntax_ok AND error IS NULL").count() == 0
+    steps = spark.read.parquet(out["workflow_steps"])
+    assert steps.groupBy("workflow_id", "job_no", "step_no").count().where("count > 1").count() == 0
+    axes = spark.read.parquet(out["workflow_matrix_axes"])
+    assert axes.where("axis_no < 1").count() == 0
+
+
+def test_other_tables_publish(spark, tmp_path):
+    d = data_dir("odd")
+    for job in (publish.publish_upserted_snapshot, publish.publish_run_steps,
+                publish.publish_log_lines, publish.publish_retained_logs):
+        for path in job(spark, d, str(tmp_path)).values():
+            assert os.path.isdir(path)
