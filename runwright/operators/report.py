@@ -121,7 +121,7 @@ def exact_percentiles(values: DataFrame, key: str, value: str, quantiles: dict[s
         term = F.lit(q) * (F.col("_n") - 1)
         pos = F.when(F.col("_q") == name, term) if pos is None else pos.when(F.col("_q") == name, term)
     interp = F.when(F.col("_rhi") == F.col("_rlo"), F.col("_vlo")).otherwise(
-        (F.col("_rhi") - pos) * F.col("_vlo") + (pos - F.col("_rlo")) * F.col("_vhi"))
+        F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (pos - F.col("_rlo")))
     wide = qs.groupBy(key).pivot("_q", list(quantiles)).agg(F.first(interp))
     return wide
 
@@ -131,12 +131,14 @@ def stage_timings(agent_audit: DataFrame) -> DataFrame:
 
     Percentiles are exact (linear interpolation) and computed with
     :func:`exact_percentiles`, so no agent's durations are gathered in one task.
+    The total is summed in DECIMAL, so it does not depend on summation order.
     """
     s = stage_rows(agent_audit).where((F.col("agent") != "error")
                                       & F.col("duration_seconds").isNotNull())
     d = F.col("duration_seconds")
     totals = s.groupBy("agent").agg(
-        F.count(F.lit(1)).alias("stages"), F.sum(d).alias("total_seconds"),
+        F.count(F.lit(1)).alias("stages"),
+        F.sum(d.cast("decimal(38,18)")).cast("double").alias("total_seconds"),
         F.max(d).alias("max_seconds"))
     pct = exact_percentiles(s, "agent", "duration_seconds", {"p50": 0.5, "p95": 0.95})
     return totals.join(pct, "agent").select("agent", "stages", "total_seconds", "p50", "p95",

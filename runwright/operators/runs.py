@@ -85,18 +85,23 @@ def route_run_outcomes(runs: DataFrame) -> DataFrame:
 
 
 def run_metrics(runs: DataFrame) -> DataFrame:
-    """Runs, completions, failures, failure rate and mean duration per repo and UTC start day."""
+    """Runs, completions, failures, failure rate and mean duration per repo and UTC start day.
+
+    Durations are summed as exact integer microseconds, so the mean does not
+    depend on the order in which partitions are combined.
+    """
     done = F.col("status") == "completed"
     agg = (runs.withColumn("day", F.to_date("started_at"))
            .groupBy("repo_id", "day")
            .agg(F.count(F.lit(1)).alias("runs"),
                 F.count(F.when(done, 1)).alias("completed"),
                 F.count(F.when(F.col("conclusion") == "failure", 1)).alias("failures"),
-                F.avg(F.when(done, duration_seconds("started_at", "updated_at")))
-                .alias("avg_duration_seconds")))
+                F.sum(F.when(done, F.unix_micros("updated_at") - F.unix_micros("started_at")))
+                .alias("_dur_us")))
     rate = F.when(F.col("completed") > 0, F.col("failures") / F.col("completed"))
+    mean = F.when(F.col("completed") > 0, F.col("_dur_us") / F.col("completed") / F.lit(1e6))
     return agg.select("repo_id", "day", "runs", "completed", "failures",
-                      rate.alias("failure_rate"), "avg_duration_seconds")
+                      rate.alias("failure_rate"), mean.alias("avg_duration_seconds"))
 
 
 def time_to_green(runs: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ SELECT coalesce(regexp_replace(per.last_agent, 'Agent$', ''), 'none') AS last_st
 FROM p LEFT JOIN per USING (pipeline_id) GROUP BY 1, 2"""
 
 STAGE_DURATIONS = f"""WITH {STAGES}
-SELECT agent, count(*) AS stages, sum(duration_seconds) AS total_seconds,
+SELECT agent, count(*) AS stages, CAST(sum(CAST(duration_seconds AS DECIMAL(38,18))) AS DOUBLE) AS total_seconds,
        quantile_cont(duration_seconds, 0.5) AS p50, quantile_cont(duration_seconds, 0.95) AS p95,
        max(duration_seconds) AS max_seconds
 FROM stages WHERE agent <> 'error' AND duration_seconds IS NOT NULL GROUP BY agent"""

@@ -128,7 +128,8 @@ FROM (SELECT repo_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day,
              count(*) AS runs,
              count(*) FILTER (WHERE status = 'completed') AS completed,
              count(*) FILTER (WHERE conclusion = 'failure') AS failures,
-             avg((epoch_us(updated_at) - epoch_us(created_at)) / 1e6) FILTER (WHERE status = 'completed') AS avg_duration_seconds
+             sum(epoch_us(updated_at) - epoch_us(created_at)) FILTER (WHERE status = 'completed')
+               / count(*) FILTER (WHERE status = 'completed') / 1e6 AS avg_duration_seconds
       FROM runs GROUP BY 1, 2)"""
 
 FAILED_RUN_TO_NEXT_GREEN = f"""WITH {RUN_STATE},
