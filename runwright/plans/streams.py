@@ -82,3 +82,16 @@ def attempt_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.read_attempt_ledger(spark, f"{state}/changes").select(
         "pipeline_id", "attempt_number", "commit_sha", "repo_id", "branch_name", "committed_at",
         "attempts", "is_latest", "budget_spent")
+
+
+def daily_fix_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream agent commits into daily counts of automatic fixes per repository."""
+    from runwright.operators.remediate import attempt_number
+    prepare(spark)
+    state = _state_dir(spark, "daily_fix_usage", tables_dir)
+    commits = S.read_table_stream(spark, tables_dir, "commits", "commits.parquet")
+    attempts = (commits.where(F.col("pipeline_id").isNotNull()
+                              & attempt_number(F.col("commit_message")).isNotNull())
+                .select("repo_id", "commit_sha", "committed_at"))
+    S.daily_fix_usage_stream(attempts, f"{state}/changes", f"{state}/checkpoint").awaitTermination()
+    return S.read_daily_fix_usage(spark, f"{state}/changes")

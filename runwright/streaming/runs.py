@@ -288,3 +288,29 @@ def read_attempt_ledger(spark: SparkSession, changes_dir: str) -> DataFrame:
     changes = spark.read.parquet(changes_dir)
     latest = changes.groupBy("pipeline_id").agg(F.max("version").alias("version"))
     return changes.join(latest, ["pipeline_id", "version"], "left_semi").drop("version", "epoch")
+
+
+# Daily fix usage -----------------------------------------------------------------
+
+def daily_fix_usage_stream(attempts: DataFrame, changes_dir: str, checkpoint_dir: str,
+                           lateness: str = "1 day"):
+    """Start the per-repository, per-UTC-day count of attempt commits; returns the query.
+
+    Repeated deliveries of a commit carry the same commit time, so they are
+    dropped within the watermark; a tumbling one-day window counts the rest.
+    Counts only grow, so each epoch's updated counts are appended and readers
+    keep the largest per (repository, day).
+    """
+    counted = (attempts.withWatermark("committed_at", lateness)
+               .dropDuplicatesWithinWatermark(["repo_id", "commit_sha", "committed_at"])
+               .groupBy("repo_id", F.window("committed_at", "1 day"))
+               .agg(F.count(F.lit(1)).alias("attempts"))
+               .select("repo_id", F.to_date(F.col("window.start")).alias("day"), "attempts"))
+    return (counted.writeStream.outputMode("update").foreachBatch(_append_epoch(changes_dir))
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+
+
+def read_daily_fix_usage(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """Attempts per repository and UTC day: the largest count emitted for each."""
+    return (spark.read.parquet(changes_dir).groupBy("repo_id", "day")
+            .agg(F.max("attempts").alias("attempts")))

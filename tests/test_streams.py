@@ -98,3 +98,12 @@ def test_attempt_ledger_stream_equals_batch(spark, folder):
     from runwright.plans import agent
     assert spark_rows(streams.attempt_ledger_stream(spark, d)) == \
         spark_rows(agent.attempt_ledger(spark, d))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_fix_usage_stream_equals_batch(spark, folder):
+    d = data_dir(folder)
+    from runwright.plans import agent
+    batch = agent.daily_fix_quota(spark, d).groupBy("repo_id", "day").agg(
+        F.count(F.lit(1)).alias("attempts"))
+    assert spark_rows(streams.daily_fix_usage_stream(spark, d)) == spark_rows(batch)
