@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     from pyspark.sql import SparkSession
 
-    from runwright.session import DEFAULT_CONF, build_session
+    from runwright.session import DEFAULT_CONF, build_session, release
     spark = SparkSession.getActiveSession() or build_session(conf=DEFAULT_CONF)
     df = registry[args.job](spark, args.tables_dir)
     if args.cmd == "show":
@@ -62,6 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         from runwright.sources.sinks import write_version
         print(write_version(df, args.out_dir))
+    release(spark)
     return 0
 
 

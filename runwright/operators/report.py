@@ -19,10 +19,13 @@ def stage_rows(agent_audit: DataFrame) -> DataFrame:
     """Audit rows with the duplicate of a doubly-recorded stage removed.
 
     A stage recorded as '<Name>Agent' and directly after (next seq, same
-    action) as '<Name>' counts once, as the 'Agent' row.
+    action) as '<Name>' counts once, as the 'Agent' row.  Repeated deliveries
+    (equal pipeline_id and seq are copies) sit next to each other in seq
+    order, so both steps use one window over the request and one shuffle.
     """
-    a = agent_audit.dropDuplicates(["pipeline_id", "seq"])
     w = Window.partitionBy("pipeline_id").orderBy("seq")
+    a = (agent_audit.withColumn("_copy", F.coalesce(F.lag("seq").over(w) == F.col("seq"), F.lit(False)))
+         .where(~F.col("_copy")).drop("_copy"))
     prev = F.struct(F.lag("seq").over(w).alias("seq"), F.lag("agent").over(w).alias("agent"),
                     F.lag("action").over(w).alias("action"))
     a = a.withColumn("_prev", prev)

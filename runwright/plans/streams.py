@@ -95,3 +95,14 @@ def daily_fix_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .select("repo_id", "commit_sha", "committed_at"))
     S.daily_fix_usage_stream(attempts, f"{state}/changes", f"{state}/checkpoint").awaitTermination()
     return S.read_daily_fix_usage(spark, f"{state}/changes")
+
+
+def circuit_breaker_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repository pauses computed over the streamed, restart-safe run-state table.
+
+    The stream keeps current run state per run; the pause rule then runs over
+    that table with the skew-safe batch operator, so it equals the batch job.
+    """
+    from runwright.operators.runs import circuit_breaker
+    state = track_run_state_stream(spark, tables_dir)
+    return circuit_breaker(state.withColumn("updated_at", F.coalesce("completed_at", "started_at")))

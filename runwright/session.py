@@ -82,3 +82,8 @@ def shared(df):
     """
     from pyspark import StorageLevel
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def release(spark: SparkSession) -> None:
+    """Drop every DataFrame a job persisted with :func:`shared` (call when the job is done)."""
+    spark.catalog.clearCache()

@@ -107,3 +107,10 @@ def test_daily_fix_usage_stream_equals_batch(spark, folder):
     batch = agent.daily_fix_quota(spark, d).groupBy("repo_id", "day").agg(
         F.count(F.lit(1)).alias("attempts"))
     assert spark_rows(streams.daily_fix_usage_stream(spark, d)) == spark_rows(batch)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_circuit_breaker_stream_equals_batch(spark, folder):
+    d = data_dir(folder)
+    assert spark_rows(streams.circuit_breaker_stream(spark, d)) == \
+        spark_rows(runs_plan.circuit_breaker(spark, d))
