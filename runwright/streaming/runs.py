@@ -60,11 +60,49 @@ def run_state_stream(events: DataFrame, state_dir: str):
             .trigger(availableNow=True).start())
 
 
-def read_run_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The run-state table: changelog collapsed to the current event per run."""
+def _current_changes(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Changelog rows still needed: the latest compacted snapshot plus newer epochs."""
     changes = spark.read.parquet(f"{state_dir}/changes")
-    cur = changes.groupBy("run_id").agg(
+    upto = _latest_snapshot(spark, state_dir)
+    if upto is None:
+        return changes.select("run_id", "e")
+    snaps = spark.read.parquet(f"{state_dir}/snapshots")
+    base = snaps.where(F.col("upto") == upto).select("run_id", "e")
+    return base.unionByName(changes.where(F.col("epoch") > upto).select("run_id", "e"))
+
+
+def _collapse(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("run_id").agg(
         F.max_by("e", F.struct(F.col("e.updated_at"), F.col("e.event_id"))).alias("e"))
+
+
+def _latest_snapshot(spark: SparkSession, state_dir: str):
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(f"{state_dir}/snapshots").agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def compact_run_state(spark: SparkSession, state_dir: str) -> str:
+    """Collapse the changelog up to its newest epoch into a new snapshot folder.
+
+    Readers then combine that snapshot with later epochs only.  Nothing is
+    deleted or overwritten: a snapshot that is already current is returned
+    as it is, and a new one goes to its own folder.
+    """
+    changes = spark.read.parquet(f"{state_dir}/changes")
+    upto = changes.agg(F.max("epoch")).first()[0]
+    path = f"{state_dir}/snapshots/upto={upto}"
+    if _latest_snapshot(spark, state_dir) == upto:
+        return path
+    _collapse(_current_changes(spark, state_dir)).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_run_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The run-state table: snapshot and changelog collapsed to the current event per run."""
+    cur = _collapse(_current_changes(spark, state_dir))
     completed_at = F.when(F.col("e.status") == "completed", F.col("e.updated_at"))
     return cur.select(
         "run_id", "e.repo_id", "e.workflow_id", "e.run_number", "e.head_branch", "e.head_sha",
@@ -206,10 +244,8 @@ CANDIDATE_SCHEMA = ("repo_id long, commit_sha string, committed_at timestamp, ru
 
 
 def read_current_events(spark: SparkSession, state_dir: str) -> DataFrame:
-    """(run_id, event_id) of each run's current event, from the run-state changelog."""
-    changes = spark.read.parquet(f"{state_dir}/changes")
-    cur = changes.groupBy("run_id").agg(
-        F.max_by("e", F.struct(F.col("e.updated_at"), F.col("e.event_id"))).alias("e"))
+    """(run_id, event_id) of each run's current event, from the run-state table."""
+    cur = _collapse(_current_changes(spark, state_dir))
     return cur.select("run_id", F.col("e.event_id").alias("event_id"))
 
 

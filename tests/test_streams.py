@@ -114,3 +114,36 @@ def test_circuit_breaker_stream_equals_batch(spark, folder):
     d = data_dir(folder)
     assert spark_rows(streams.circuit_breaker_stream(spark, d)) == \
         spark_rows(runs_plan.circuit_breaker(spark, d))
+
+
+def test_compaction_keeps_the_table(spark, late_events, tmp_path):
+    src, folder = late_events
+    state = str(tmp_path / "state")
+    q = S.run_state_stream(S.read_event_stream(spark, folder, "run_events_*.parquet", 2), state)
+    q.awaitTermination()
+    before = spark_rows(S.read_run_state(spark, state))
+    first = S.compact_run_state(spark, state)
+    assert S.compact_run_state(spark, state) == first
+    assert spark_rows(S.read_run_state(spark, state)) == before
+    want = R.run_state(src).select("run_id", "status", "conclusion", "started_at", "completed_at")
+    got = S.read_run_state(spark, state).select("run_id", "status", "conclusion", "started_at",
+                                                "completed_at")
+    assert spark_rows(got) == spark_rows(want)
+
+
+def test_stream_continues_after_compaction(spark, late_events, tmp_path):
+    src, folder = late_events
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    state = str(tmp_path / "state")
+    names = sorted(n for n in os.listdir(folder) if n.startswith("run_events_"))
+    for i, name in enumerate(names):
+        os.link(os.path.join(folder, name), feed / name)
+        S.run_state_stream(S.read_event_stream(spark, str(feed), "run_events_*.parquet"),
+                           state).awaitTermination()
+        if i == 2:
+            S.compact_run_state(spark, state)
+    got = S.read_run_state(spark, state).select("run_id", "status", "conclusion", "started_at",
+                                                "completed_at")
+    want = R.run_state(src).select("run_id", "status", "conclusion", "started_at", "completed_at")
+    assert spark_rows(got) == spark_rows(want)
