@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runwright.functions import rules
 from runwright.session import shared
-from runwright.sources.ingest import flatten_run_steps, latest_logs, latest_run_jobs
+from runwright.sources.ingest import latest_logs, latest_run_jobs
 
 # Python-compatible regex semantics in Java: '.' stops only at a line feed
 # (UNIX_LINES) and \d, \w, \s are Unicode classes.

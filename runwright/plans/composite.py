@@ -22,7 +22,6 @@ from runwright.operators import triage as TR
 from runwright.operators.asof import next_match
 from runwright.plans.runs import _t
 from runwright.session import shared
-from runwright.sources import ingest as ING
 from runwright.sources import requests as Q
 from runwright.sources.tables import Tables
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 import yaml
 
-from runwright.operators import audit as A
 from runwright.operators import generate as G
 from runwright.plans import fleet
 from tests.conftest import data_dir
