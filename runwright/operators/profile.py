@@ -69,8 +69,14 @@ def string_scripts(scripts: Column) -> Column:
     return F.transform_values(strings, lambda _k, v: F.variant_get(v, "$", "string"))
 
 
-def tree_markers(repo_files: DataFrame) -> DataFrame:
-    """One row of detection inputs per (repo_id, ref)."""
+def tree_markers(repo_files: DataFrame, count_files: bool = False) -> DataFrame:
+    """One row of detection inputs per (repo_id, ref).
+
+    Every flag is duplicate-insensitive (``bool_or``, ``max``), so the whole
+    reduction aggregates map-side and shuffles one row per (repo_id, ref) per
+    task.  The exact number of distinct paths (``count_files``) needs a
+    shuffle at file granularity and is computed only when asked for.
+    """
     p, content = F.col("path"), F.col("content")
     py_version_capture = F.regexp_extract(content, "(?U)" + PYPROJECT_PYTHON, 1)
     pyproject = (p == "pyproject.toml") & _nonempty(content)
@@ -100,8 +106,9 @@ def tree_markers(repo_files: DataFrame) -> DataFrame:
         .alias("req_rank"),
         F.when((p == "package.json"), package_scripts(content)).alias("scripts"))
     flags = [F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in MARKER_COLUMNS]
+    extra = [F.count_distinct("path").alias("files")] if count_files else []
     return rows.groupBy("repo_id", "ref").agg(
-        F.count_distinct("path").alias("files"),
+        *extra,
         *flags,
         F.max("pyproject_version").alias("pyproject_version"),
         F.coalesce(F.bool_or("pyproject_pytest"), F.lit(False)).alias("pyproject_pytest"),
@@ -118,12 +125,13 @@ def default_refs(repos: DataFrame) -> DataFrame:
                         F.coalesce("default_branch", F.lit("main")).alias("ref"))
 
 
-def markers_at(wanted: DataFrame, repo_files: DataFrame) -> DataFrame:
-    """Markers for each wanted (repo_id, ref); an absent tree gives false flags and 0 files."""
-    m = tree_markers(repo_files)
+def markers_at(wanted: DataFrame, repo_files: DataFrame, count_files: bool = False) -> DataFrame:
+    """Markers for each wanted (repo_id, ref); an absent tree gives false flags (and 0 files)."""
+    m = tree_markers(repo_files, count_files)
     joined = wanted.join(m, ["repo_id", "ref"], "left")
     fill = {c: False for c in MARKER_COLUMNS + ["pyproject_pytest", "pyproject_linter"]}
-    fill["files"] = 0
+    if count_files:
+        fill["files"] = 0
     return joined.fillna(fill)
 
 

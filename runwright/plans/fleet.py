@@ -21,7 +21,7 @@ def _profiles(t: Tables) -> DataFrame:
 def repo_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presence flags of each repository's tree at its default branch."""
     t = _t(spark, tables_dir)
-    m = P.markers_at(P.default_refs(t.repos), t.repo_files)
+    m = P.markers_at(P.default_refs(t.repos), t.repo_files, count_files=True)
     return m.select("repo_id", F.col("files").cast("long").alias("files"), *P.MARKER_COLUMNS)
 
 
