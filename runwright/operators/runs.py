@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from runwright.functions import rules
 from runwright.operators.asof import next_match, running_sums
+from runwright.session import shared
 
 STATE_FIELDS = ["repo_id", "workflow_id", "run_number", "head_branch", "head_sha", "status",
                 "conclusion", "created_at", "updated_at", "html_url", "event_id"]
@@ -150,6 +151,54 @@ def circuit_breaker(runs: DataFrame, threshold: int = 5, pause_seconds: int = 36
                     F.col("failures").cast("int").alias("failures")))
 
 
+def branch_health_timeline(runs: DataFrame) -> DataFrame:
+    """Alternating green and red intervals per repository and branch.
+
+    Completed runs concluding success (green) or failure (red) are ordered per
+    repository and branch by completion time, then run_id; other conclusions
+    and runs without a repository or branch are ignored.  Each maximal streak
+    of one colour is an interval from its first run's completion until the
+    next streak's first completion (open, with no end, for the branch's
+    current colour).
+
+    Built like the circuit breaker, without a window over a whole branch:
+    bucketed prefix sums give each run the running counts of green and red
+    runs.  A red streak is identified by the green count before it and a green
+    streak by the red count, so streaks are a partial aggregate; the streak
+    that follows is found by an equi-join on the opposite colour and the
+    streak's last running count of its own colour.
+    """
+    part = ["repo_id", "head_branch"]
+    r = (runs.where((F.col("status") == "completed") & F.col("conclusion").isin("success", "failure")
+                    & F.col("repo_id").isNotNull() & F.col("head_branch").isNotNull())
+         .select(*part, "run_id", F.col("updated_at").alias("done_at"),
+                 (F.col("conclusion") == "success").cast("long").alias("ok"),
+                 (F.col("conclusion") == "failure").cast("long").alias("fail")))
+    r = running_sums(r, part, "done_at", ["run_id"], ["ok", "fail"])
+    green = F.col("ok") == 1
+    r = r.select(*part, "run_id", "done_at",
+                 F.when(green, "green").otherwise("red").alias("health"),
+                 F.when(green, F.col("cum_fail")).otherwise(F.col("cum_ok")).alias("streak"),
+                 F.when(green, F.col("cum_ok")).otherwise(F.col("cum_fail")).alias("own"))
+    streaks = shared(r.groupBy(*part, "health", "streak").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.min(F.struct("done_at", "run_id")).alias("first"),
+        F.max(F.struct("done_at", "run_id")).alias("last"),
+        F.max("own").alias("next_streak")))
+    # each streak keyed as the successor of the opposite-coloured streak before it
+    following = streaks.select(
+        *part, F.when(F.col("health") == "green", "red").otherwise("green").alias("health"),
+        F.col("streak").alias("next_streak"), F.col("first.done_at").alias("ended_at"))
+    out = streaks.join(following, [*part, "health", "next_streak"], "left")
+    return out.select(
+        *part, "health",
+        F.col("first.done_at").alias("started_at"), "ended_at",
+        ((F.unix_micros("ended_at") - F.unix_micros("first.done_at")) / F.lit(1e6))
+        .alias("duration_seconds"),
+        "runs", F.col("first.run_id").alias("first_run_id"),
+        F.col("last.run_id").alias("last_run_id"))
+
+
 def approx_failing_repos_daily(runs: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Estimated distinct repositories with a failed run, per UTC day of the current event.
 

@@ -53,6 +53,11 @@ def circuit_breaker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.circuit_breaker(current_runs(spark, tables_dir))
 
 
+def branch_health_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alternating green and red intervals per repository and branch."""
+    return R.branch_health_timeline(current_runs(spark, tables_dir))
+
+
 def approx_failing_repos_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-estimated distinct failing repositories per UTC day."""
     return R.approx_failing_repos_daily(current_runs(spark, tables_dir))

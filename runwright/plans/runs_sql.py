@@ -154,6 +154,27 @@ SELECT repo_id, max(CASE WHEN pos = 5 THEN done_at END) AS paused_from,
        max(done_at) + INTERVAL 1 HOUR AS paused_until, CAST(count(*) AS INTEGER) AS failures
 FROM f GROUP BY repo_id, streak HAVING count(*) >= 5"""
 
+GREEN_RED_INTERVALS = f"""WITH {RUN_STATE},
+r AS (SELECT repo_id, head_branch, run_id, updated_at AS done_at,
+             CASE WHEN conclusion = 'success' THEN 'green' ELSE 'red' END AS health
+      FROM runs WHERE status = 'completed' AND conclusion IN ('success', 'failure')
+       AND repo_id IS NOT NULL AND head_branch IS NOT NULL),
+f AS (SELECT *, CASE WHEN health = lag(health) OVER (PARTITION BY repo_id, head_branch
+                                                     ORDER BY done_at, run_id)
+                     THEN 0 ELSE 1 END AS flip FROM r),
+g AS (SELECT *, sum(flip) OVER (PARTITION BY repo_id, head_branch ORDER BY done_at, run_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS streak FROM f),
+s AS (SELECT repo_id, head_branch, streak, any_value(health) AS health, min(done_at) AS started_at,
+             count(*) AS runs, list(run_id ORDER BY done_at, run_id)[1] AS first_run_id,
+             list(run_id ORDER BY done_at DESC, run_id DESC)[1] AS last_run_id
+      FROM g GROUP BY repo_id, head_branch, streak),
+e AS (SELECT *, lead(started_at) OVER (PARTITION BY repo_id, head_branch ORDER BY streak) AS ended_at
+      FROM s)
+SELECT repo_id, head_branch, health, started_at, ended_at,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_seconds,
+       runs, first_run_id, last_run_id
+FROM e"""
+
 FAILING_REPOS_PER_DAY = f"""WITH {RUN_STATE}
 SELECT CAST(updated_at AT TIME ZONE 'UTC' AS DATE) AS day,
        CAST(count(DISTINCT repo_id) AS DOUBLE) AS failing_repos_est

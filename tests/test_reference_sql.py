@@ -14,6 +14,7 @@ CASES = [
     (runs.run_metrics, runs_sql.DAILY_RUN_METRICS),
     (runs.time_to_green, runs_sql.FAILED_RUN_TO_NEXT_GREEN),
     (runs.circuit_breaker, runs_sql.FAILURE_STREAK_PAUSES),
+    (runs.branch_health_timeline, runs_sql.GREEN_RED_INTERVALS),
     (runs.approx_failing_repos_daily, runs_sql.FAILING_REPOS_PER_DAY),
     (runs.match_commits_to_runs, runs_sql.COMMIT_TO_TRIGGERED_RUN),
     (runs.step_failure_trends, runs_sql.WEEKLY_STEP_FAILURES),
