@@ -10,24 +10,34 @@ of those sums.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runwright.llm.durable import durable
 
 LABELLED_ROWS = 4_000
-FEATURES = 2048
+WORDS = 8
 STEPS = 12
 SLACK = 0.05
 TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 
 
-def _vectors(df: DataFrame, text: str) -> DataFrame:
-    words = df.withColumn("mix_words", F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), "[ \\t-\\r]+"), ""))
-    counted = HashingTF(inputCol="mix_words", outputCol="mix_counts", numFeatures=FEATURES).transform(words)
-    return Normalizer(inputCol="mix_counts", outputCol="mix_features").transform(counted)
+def _features(df: DataFrame, text: str, words: list[str]) -> DataFrame:
+    """Exact token count and how often each of the given words stands between spaces, per token."""
+    value = F.concat(F.lit(" "), F.coalesce(F.col(text), F.lit("")), F.lit(" "))
+    df = df.withColumn("mix_tokens", F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit("[^ \\t-\\r]+")).cast("long"))
+    counts = [((F.octet_length(value) - F.octet_length(F.replace(value, F.lit(f" {w} "), F.lit(""))))
+               / F.lit(float(len(f" {w} ".encode()))) / F.greatest("mix_tokens", F.lit(1))) for w in words]
+    return df.withColumn("mix_features", array_to_vector(F.array(*counts) if counts else F.array(F.lit(0.0))))
+
+
+def telling_words(sample: DataFrame, text: str, domain: str) -> list[str]:
+    """The most frequent words of every domain of a bounded sample."""
+    each = sample.select(domain, F.explode(F.split(text, "[ \\t-\\r]+")).alias("word")).where("word <> ''").groupBy(domain, "word").count()
+    place = F.row_number().over(Window.partitionBy(domain).orderBy(F.desc("count"), "word"))
+    return [r[0] for r in each.withColumn("place", place).where(F.col("place") <= WORDS).select("word").distinct().orderBy("word").collect()]
 
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, text: str = "text", domain: str = "domain",
@@ -36,16 +46,17 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, text: str = "text",
 
     At most ``rows`` labelled rows (text, domain), chosen by hash, fit the classifier.
     """
-    sample = (labelled.select(text, domain).where(F.col(domain).isNotNull())
-              .orderBy(F.xxhash64(text, domain), text).limit(rows))
-    sample = durable(_vectors(sample, text).select(domain, "mix_features"))
+    sample = durable(labelled.select(text, domain).where(F.col(domain).isNotNull())
+                     .orderBy(F.xxhash64(text, domain), text).limit(rows))
     names = [r[0] for r in sample.select(domain).distinct().orderBy(domain).collect()]
-    ready = _vectors(docs, text).withColumn("mix_tokens", F.size("mix_words").cast("long"))
+    words = telling_words(sample, text, domain)
+    ready = _features(docs, text, words)
     if len(names) < 2:
         return ready.withColumn("mix_p", F.array(F.lit(1.0))), names or ["unknown"]
-    index = StringIndexer(inputCol=domain, outputCol="mix_label", stringOrderType="alphabetAsc").fit(sample)
+    known = durable(_features(sample, text, words).select(domain, "mix_features"))
+    index = StringIndexer(inputCol=domain, outputCol="mix_label", stringOrderType="alphabetAsc").fit(known)
     model = LogisticRegression(featuresCol="mix_features", labelCol="mix_label", probabilityCol="mix_probability",
-                               rawPredictionCol="mix_raw", predictionCol="mix_best", regParam=1e-4, maxIter=40).fit(index.transform(sample))
+                               rawPredictionCol="mix_raw", predictionCol="mix_best", regParam=1e-5, maxIter=30).fit(index.transform(known))
     return model.transform(ready).withColumn("mix_p", vector_to_array("mix_probability")), names
 
 
@@ -101,7 +112,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     return (scored.withColumn("mix_p", F.transform("mix_p", lambda p: F.round(p, 4)))
             .select(*(F.col(c) for c in docs.columns), F.element_at(F.array(*map(F.lit, names)), place).alias("mix_domain"),
                     "mix_tokens", rate(gradients).alias("mix_rate"))
-            .withColumn("mix_copies", F.floor(F.col("mix_rate") + draw)).where("mix_copies > 0"))
+            # a generator drops the rows without copies; a filter would run the classifier once more
+            .withColumn("mix_copies", F.explode(F.filter(F.array(F.floor(F.col("mix_rate") + draw)), lambda c: c > 0))))
 
 
 def labelled_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,6 +22,7 @@ from runwright.llm.texts import map_texts
 
 SEED = 42
 PAIRED = 256
+BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
 def fingerprint(text: str, shingle: int = 3) -> int:
@@ -35,10 +36,8 @@ def fingerprint(text: str, shingle: int = 3) -> int:
     else:
         runs = zip(*(words[k:] for k in range(shingle)))
         hashes = np.fromiter((digest(join(r), SEED) for r in runs), np.uint64, len(words) - shingle + 1)
-    ones = np.zeros(64, np.int64)
-    for at in range(0, len(hashes), 65536):
-        part = hashes[at:at + 65536].astype("<u8").view(np.uint8).reshape(-1, 8)
-        ones += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    columns = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)
+    ones = np.concatenate([np.bincount(columns[:, k], minlength=256) @ BITS for k in range(8)])
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 

@@ -3,8 +3,8 @@
 A word's weight is the number of different words it follows in its class, less a
 discount.  Both models back off to the same continuation counts of all labelled text, so a
 rare expression counts for neither side until labelled text tells them apart.
-The length-normalised log-likelihoods of a text's passages are compared, and a
-logistic curve fitted on other labelled documents turns the result into a score.
+The length-normalised log-likelihoods of a text are compared, along with its
+strongest words, and a logistic curve fitted on other labelled documents turns the result into a score.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from runwright.llm.texts import lower_ascii, map_texts, mix, text_bytes, word_bo
 LABELLED_ROWS = 6_000
 LEAST_COUNT = 3
 DISCOUNT = 2.5
-PASSAGE = 6
 
 
 def tokens(text: str) -> np.ndarray:
@@ -81,27 +80,27 @@ class Ratios:
         return np.where(self.words[at] == words, self.word_ratio[at], 0.0)
 
 
-def strongest_passage(ratios: np.ndarray) -> float:
-    """The largest mean log ratio over runs of six words; shorter texts count as one run."""
-    if len(ratios) <= PASSAGE:
-        return float(ratios.sum() / PASSAGE)
-    sums = np.concatenate([[0.0], np.cumsum(ratios)])
-    return float((sums[PASSAGE:] - sums[:-PASSAGE]).max() / PASSAGE)
+def evidence(ratios: np.ndarray) -> tuple[float, float]:
+    """Mean log ratio per word, and the second largest of a single word: one odd word proves nothing."""
+    if len(ratios) < 2:
+        return float(ratios.sum()), 0.0
+    return float(ratios.mean()), float(np.partition(ratios, -2)[-2])
 
 
-def logistic_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve through labelled values; a flat one without both labels."""
-    if not len(x) or y.min() == y.max():
-        return 0.0, 4.0 if len(y) and y.max() else -4.0
-    a, b = 1.0, 0.0
-    features = np.stack([x, np.ones(len(x))])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(a * x + b, -30, 30)))
-        slope = (features * weight) @ (y - p) - np.array([1e-2 * a, 0.0])
-        bend = (features * (weight * p * (1 - p))) @ features.T + np.diag([1e-2, 1e-6])
-        step = np.clip(np.linalg.solve(bend, slope), -2, 2)
-        a, b = a + step[0], b + step[1]
-    return max(float(a), 0.0), float(b)
+def logistic_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> list[float]:
+    """Slopes and offset of the logistic curve through labelled rows of x; a flat one without both labels."""
+    flat = [0.0] * x.shape[1]
+    if not len(y) or y.min() == y.max():
+        return [*flat, 4.0 if len(y) and y.max() else -4.0]
+    features = np.column_stack([x, np.ones(len(x))])
+    pull = np.array([1.0] * x.shape[1] + [1e-6])
+    fit = np.zeros(x.shape[1] + 1)
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-np.clip(features @ fit, -30, 30)))
+        slope = features.T @ (weight * (y - p)) - pull * fit
+        bend = (features.T * (weight * p * (1 - p))) @ features + np.diag(pull)
+        fit += np.clip(np.linalg.solve(bend, slope), -2, 2)
+    return fit.tolist()
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -122,10 +121,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     marked = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("label_key"))
     held = F.pmod(F.shiftright("order", 7), F.lit(4)) == 0
     ratios = Ratios(count_expressions(marked.where(~held), text, "y"))
-    measure = lambda frame: map_texts(frame, key, text, lambda: lambda t: (strongest_passage(ratios(t)),), [("x", "double")])
-    curve = measure(marked.where(held)).join(F.broadcast(chosen), F.col(key) == F.col("label_key")).select("x", "y", "weight").toPandas()
-    a, b = logistic_curve(*(curve[c].to_numpy(float) for c in ("x", "y", "weight")))
-    score = 1 / (1 + F.exp(-(F.lit(a) * F.col("x") + F.lit(b))))
+    measure = lambda frame: map_texts(frame, key, text, lambda: lambda t: evidence(ratios(t)), [("mean", "double"), ("peak", "double")])
+    curve = measure(marked.where(held)).join(F.broadcast(chosen), F.col(key) == F.col("label_key")).select("mean", "peak", "y", "weight").toPandas()
+    a, b, c = logistic_curve(curve[["mean", "peak"]].to_numpy(float), curve.y.to_numpy(float), curve.weight.to_numpy(float))
+    score = 1 / (1 + F.exp(-(F.lit(a) * F.col("mean") + F.lit(b) * F.col("peak") + F.lit(c))))
     return measure(docs).select(key, score.alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
