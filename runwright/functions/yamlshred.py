@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 MAX_BIGINT = 2**63 - 1
-ERROR_CHARS = 500
 
 STEP_TYPE = T.StructType([
     T.StructField("step_no", T.IntegerType()),
@@ -134,13 +133,15 @@ def _loader():
 
 
 def shred_document(text: str | None, loader=None) -> dict:
-    """Parse one document; never raises."""
+    """Parse one document; never raises: whatever cannot be parsed or described is a syntax error row."""
     import yaml
-    loader = loader or _loader()
     try:
-        doc = yaml.load(text if text is not None else "", Loader=loader)
-    except Exception as exc:  # any parser or constructor failure is a syntax error row
-        return {"syntax_ok": False, "error": f"{type(exc).__name__}: {exc}"[:ERROR_CHARS]}
+        return _describe(yaml.load(text if text is not None else "", Loader=loader or _loader()))
+    except Exception as exc:
+        return {"syntax_ok": False, "error": f"{type(exc).__name__}: {exc}"}
+
+
+def _describe(doc: Any) -> dict:
     is_mapping = isinstance(doc, dict)
     d = doc if is_mapping else {}
     bare_on = any(k is True for k in d)
@@ -171,16 +172,12 @@ def ship_by_value() -> None:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input has fewer partitions.
+    """Round-robin the rows over the session's shuffle partitions.
 
-    Parsing is CPU-bound Python; a table stored as a few large files would
-    otherwise parse on a few cores.  Inputs that already split at least as
-    finely as the default parallelism are left alone (no shuffle).
+    Parsing is CPU-bound Python and costs far more than moving the documents; a
+    table stored as a few large files would otherwise parse on a few cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def shred(df: DataFrame, content_col: str = "content", out_col: str = "doc") -> DataFrame:

@@ -62,15 +62,16 @@ def next_match(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time
     l_type = l.schema["_l"].dataType
     unioned = (l.withColumn("_m", F.lit(None).cast(m_type))
                .unionByName(r.withColumn("_l", F.lit(None).cast(l_type))))
-    w_in = (Window.partitionBy(*keys, "_b").orderBy("_t")
-            .rangeBetween(1 if strict else 0, Window.unboundedFollowing))
+    # Latest first, so that each frame only adds rows to the one before: linear in a bucket's rows.
+    w_in = (Window.partitionBy(*keys, "_b").orderBy(F.desc("_t"))
+            .rangeBetween(Window.unboundedPreceding, -1 if strict else 0))
     in_bucket = (unioned.withColumn("_in", F.min("_m").over(w_in))
                  .where(F.col("_l").isNotNull())
                  .select(*keys, "_b", "_l", "_in"))
 
     per_bucket = r.groupBy(*keys, "_b").agg(F.min("_m").alias("_bm"))
     left_buckets = l.select(*keys, "_b").distinct().withColumn("_bm", F.lit(None).cast(m_type))
-    w_next = Window.partitionBy(*keys).orderBy("_b").rangeBetween(1, Window.unboundedFollowing)
+    w_next = Window.partitionBy(*keys).orderBy(F.desc("_b")).rangeBetween(Window.unboundedPreceding, -1)
     later = (per_bucket.unionByName(left_buckets)
              .withColumn("_next", F.min("_bm").over(w_next))
              .groupBy(*keys, "_b").agg(F.min("_next").alias("_next")))

@@ -316,12 +316,15 @@ def _dec(c: Column) -> Column:
 
 def risk_score(confidence: Column, warnings: Column, newlines: Column, security: Column) -> Column:
     """Capped weighted risk, computed in DECIMAL so category boundaries are exact."""
-    conf_term = _dec(F.lit("0.4")) * (_dec(F.lit(1)) - _dec(confidence))
-    warn_term = F.least(_dec(F.lit("0.1")) * _dec(warnings), _dec(F.lit("0.3")))
+    # Narrow factors keep all decimals; products of two DECIMAL(38,18) would keep six.
+    tenths = lambda x: F.lit(x).cast("decimal(2,1)")
+    conf_term = _dec(tenths("0.4") * (F.lit(1).cast("decimal(1,0)") - confidence.cast("decimal(30,17)")))
+    warn_term = _dec(F.least(tenths("0.1") * warnings.cast("decimal(10,0)"), tenths("0.3")))
     size_term = (F.when(newlines > 200, _dec(F.lit("0.2"))).when(newlines > 100, _dec(F.lit("0.1")))
                  .otherwise(_dec(F.lit(0))))
     sec_term = F.when(security > 0, _dec(F.lit("0.5"))).otherwise(_dec(F.lit(0)))
-    return F.least(_dec(F.lit(1)), conf_term + warn_term + size_term + sec_term)
+    total = sum((x.cast("decimal(34,18)") for x in (warn_term, size_term, sec_term)), conf_term.cast("decimal(34,18)"))
+    return _dec(F.least(F.lit(1).cast("decimal(34,18)"), total))
 
 
 def risk_category(score: Column) -> Column:

@@ -156,7 +156,7 @@ ATTEMPT_LINE = r"(?dm)^Healing attempt #0*([1-9][0-9]*)\r?$"
 def attempt_number(message: Column) -> Column:
     """n of the first 'Healing attempt #n' line (n a positive integer), else NULL."""
     n = F.regexp_extract(message, ATTEMPT_LINE, 1)
-    return F.when(n != "", n.cast("int"))
+    return F.when(n != "", n.try_cast("int"))
 
 
 def fix_kind(message: Column) -> Column:

@@ -199,7 +199,7 @@ def branch_health_timeline(runs: DataFrame) -> DataFrame:
         F.col("last.run_id").alias("last_run_id"))
 
 
-def approx_failing_repos_daily(runs: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_failing_repos_daily(runs: DataFrame, lg_config_k: int = 15) -> DataFrame:
     """Estimated distinct repositories with a failed run, per UTC day of the current event.
 
     Uses mergeable HyperLogLog sketches (``hll_sketch_agg``): each task builds

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runwright.functions import rules
 from runwright.session import shared
-from runwright.sources.ingest import latest_logs, latest_run_jobs
+from runwright.sources.ingest import latest_run_jobs
 
 # Python-compatible regex semantics in Java: '.' stops only at a line feed
 # (UNIX_LINES) and \d, \w, \s are Unicode classes.
@@ -213,12 +213,13 @@ def log_excerpts(run_logs: DataFrame, lines: int = rules.EXCERPT_LINES,
     Pieces are split at line feeds with carriage returns kept and a trailing
     empty piece counted, as the healer reads them.
     """
-    logs = latest_logs(run_logs)
     pieces = F.split(F.col("log_text"), "\n", -1)
     n = F.size(pieces)
     tail = F.slice(pieces, F.greatest(n - (lines - 1), F.lit(1)), lines)
     excerpt = F.substring(F.array_join(tail, "\n"), 1, chars)
-    return logs.select("run_id", "job_name", n.cast("int").alias("lines"), excerpt.alias("excerpt"))
+    # Cut before grouping, so that whole logs are never shuffled.
+    cut = run_logs.select("run_id", "job_name", "fetched_at", F.struct(n.cast("int").alias("lines"), excerpt.alias("excerpt")).alias("log"))
+    return cut.groupBy("run_id", "job_name").agg(F.max_by("log", "fetched_at").alias("log")).select("run_id", "job_name", "log.*")
 
 
 def with_excerpts(primary: DataFrame, excerpts: DataFrame) -> DataFrame:

@@ -284,14 +284,17 @@ def manual_advice(failure_type: Column, message: Column) -> Column:
 
 
 def escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per escalated request (three or more attempts): failures, strategies tried and advice."""
+    """Per escalated request (three or more attempts, the last one not a success): failures, strategies tried and advice."""
     t = _t(spark, tables_dir)
     ledger = H.attempt_ledger(t.commits)
-    esc = ledger.where(F.col("is_latest") & F.col("budget_spent")).select(
-        "pipeline_id", "repo_id", "branch_name", F.col("attempts"))
+    runs = R.run_state(t.run_events)
+    fixed = (H.attempt_outcomes(t.commits, runs).where("resulted_in_success")
+             .select("pipeline_id", "attempt_number").distinct())
+    esc = (ledger.where(F.col("is_latest") & F.col("budget_spent"))
+           .join(fixed, ["pipeline_id", "attempt_number"], "left_anti")
+           .select("pipeline_id", "repo_id", "branch_name", "attempts"))
     tried = (H.attempts(t.commits).groupBy("pipeline_id")
              .agg(F.array_sort(F.collect_set(H.fix_kind(F.col("commit_message")))).alias("strategies_tried")))
-    runs = R.run_state(t.run_events)
     f = TR.all_failures(runs, t.run_jobs).join(
         runs.select("run_id", F.col("head_branch").alias("branch_name"), "started_at"), "run_id")
     f = f.join(esc.select("repo_id", "branch_name").distinct(), ["repo_id", "branch_name"], "left_semi")

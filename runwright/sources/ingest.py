@@ -225,7 +225,8 @@ def import_service_logs(service_log: DataFrame) -> DataFrame:
         _json_string(obj, "event").alias("event"),
         _json_string(obj, "logger").alias("logger"),
         _json_string(obj, "level").alias("level"),
-        F.try_to_timestamp(ts_text).alias("ts"),
+        # a bare time of day would be taken as today's
+        F.when(ts_text.rlike("^\\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_timestamp(ts_text)).alias("ts"),
         extra_json.alias("extra"))
 
 

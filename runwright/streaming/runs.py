@@ -32,13 +32,21 @@ from runwright.operators.runs import STATE_FIELDS
 from runwright.sources.tables import SCHEMAS
 
 
+def _table_glob(source_dir: str, name: str) -> str:
+    """A pattern that a table matches whether it is one file or a folder of part files.
+
+    The source lists what a pattern matches, but takes a plain path for a folder.
+    """
+    return f"{source_dir}/{name if '*' in name else f'{name[:-1]}[{name[-1]}]'}"
+
+
 def read_event_stream(spark: SparkSession, source_dir: str, file_glob: str = "run_events*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Run events arriving as Parquet files in ``source_dir``, under the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["run_events"]).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(SCHEMAS["run_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(_table_glob(source_dir, file_glob))
 
 
 # Current run state ----------------------------------------------------------
@@ -203,10 +211,10 @@ def run_completion_stream(events: DataFrame, sink_dir: str, checkpoint_dir: str,
 def read_table_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Any CI table arriving as Parquet files in ``source_dir``, under its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(_table_glob(source_dir, file_glob))
 
 
 def commit_match_stream(commits: DataFrame, events: DataFrame, sink_dir: str, checkpoint_dir: str,
