@@ -117,8 +117,10 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     """(key, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
     base_score is the word model's and score the class model's log10 probability.
-    NULL and empty texts consist of one end.  The key must be unique.
+    NULL and empty texts consist of one end.  Every row is scored by itself, also
+    where keys are NULL or repeated.
     """
+    rows = docs.select(F.struct(F.col(key).alias("id"), F.monotonically_increasing_id().alias("row")).alias("doc"), text)
     counts = durable(count_words(training, text))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_all, v_all = int(totals[0]), int(totals[1])
@@ -160,17 +162,18 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
                 rows, *values = (np.concatenate(x) for x in zip(*parts))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *map(pa.array, values)], names)
 
-    names = [key, "word", "n", "n_tokens", "hits", "base", "model"]
-    kind = docs.schema[key].dataType.simpleString()
-    parts = docs.select(key, text).mapInArrow(
-        score, f"`{key}` {kind}, word long, n long, n_tokens long, hits long, base double, model double")
+    names = ["doc", "word", "n", "n_tokens", "hits", "base", "model"]
+    kind = rows.schema["doc"].dataType.simpleString()
+    parts = rows.mapInArrow(
+        score, f"doc {kind}, word long, n long, n_tokens long, hits long, base double, model double")
     rare = counts.select("word", F.col("n").alias("c"))
     seen = F.coalesce("c", F.lit(0))
     emission = F.col("n") * F.log10(seen + F.lit(ADD))
-    return (parts.join(rare, "word", "left").groupBy(key).agg(
+    return (parts.join(rare, "word", "left").groupBy("doc").agg(
         F.sum("n_tokens").alias("n_tokens"), (F.sum("hits") + F.sum(F.when(seen > 0, F.col("n")).otherwise(0))).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"), (F.sum("base") + F.sum(emission)).alias("base_score"),
-        (F.sum("model") + F.sum(emission)).alias("score")))
+        (F.sum("model") + F.sum(emission)).alias("score"))
+        .select(F.col("doc.id").alias(key), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
 
 
 def document_probabilities(spark: SparkSession, tables: str) -> DataFrame:

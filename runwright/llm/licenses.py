@@ -89,7 +89,7 @@ def detect_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """One row per text of ``docs`` (NULL counts as empty) with its license phrases and labels.
 
     Places are word numbers from 0.  ``score`` is the priority of the best
-    detection out of four, 0 without one.  The key must be unique.
+    detection out of four, 0 without one.  Keys may be NULL or repeated.
     """
     spark = docs.sparkSession
     table = spark.createDataFrame(rules(), "keyword string, pattern string, label string, priority int, base boolean")
@@ -97,7 +97,8 @@ def detect_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     value = F.coalesce(F.col(text), F.lit(""))
     gate = "(?<![A-Za-z0-9])(?i:" + "|".join(keywords) + ")(?![A-Za-z0-9])"
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(value, UPPER, LOWER), BREAKS, " ")), F.lit(" "))
-    hits = (docs.select(F.col(key).alias("doc"), F.when(value.rlike(gate), plain).alias("words")).where("words is not null")
+    row = F.xxhash64(key, text)
+    hits = (docs.select(row.alias("doc"), F.when(value.rlike(gate), plain).alias("words")).where("words is not null")
             .withColumn("keyword", F.explode(F.filter(F.array(*map(F.lit, keywords)),
                                                       lambda k: F.contains("words", F.concat(F.lit(" "), k, F.lit(" ")))))))
     pattern = F.concat(F.lit("(?<= )"), F.col("pattern"), F.lit("(?= )"))
@@ -119,8 +120,8 @@ def detect_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.count(F.when(F.col("base"), 1)).alias("n_base"), F.min(F.when(F.col("base"), F.col("first"))).alias("first_word"),
         F.max(F.when(F.col("base"), F.col("first"))).alias("last_word"), listed(F.when(F.col("base"), F.col("label"))).alias("base_labels"),
         listed(F.when(F.col("base") | ~F.col("inside"), F.col("label"))).alias("labels"), (F.max("priority") / 4).alias("score"))
-    sizes = docs.select(key, F.regexp_count(value, F.lit(WORD)).cast("long").alias("n_words"))
-    return sizes.join(found, F.col(key) == F.col("doc"), "left").select(
+    sizes = docs.select(key, row.alias("row"), F.regexp_count(value, F.lit(WORD)).cast("long").alias("n_words"))
+    return sizes.join(found, F.col("row") == F.col("doc"), "left").select(
         key, "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"))

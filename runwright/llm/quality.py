@@ -19,6 +19,7 @@ BUCKETS = 1 << 16
 GRAM = 4
 TRUSTED_ROWS = 20_000
 THRESHOLD = -0.5
+VERDICT = 6  # place of the verdict in what a judge returns
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
@@ -83,9 +84,8 @@ def text_counts(raw: np.ndarray) -> tuple[int, int, int, int, int]:
     return n, chars, int(SYMBOLS[raw].sum()), len(lines) - len(set(lines)), repeated
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", text: str = "text",
-                  trusted_rows: int = TRUSTED_ROWS, threshold: float = THRESHOLD) -> DataFrame:
-    """Counts, log-likelihood ratio per n-gram and verdict for every row of ``docs``.
+def quality_judge(docs: DataFrame, trusted_ids: DataFrame, key: str, text: str, trusted_rows: int, threshold: float):
+    """A function for tasks that returns one judging a text: counts, whether plain rules fail it, verdict, ratio.
 
     At most ``trusted_rows`` keys of ``trusted_ids``, chosen by hash, make up the
     trusted text; corpus counts cover all rows.  NULL and empty texts have no
@@ -106,11 +106,31 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id",
             return (*counts, failed, not failed and ratio >= threshold, ratio)
         return judge
 
+    return make
+
+
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", text: str = "text",
+                  trusted_rows: int = TRUSTED_ROWS, threshold: float = THRESHOLD) -> DataFrame:
+    """Counts, log-likelihood ratio per n-gram and verdict for every row of ``docs``; see ``quality_judge``."""
+    make = quality_judge(docs, trusted_ids, key, text, trusted_rows, threshold)
     return map_texts(docs, key, text, make, [
         ("n_words", "long"), ("word_chars", "long"), ("n_symbols", "long"), ("n_dup_lines", "long"),
         ("n_repeat_words", "long"), ("base_failed", "boolean"), ("kept", "boolean"), ("log_ratio", "double")])
 
 
+def good_documents(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", text: str = "text",
+                   trusted_rows: int = TRUSTED_ROWS, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose text passes, whatever their key: it may be NULL or repeated."""
+    make = quality_judge(docs, trusted_ids, key, text, trusted_rows, threshold)
+
+    def keep(batches):
+        judge = make()
+        for batch in batches:
+            yield batch.filter(pa.array([judge(t or "")[VERDICT] for t in batch.column(text).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def trusted_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that people have marked as good."""
     return spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
