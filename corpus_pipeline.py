@@ -15,20 +15,28 @@ from runwright.llm.durable import durable
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    kept = quality.judge_quality(docs, quality.trusted_documents(spark, tables)).where("kept").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(docs.columns)
+    return quality.good_documents(docs, quality.trusted_documents(spark, tables))
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """A hash of id and text: ids may be NULL or repeated, so they cannot tell documents apart."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest doc_id of every group of near duplicates."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first.distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest doc_id of every group of near duplicates; one without an id only where no other is left."""
+    keyed = with_row_key(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = (simhash.near_duplicates(keyed.select(order.alias("place"), "text"), "place")
+             .select(F.col("component_id.row_key").alias("row_key")).distinct())
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without benchmark passages."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    leaks = decontaminate.find_leaks(keyed, spark.read.parquet(f"{tables}/benchmark.parquet"), "row_key").select("row_key").distinct()
+    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
