@@ -25,12 +25,17 @@ TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 
 
 def _features(df: DataFrame, text: str, words: list[str]) -> DataFrame:
-    """Exact token count and how often each of the given words stands between spaces, per token."""
-    value = F.concat(F.lit(" "), F.coalesce(F.col(text), F.lit("")), F.lit(" "))
-    df = df.withColumn("mix_tokens", F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit("[^ \\t-\\r]+")).cast("long"))
-    counts = [((F.octet_length(value) - F.octet_length(F.replace(value, F.lit(f" {w} "), F.lit(""))))
+    """Exact token count and how often each of the given words occurs, per token.
+
+    The text is split once; only the given words are kept to be counted.
+    """
+    split = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), "[ \\t-\\r]+"), "")
+    told = F.array_join(F.filter("mix_words", lambda w: w.isin(words)), "  ")
+    df = (df.withColumn("mix_words", split).withColumn("mix_tokens", F.size("mix_words").cast("long"))
+          .withColumn("mix_words", F.concat(F.lit(" "), told, F.lit(" "))))
+    counts = [((F.octet_length("mix_words") - F.octet_length(F.replace("mix_words", F.lit(f" {w} "), F.lit(""))))
                / F.lit(float(len(f" {w} ".encode()))) / F.greatest("mix_tokens", F.lit(1))) for w in words]
-    return df.withColumn("mix_features", array_to_vector(F.array(*counts) if counts else F.array(F.lit(0.0))))
+    return df.withColumn("mix_features", array_to_vector(F.array(*counts) if counts else F.array(F.lit(0.0)))).drop("mix_words")
 
 
 def telling_words(sample: DataFrame, text: str, domain: str) -> list[str]:
@@ -95,25 +100,25 @@ def rate(gradients: list[list[float]]):
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
-                   key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with domain, tokens, rate and copies; rows whose copies come to zero go.
+                   key: str = "doc_id", text: str = "text", columns: list[str] | None = None) -> DataFrame:
+    """``columns`` of ``docs`` (all by default) with domain, tokens, rate and copies; rows whose copies come to zero go.
 
     ``copies`` rounds the rate up or down by a hash of the key, so that its mean is
     the rate.  Domains without a target get none; empty texts have rate as any other
-    and weigh nothing.
+    and weigh nothing.  Texts are classified once and written with the given
+    columns, so leave out the text where it is not needed.
     """
+    columns = columns or docs.columns
     scored, names = domain_posteriors(docs, labelled, text)
-    small = durable(scored.groupBy(F.transform("mix_p", lambda p: F.round(p, 4)).alias("mix_p"))
-                    .agg(F.sum("mix_tokens").alias("mix_tokens")))
+    scored = durable(scored.select(*columns, "mix_tokens", F.transform("mix_p", lambda p: F.round(p, 4)).alias("mix_p")))
+    small = durable(scored.groupBy("mix_p").agg(F.sum("mix_tokens").alias("mix_tokens")))
     wanted = [float(targets.get(n, 0.0)) for n in names]
     gradients = fit_rates(small, wanted if sum(wanted) else [1.0] * len(names))
     place = F.array_position("mix_p", F.array_max("mix_p")).cast("int")
     draw = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return (scored.withColumn("mix_p", F.transform("mix_p", lambda p: F.round(p, 4)))
-            .select(*(F.col(c) for c in docs.columns), F.element_at(F.array(*map(F.lit, names)), place).alias("mix_domain"),
-                    "mix_tokens", rate(gradients).alias("mix_rate"))
-            # a generator drops the rows without copies; a filter would run the classifier once more
-            .withColumn("mix_copies", F.explode(F.filter(F.array(F.floor(F.col("mix_rate") + draw)), lambda c: c > 0))))
+    return (scored.select(*columns, F.element_at(F.array(*map(F.lit, names)), place).alias("mix_domain"),
+                          "mix_tokens", rate(gradients).alias("mix_rate"))
+            .withColumn("mix_copies", F.floor(F.col("mix_rate") + draw)).where("mix_copies > 0"))
 
 
 def labelled_languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,4 +132,5 @@ def labelled_languages(spark: SparkSession, tables: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the rate at which it enters a corpus of the target language shares."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    return mix_to_targets(docs, labelled_languages(spark, tables), TARGETS).drop("text")
+    columns = [c for c in docs.columns if c != "text"]
+    return mix_to_targets(docs, labelled_languages(spark, tables), TARGETS, columns=columns)
