@@ -71,38 +71,56 @@ def _generated(t: Tables, wanted: DataFrame) -> DataFrame:
                     "has_tests", "has_linter"), ["repo_id", "branch"])
     keep = ["branch", "language", "template", "owner", "name", "package_manager", "has_tests",
             "has_linter", "generator_model", "filename"]
-    audited = A.audit_workflows(A.parse_workflows(
-        wf.withColumn("workflow_id", F.xxhash64("repo_id", "branch")), keep=keep))
+    return _scored(wf.withColumn("workflow_id", F.xxhash64("repo_id", "branch")), keep)
+
+
+def _scored(wf: DataFrame, keep: list[str]) -> DataFrame:
+    """Verdict and risk of every workflow text."""
+    audited = A.audit_workflows(A.parse_workflows(wf, keep=keep))
     nl = A.newline_count(F.col("content"))
     score = A.risk_score(F.col("confidence"), F.col("warnings"), nl, F.col("security_issues"))
     return (audited.withColumn("risk_score", score.cast("double"))
             .withColumn("risk_category", A.risk_category(score)))
 
 
-def pr_body(g: DataFrame) -> Column:
-    """Pull-request description listing features, configuration, warnings and risk."""
-    return F.concat_ws(
+def pr_body(written: Column | None = None) -> Column:
+    """Pull-request description: a written one or a list of features and configuration, then warnings and risk."""
+    listed = F.concat_ws(
         "\n",
         F.lit("## Automated CI workflow"), F.lit(""),
         F.concat(F.lit("Adds a CI workflow for this "), F.col("language"), F.lit(" project.")),
         F.lit(""), F.lit("### Included"),
         F.when(F.col("has_linter"), F.lit("- Linting")),
         F.when(F.col("has_tests"), F.lit("- Tests")),
-        F.lit("- Build"), F.lit("- Matrix builds"), F.lit("- Dependency caching"), F.lit(""),
+        F.lit("- Build"), F.when(F.contains("content", F.lit("matrix:")), F.lit("- Matrix builds")),
+        F.when(F.contains("content", F.lit("actions/cache")), F.lit("- Dependency caching")), F.lit(""),
         F.lit("### Configuration"),
         F.concat(F.lit("- Language: "), F.col("language")),
         F.concat(F.lit("- Package manager: "), F.coalesce("package_manager", F.lit("N/A"))),
-        F.concat(F.lit("- Confidence: "), _pct(F.col("confidence"))), F.lit(""),
+        F.concat(F.lit("- Confidence: "), _pct(F.col("confidence"))))
+    return F.concat_ws(
+        "\n", listed if written is None else F.coalesce(written, listed), F.lit(""),
         F.concat(F.lit("Warnings: "), F.col("warnings").cast("string")),
         F.concat(F.lit("Risk level: "), F.upper("risk_category")),
         F.concat(F.lit("Risk score: "), F.format_number(F.bround("risk_score", 2), 2)))
 
 
+def _request_answers(t: Tables) -> DataFrame:
+    """Latest usable model answers per request: a workflow and a proposal description, NULL without one."""
+    m = T.merge_model_responses(t.model_responses.where(F.col("purpose").isin("workflow", "pr_description")))
+    m = m.where("usable").join(t.model_responses.select("request_id", "created_at"), "request_id")
+    latest = lambda purpose: F.max_by(F.when(F.col("purpose") == purpose, F.col("extracted")),
+                                      F.when(F.col("purpose") == purpose, F.struct("created_at", "request_id")))
+    return m.groupBy("pipeline_id").agg(latest("workflow").alias("model_workflow"),
+                                        latest("pr_description").alias("model_body"))
+
+
 def generate_and_propose(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generate, audit and score a workflow per generating request; propose the valid ones.
 
     One row per request: its branch, commit message and pull request (title,
-    head, base, body, status 'open'), or the reason nothing was proposed.
+    head, base, body, status 'open'), or the reason nothing was proposed.  A
+    usable model answer replaces the request's workflow or description.
     """
     t = _t(spark, tables_dir)
     req = _requests(t).withColumn("branch_name", Q.branch_name(F.col("started_at")))
@@ -110,6 +128,14 @@ def generate_and_propose(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _generated(t, wanted)
     j = req.join(g.withColumnRenamed("branch", "ref"),
                  (req["repo_id"] == g["repo_id"]) & (req["branch"] == F.col("ref"))).drop(g["repo_id"])
+    answers = _request_answers(t)
+    written = _scored(answers.where("model_workflow is not null").select(
+        "pipeline_id", F.xxhash64("pipeline_id").alias("workflow_id"), F.col("model_workflow").alias("content"),
+        F.lit(G.CUSTOM_COMMANDS_CONFIDENCE).alias("confidence")), ["pipeline_id"])
+    verdict = ["content", "confidence", "is_valid", "errors", "warnings", "security_issues", "risk_score", "risk_category"]
+    j = (j.join(written.select("pipeline_id", F.struct(*verdict).alias("written")), "pipeline_id", "left")
+         .join(answers.select("pipeline_id", "model_body"), "pipeline_id", "left")
+         .withColumns({c: F.coalesce(F.col(f"written.{c}"), F.col(c)) for c in verdict}))
     msg = commit_message(F.col("language"), F.col("package_manager"), F.col("has_tests"),
                          F.col("has_linter"), F.col("confidence"))
     proposed = F.col("is_valid") & ~F.col("no_pr")
@@ -120,7 +146,7 @@ def generate_and_propose(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("is_valid"), msg).alias("commit_message"),
         F.when(proposed, F.concat(F.lit("ci: add CI workflow for "), F.col("owner"), F.lit("/"),
                                   F.col("name"))).alias("pr_title"),
-        F.when(proposed, pr_body(j)).alias("pr_body"),
+        F.when(proposed, pr_body(F.col("model_body"))).alias("pr_body"),
         F.when(proposed, F.lit("open")).alias("pr_status"),
         F.when(~F.col("is_valid"), "invalid_workflow").when(F.col("no_pr"), "no_pr")
         .alias("not_proposed_reason"))
@@ -144,7 +170,7 @@ def change_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select(
         "repo_id", F.col("branch_name").alias("head"), F.col("branch").alias("base"),
         F.concat(F.lit("ci: add CI workflow for "), F.col("owner"), F.lit("/"), F.col("name"))
-        .alias("title"), pr_body(j).alias("body"), F.lit("open").alias("status"),
+        .alias("title"), pr_body().alias("body"), F.lit("open").alias("status"),
         "risk_category", "risk_score")
 
 
@@ -166,13 +192,12 @@ def commit_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                    F.lit("workflow").alias("kind"), F.array("path").alias("files"),
                    commit_message(F.col("language"), F.col("package_manager"), F.col("has_tests"),
                                   F.col("has_linter"), F.col("confidence")).alias("message")))
-    patches = _patches(t).where(F.col("changed") & F.col("head_branch").startswith(AGENT_BRANCH_PREFIX))
-    w = Window.partitionBy("repo_id", "head_branch").orderBy("started_at", "run_id")
+    patches = _numbered(_patches(t)).where(F.col("attempt_number").isNotNull())
     pat = patches.select(
         "repo_id", F.col("head_branch").alias("branch_name"), F.lit(None).cast("string").alias("pipeline_id"),
         F.lit(None).cast("string").alias("commit_sha"), F.lit("patch").alias("kind"),
         "files_modified",
-        patch_commit_message(F.col("description"), F.row_number().over(w)).alias("message"))
+        patch_commit_message(F.col("description"), F.col("attempt_number")).alias("message"))
     return gen.unionByName(pat.withColumnRenamed("files_modified", "files"))
 
 
@@ -223,7 +248,7 @@ def _patches(t: Tables) -> DataFrame:
             .when(s == "test_failure_gradle", rules.PATCH_CONFIDENCE["test_failure_gradle"])
             .when(s == "python_build_failure", rules.PATCH_CONFIDENCE["python_build_failure"])
             .when(s == "java_version", rules.PATCH_CONFIDENCE["java_version"]))
-    desc = F.coalesce(*[F.when(s == k, F.lit(v)) for k, v in DESCRIPTIONS.items()],
+    desc = F.coalesce(F.when(use_model, F.lit("Apply model-suggested fix")), *[F.when(s == k, F.lit(v)) for k, v in DESCRIPTIONS.items()],
                       F.lit("Apply model-suggested fix"))
     return p.select(
         "run_id", "repo_id", "workflow_id", "head_branch", "started_at", "failure_type",
@@ -234,6 +259,19 @@ def _patches(t: Tables) -> DataFrame:
         F.coalesce(content != orig, F.lit(False)).alias("changed"))
 
 
+def _numbered(patches: DataFrame) -> DataFrame:
+    """Patches on agent branches with their attempt number, NULL where nothing is committed.
+
+    Only a changed workflow is an attempt, and a branch has no more of them than the budget.
+    """
+    w = (Window.partitionBy("repo_id", "head_branch").orderBy("started_at", "run_id")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    n = F.sum(F.col("changed").cast("int")).over(w).cast("int")
+    return (patches.where(F.col("head_branch").startswith(AGENT_BRANCH_PREFIX)).withColumn("attempt_number", n)
+            .withColumn("attempt_number", F.when(F.col("changed") & (F.col("attempt_number") <= rules.MAX_HEALING_ATTEMPTS),
+                                                 F.col("attempt_number"))))
+
+
 def generate_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patched workflow, files, confidence and description for each failed run."""
     return _patches(_t(spark, tables_dir)).drop("started_at")
@@ -247,26 +285,24 @@ def heal_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     the request is escalated (budget of three attempts spent or no patch).
     """
     t = _t(spark, tables_dir)
-    p = _patches(t).where(F.col("head_branch").startswith(AGENT_BRANCH_PREFIX))
+    p = _numbered(_patches(t))
     audited = A.audit_workflows(A.parse_workflows(
         p.select(F.col("run_id").alias("workflow_id"), F.coalesce("content", F.lit("")).alias("content"))))
     p = p.join(audited.select(F.col("workflow_id").alias("run_id"),
                               F.col("is_valid").alias("valid_after")), "run_id")
-    w = Window.partitionBy("repo_id", "head_branch").orderBy("started_at", "run_id")
-    p = p.withColumn("attempt_number", F.row_number().over(w))
     runs = shared(R.run_state(t.run_events)).select("repo_id", "head_branch", "started_at",
                                             F.col("run_id").alias("next_run_id"), "conclusion")
     m = next_match(p, runs, ["repo_id", "head_branch"], "started_at", "started_at",
                    ["next_run_id", "conclusion"], strict=True, match_col="next")
-    has_patch = F.col("content").isNotNull() & F.col("changed")
+    committed = F.col("attempt_number").isNotNull()
     return m.select(
         "run_id", "repo_id", "head_branch", "failure_type", "strategy", "patch_source",
         "confidence", "valid_after", "attempt_number",
-        F.when(has_patch, patch_commit_message(F.col("description"), F.col("attempt_number")))
+        F.when(committed, patch_commit_message(F.col("description"), F.col("attempt_number")))
         .alias("commit_message"),
         F.col("next.next_run_id").alias("next_run_id"),
         F.col("next.conclusion").alias("next_conclusion"),
-        (~has_patch | (F.col("attempt_number") >= rules.MAX_HEALING_ATTEMPTS)
+        (~committed | (F.col("attempt_number") >= rules.MAX_HEALING_ATTEMPTS)
          & F.coalesce(F.col("next.conclusion") != "success", F.lit(True))).alias("escalated"))
 
 

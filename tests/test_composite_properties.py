@@ -65,13 +65,39 @@ def test_patches_and_healing(spark, folder):
             assert parses(p.content), p.run_id
     for h in composite.heal_failed_runs(spark, d).collect():
         assert h.head_branch.startswith("agent/ci-")
-        assert h.attempt_number >= 1
+        assert (h.attempt_number is None) == (h.commit_message is None)
         if h.commit_message is not None:
+            assert 1 <= h.attempt_number <= 3
             assert h.commit_message.endswith(f"Healing attempt #{h.attempt_number}")
-        if h.commit_message is None:
+        if h.commit_message is None or h.attempt_number == 3 and h.next_conclusion != "success":
             assert h.escalated
 
 
+def test_only_changed_patches_within_the_budget_are_attempts(spark):
+    rows = [(n, 1, "agent/ci-x", n, n != 2) for n in range(1, 7)] + [(9, 1, "main", 9, True)]
+    patches = spark.createDataFrame(rows, "run_id long, repo_id long, head_branch string, started_at long, changed boolean")
+    found = {r.run_id: r.attempt_number for r in composite._numbered(patches).collect()}
+    assert found == {1: 1, 2: None, 3: 2, 4: 3, 5: None, 6: None}
+
+
+def test_model_answers_replace_workflow_and_description(spark):
+    d = data_dir("sf0.01")
+    answers = {r.pipeline_id: r for r in composite._request_answers(composite._t(spark, d)).collect()}
+    used = 0
+    for r in composite.generate_and_propose(spark, d).collect():
+        a = answers.get(r.pipeline_id)
+        if a and a.model_workflow:
+            assert r.content == a.model_workflow
+            used += 1
+        else:
+            assert r.confidence in (0.85, 0.95) and r.path == ".github/workflows/ci.yml"
+        if r.pr_body and a and a.model_body:
+            assert r.pr_body.startswith(a.model_body + "\n")
+        elif r.pr_body:
+            assert ("Matrix builds" in r.pr_body) == ("matrix:" in r.content)
+    assert used
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_escalations_and_model_work(spark, folder):
     d = data_dir(folder)
