@@ -34,11 +34,16 @@ def stage_rows(agent_audit: DataFrame) -> DataFrame:
     return a.where(~F.coalesce(dup, F.lit(False))).drop("_prev")
 
 
-def audit_trail(agent_audit: DataFrame) -> DataFrame:
-    """Ordered stage history per request; results cut to 500 characters."""
+def audit_trail(agent_audit: DataFrame, by_seq: bool = False) -> DataFrame:
+    """Ordered stage history per request; results cut to 500 characters.
+
+    Stages are numbered from 1, or keep their ``seq``, which does not shift
+    when an earlier stage arrives late.
+    """
     s = stage_rows(agent_audit)
     w = Window.partitionBy("pipeline_id").orderBy("seq")
-    return s.select("pipeline_id", F.row_number().over(w).cast("int").alias("ordinal"), "agent",
+    place = F.col("seq") if by_seq else F.row_number().over(w).cast("int").alias("ordinal")
+    return s.select("pipeline_id", place, "agent",
                     "action", F.substring("result", 1, rules.AUDIT_RESULT_CHARS).alias("result"),
                     "duration_seconds", "recorded_at",
                     F.coalesce(F.col("agent") == "error", F.lit(False)).alias("is_error"))

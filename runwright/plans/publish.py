@@ -90,9 +90,9 @@ def publish_profiles(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
 
 def append_audit_trail(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
     """Append new stage rows to the audit table; re-running adds nothing."""
-    trail = T.audit_trail(_t(spark, tables_dir).agent_audit)
+    trail = T.audit_trail(_t(spark, tables_dir).agent_audit, by_seq=True)
     return {"audit_trail": append_new(spark, trail, _dir(out_dir, "audit_trail"),
-                                      ["pipeline_id", "ordinal"])}
+                                      ["pipeline_id", "seq"])}
 
 
 def append_branches(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
