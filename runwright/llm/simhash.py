@@ -45,9 +45,11 @@ def near_links(prints: DataFrame, paired: int = PAIRED) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints ``fp`` within two bits of each other.
 
     Bucket sizes up to ``paired`` are compared pair by pair, larger ones by finer
-    keys; both are exact.
+    keys; both are exact.  Each fingerprint becomes 66 rows, so they are first
+    spread over as many tasks as a shuffle has, however small they are.
     """
-    keyed = (prints.select("fp", F.explode(F.sequence(F.lit(0), F.lit(65))).alias("k"))
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = (prints.repartition(tasks, "fp").select("fp", F.explode(F.sequence(F.lit(0), F.lit(65))).alias("k"))
              .withColumn("half", F.expr("if(k < 33, fp & 4294967295L, shiftrightunsigned(fp, 32))"))
              .withColumn("cut", F.expr("if(k % 33 = 0, half, half & ~shiftleft(1L, k % 33 - 1))"))
              .select("fp", F.expr("shiftleft(cast(k as bigint), 32) | cut").alias("key")))
