@@ -49,7 +49,7 @@ def near_links(prints: DataFrame, paired: int = PAIRED) -> DataFrame:
     spread over as many tasks as a shuffle has, however small they are.
     """
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = (prints.repartition(tasks, "fp").select("fp", F.explode(F.sequence(F.lit(0), F.lit(65))).alias("k"))
+    keyed = (prints.repartition(tasks, F.xxhash64("fp")).select("fp", F.explode(F.sequence(F.lit(0), F.lit(65))).alias("k"))
              .withColumn("half", F.expr("if(k < 33, fp & 4294967295L, shiftrightunsigned(fp, 32))"))
              .withColumn("cut", F.expr("if(k % 33 = 0, half, half & ~shiftleft(1L, k % 33 - 1))"))
              .select("fp", F.expr("shiftleft(cast(k as bigint), 32) | cut").alias("key")))
