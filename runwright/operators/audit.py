@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwright.functions import rules
+from runwright.session import shared
 from runwright.functions.yamlshred import shred
 
 # Python-compatible regex semantics in Java: '.' stops only at a line feed,
@@ -335,15 +336,19 @@ def risk_category(score: Column) -> Column:
     return expr.otherwise("low")
 
 
+def with_risk(audited: DataFrame) -> DataFrame:
+    """Audited workflows with newlines, risk_score and risk_category; both NULL without a confidence."""
+    df = audited.withColumn("newlines", newline_count(F.col("content")))
+    generated = F.col("confidence").isNotNull()
+    score = risk_score(F.col("confidence"), F.col("warnings"), F.col("newlines"), F.col("security_issues"))
+    return (df.withColumn("risk_score", F.when(generated, score.cast("double")))
+            .withColumn("risk_category", F.when(generated, risk_category(score))))
+
+
 def score_risk(audited: DataFrame) -> DataFrame:
     """Risk score and category per generated workflow (non-NULL confidence)."""
-    nl = newline_count(F.col("content"))
-    df = audited.where(F.col("confidence").isNotNull()).withColumn("newlines", nl)
-    score = risk_score(F.col("confidence"), F.col("warnings"), F.col("newlines"),
-                       F.col("security_issues"))
-    return df.select("workflow_id", "warnings", "security_issues", "newlines",
-                     score.cast("double").alias("risk_score"),
-                     risk_category(score).alias("risk_category"))
+    return with_risk(audited).where(F.col("confidence").isNotNull()).select(
+        "workflow_id", "warnings", "security_issues", "newlines", "risk_score", "risk_category")
 
 
 def approval_queue(risk: DataFrame) -> DataFrame:
@@ -391,7 +396,7 @@ def security_exposure_report(parsed: DataFrame, run_events: DataFrame) -> DataFr
     """
     k = security_kinds(parsed)
     kinds = ["k_secret", "k_action", "k_command", "k_shell", "k_write"]
-    flagged = k.where(F.greatest(*[F.col(c) for c in kinds]))
+    flagged = shared(k.where(F.greatest(*[F.col(c) for c in kinds])))
     per_repo = flagged.groupBy("repo_id").agg(
         *[F.count(F.when(F.col(c), 1)).cast("int").alias(n) for c, n in
           zip(kinds, ["secrets", "actions", "commands", "shell", "write_jobs"])],

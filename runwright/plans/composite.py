@@ -386,6 +386,20 @@ def model_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.withColumn("request_key", key).dropDuplicates(["request_key"])
 
 
+def _last_runs(commits: DataFrame, runs: DataFrame) -> DataFrame:
+    """(pipeline_id, run_id): the run that answered each request's newest commit with a run.
+
+    A workflow commit has the run it triggered, a healing attempt the next run on its branch.
+    """
+    own = commits.where(F.col("pipeline_id").isNotNull()).dropDuplicates(["repo_id", "commit_sha"])
+    first = (own.where(H.attempt_number(F.col("commit_message")).isNull())
+             .select("repo_id", "commit_sha", "pipeline_id", "committed_at")
+             .join(R.match_commits_to_runs(commits, runs).select("repo_id", "commit_sha", "run_id"), ["repo_id", "commit_sha"]))
+    healed = H.attempt_outcomes(commits, runs).select(first.columns)
+    return (first.unionByName(healed).where(F.col("run_id").isNotNull()).groupBy("pipeline_id")
+            .agg(F.max_by("run_id", F.struct("committed_at", "commit_sha")).alias("run_id")))
+
+
 def request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per request: profile, verdict, risk, run conclusion, attempts, errors, duration, success."""
     t = _t(spark, tables_dir)
@@ -397,12 +411,10 @@ def request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  & H.attempt_number(F.col("commit_message")).isNull())
                  .groupBy("pipeline_id").agg(F.min_by(F.struct("workflow_id", "commit_sha", "repo_id"),
                                                       F.struct("committed_at", "commit_sha")).alias("c")))
-    audited = A.audit_workflows(A.parse_workflows(t.workflows))
-    risk = A.score_risk(audited).select("workflow_id", "risk_score", "risk_category")
-    verdict = audited.select("workflow_id", "is_valid").join(risk, "workflow_id", "left")
+    verdict = A.with_risk(A.audit_workflows(A.parse_workflows(t.workflows))).select(
+        "workflow_id", "is_valid", "risk_score", "risk_category")
     runs = shared(R.run_state(t.run_events))
-    matched = R.match_commits_to_runs(t.commits, runs).join(
-        runs.select("run_id", "conclusion"), "run_id", "left")
+    last_run = _last_runs(t.commits, runs).join(runs.select("run_id", "conclusion"), "run_id")
     ledger = H.attempt_ledger(t.commits).where(F.col("is_latest")).select(
         "pipeline_id", "attempts", "budget_spent")
     stages = T.stage_rows(t.agent_audit).groupBy("pipeline_id").agg(
@@ -410,8 +422,7 @@ def request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("duration_seconds").alias("duration_seconds"))
     j = (req.join(prof, ["repo_id", "branch"], "left").join(wf_commit, "pipeline_id", "left")
          .join(verdict, F.col("c.workflow_id") == verdict["workflow_id"], "left")
-         .join(matched.select(F.col("repo_id").alias("_r"), F.col("commit_sha").alias("_s"), "conclusion"),
-               (F.col("c.repo_id") == F.col("_r")) & (F.col("c.commit_sha") == F.col("_s")), "left")
+         .join(last_run.select("pipeline_id", "conclusion"), "pipeline_id", "left")
          .join(ledger, "pipeline_id", "left").join(stages, "pipeline_id", "left"))
     escalated = F.coalesce(F.col("budget_spent"), F.lit(False)) & F.coalesce(
         F.col("conclusion") != "success", F.lit(True))

@@ -193,9 +193,8 @@ def score_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approval_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approval reason of each generated workflow."""
-    audited = _audited(_t(spark, tables_dir))
-    risk = A.score_risk(audited).join(audited.select("workflow_id", "confidence"), "workflow_id")
-    return A.approval_queue(risk)
+    risk = A.with_risk(_audited(_t(spark, tables_dir)))
+    return A.approval_queue(risk.where(F.col("confidence").isNotNull()))
 
 
 def gate_by_policy(spark: SparkSession, tables_dir: str) -> DataFrame:

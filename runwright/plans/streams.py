@@ -28,21 +28,11 @@ def track_run_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def track_run_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream run events and emit each run once, completed or timed out.
-
-    Runs still waiting for their deadline when the input ends are decided
-    from the same events in batch, so the result covers every run.
-    """
+    """Stream run events and report each run once, completed within its deadline or timed out."""
     prepare(spark)
     state = _state_dir(spark, "run_completion", tables_dir)
-    events = S.read_event_stream(spark, tables_dir, "run_events.parquet")
-    q = S.run_completion_stream(events, f"{state}/emitted", f"{state}/checkpoint")
-    q.awaitTermination()
-    emitted = spark.read.schema(S.COMPLETION_SCHEMA).parquet(f"{state}/emitted")
-    rest = S.completion_batch(read_table(spark, tables_dir, "run_events")).join(
-        emitted.select("run_id"), "run_id", "left_anti")
-    return emitted.unionByName(rest).select(
-        "run_id", "repo_id", "started_at", "outcome", "completed_at", "conclusion")
+    S.run_completion_stream(S.read_event_stream(spark, tables_dir, "run_events.parquet"), state).awaitTermination()
+    return S.read_completions(spark, state)
 
 
 def run_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,18 +43,13 @@ def run_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_commits_to_runs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream commits and run events through a watermarked interval join; earliest run per commit."""
-    prepare(spark)
-    state = _state_dir(spark, "commit_match", tables_dir)
-    run_state = _state_dir(spark, "run_state", tables_dir)
-    S.run_state_stream(S.read_event_stream(spark, tables_dir, "run_events.parquet"),
-                       run_state).awaitTermination()
-    commits = S.read_table_stream(spark, tables_dir, "commits", "commits.parquet")
-    events = S.read_table_stream(spark, tables_dir, "run_events", "run_events.parquet")
-    q = S.commit_match_stream(commits, events, f"{state}/candidates", f"{state}/checkpoint")
-    q.awaitTermination()
-    return S.read_commit_matches(spark, f"{state}/candidates", read_table(spark, tables_dir, "commits"),
-                                 S.read_current_events(spark, run_state))
+    """Commits matched to the streamed run-state table; earliest run per commit.
+
+    A run's start may only become known long after it, with its last event, so
+    the match is made over the table rather than within a bounded join window.
+    """
+    from runwright.operators.runs import match_commits_to_runs
+    return match_commits_to_runs(read_table(spark, tables_dir, "commits"), track_run_state_stream(spark, tables_dir))
 
 
 def attempt_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,8 +78,8 @@ def daily_fix_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     attempts = (commits.where(F.col("pipeline_id").isNotNull()
                               & attempt_number(F.col("commit_message")).isNotNull())
                 .select("repo_id", "commit_sha", "committed_at"))
-    S.daily_fix_usage_stream(attempts, f"{state}/changes", f"{state}/checkpoint").awaitTermination()
-    return S.read_daily_fix_usage(spark, f"{state}/changes")
+    S.daily_fix_usage_stream(attempts, state).awaitTermination()
+    return S.read_daily_fix_usage(spark, state)
 
 
 def circuit_breaker_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,26 +1,20 @@
 """Streaming run tracking: current run state and run completion.
 
-Both read run events as a stream with a declared schema and keep their state
-in Spark's state store under a checkpoint in the shared folder, so a restart
-resumes from the last committed offsets without losing or repeating events.
-
-* ``run_state_stream``: a streaming aggregation keeps, per run, the event with
-  the greatest (updated_at, event_id).  ``max_by`` is idempotent, so repeated
-  deliveries and late events that are older than the current one change
-  nothing.  Each micro-batch's updated runs are written to their own epoch
-  folder of a changelog; rewriting an epoch after a restart writes the same
-  rows, and readers collapse the changelog with the same ``max_by``.
-* ``run_completion_stream``: a keyed ``applyInPandasWithState`` operator
-  emits each run exactly once, when the event-time watermark passes its
-  completion deadline; it keeps a tombstone afterwards so a late event cannot
-  emit the run again.  At the end of input, runs whose deadline the watermark
-  has not yet passed are decided from the same events in batch.
+Every stream reads files under a declared schema and records its progress in a
+checkpoint in the shared folder, so a restart resumes where it stopped.
+
+Run state, run completion and daily fix usage keep no state in the stream.
+Each micro-batch is reduced on its own and written to its epoch's folder of a
+changelog, and readers reduce the changelog once more.  The reductions are
+minima, maxima and distinct rows, so neither arrival order nor repeats nor
+lateness of any length change the result, and an epoch written again after a
+restart holds the same rows.  The attempt ledger is a keyed stateful stream.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -51,22 +45,25 @@ def read_event_stream(spark: SparkSession, source_dir: str, file_glob: str = "ru
 
 # Current run state ----------------------------------------------------------
 
-def _append_epoch(changes_dir: str):
+def _append_epoch(changes_dir: str, reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes_dir}/epoch={epoch_id}")
+        reduce(batch).write.mode("overwrite").parquet(f"{changes_dir}/epoch={epoch_id}")
     return write
 
 
-def run_state_stream(events: DataFrame, state_dir: str):
-    """Start the current-state stream; returns the running query."""
-    current = events.groupBy("run_id").agg(
-        F.max_by(F.struct(*STATE_FIELDS), F.struct("updated_at", "event_id")).alias("e"))
-    return (current.writeStream.outputMode("update")
-            .foreachBatch(_append_epoch(f"{state_dir}/changes"))
+def changelog_stream(source: DataFrame, state_dir: str, reduce: Callable[[DataFrame], DataFrame]):
+    """Start the stream that writes each micro-batch, reduced, to ``state_dir``/changes; returns the query."""
+    return (source.writeStream.foreachBatch(_append_epoch(f"{state_dir}/changes", reduce))
             .option("checkpointLocation", f"{state_dir}/checkpoint")
             .trigger(availableNow=True).start())
 
 
+def run_state_stream(events: DataFrame, state_dir: str):
+    """Start the current-state stream: each batch's greatest event per run; returns the query."""
+    return changelog_stream(events, state_dir, lambda batch: batch.groupBy("run_id").agg(
+        F.max_by(F.struct(*STATE_FIELDS), F.struct("updated_at", "event_id")).alias("e")))
+
+
 def _current_changes(spark: SparkSession, state_dir: str) -> DataFrame:
     """Changelog rows still needed: the latest compacted snapshot plus newer epochs."""
     changes = spark.read.parquet(f"{state_dir}/changes")
@@ -122,91 +119,37 @@ def read_run_state(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # Run completion -------------------------------------------------------------
 
-COMPLETION_SCHEMA = ("run_id long, repo_id long, started_at timestamp, outcome string, "
-                     "completed_at timestamp, conclusion string")
-COMPLETION_STATE = ("repo_id long, started_at timestamp, done_at timestamp, done_event long, "
-                    "conclusion string, emitted boolean")
+def completion_parts(events: DataFrame) -> DataFrame:
+    """Per run: earliest start and earliest completion event (ties by the greater event_id)."""
+    done = F.when(F.col("status") == "completed", F.struct(
+        F.col("updated_at").alias("at"), (-F.col("event_id")).alias("place"), "conclusion"))
+    return events.groupBy("run_id").agg(
+        F.max("repo_id").alias("repo_id"), F.min("created_at").alias("started_at"), F.min(done).alias("done"))
 
 
-def completion_batch(events: DataFrame, timeout_seconds: int = rules.RUN_COMPLETION_SECONDS) -> DataFrame:
-    """Batch form: per run, completed within the deadline (earliest completion) or timed out."""
-    done = F.col("status") == "completed"
-    agg = events.groupBy("run_id").agg(
-        F.max("repo_id").alias("repo_id"),
-        F.min("created_at").alias("started_at"),
-        F.min_by(F.when(done, F.struct("updated_at", "conclusion")),
-                 F.when(done, F.struct(F.col("updated_at"), -F.col("event_id")))).alias("c"))
+def completions(parts: DataFrame, timeout_seconds: int = rules.RUN_COMPLETION_SECONDS) -> DataFrame:
+    """One row per run from any number of its parts: completed within the deadline, or timed out."""
+    whole = parts.groupBy("run_id").agg(
+        F.max("repo_id").alias("repo_id"), F.min("started_at").alias("started_at"), F.min("done").alias("done"))
     deadline = F.col("started_at") + F.expr(f"INTERVAL {timeout_seconds} SECONDS")
-    ok = F.coalesce(F.col("c.updated_at") <= deadline, F.lit(False))
-    return agg.select("run_id", "repo_id", "started_at",
-                      F.when(ok, "completed").otherwise("timed_out").alias("outcome"),
-                      F.when(ok, F.col("c.updated_at")).alias("completed_at"),
-                      F.when(ok, F.col("c.conclusion")).alias("conclusion"))
+    ok = F.coalesce(F.col("done.at") <= deadline, F.lit(False))
+    return whole.select("run_id", "repo_id", "started_at",
+                        F.when(ok, "completed").otherwise("timed_out").alias("outcome"),
+                        F.when(ok, F.col("done.at")).alias("completed_at"),
+                        F.when(ok, F.col("done.conclusion")).alias("conclusion"))
 
 
-def _completion_state_fn(timeout_seconds: int, tombstone_seconds: int):
-    limit = pd.Timedelta(seconds=timeout_seconds)
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (run_id,) = key
-        if state.exists:
-            repo_id, started, done_at, done_event, concl, emitted = state.get
-        else:
-            repo_id, started, done_at, done_event, concl, emitted = None, None, None, None, None, False
-        if state.hasTimedOut:
-            if emitted:
-                state.remove()
-                return
-            ok = done_at is not None and done_at <= started + limit
-            state.update((repo_id, started, done_at, done_event, concl, True))
-            keep_until = int((started + limit).timestamp() * 1000) + tombstone_seconds * 1000
-            state.setTimeoutTimestamp(max(keep_until, state.getCurrentWatermarkMs() + 1))
-            yield pd.DataFrame({"run_id": [run_id], "repo_id": [repo_id], "started_at": [started],
-                                "outcome": ["completed" if ok else "timed_out"],
-                                "completed_at": [done_at if ok else None],
-                                "conclusion": [concl if ok else None]})
-            return
-        for pdf in batches:
-            if emitted or pdf.empty:
-                continue
-            if repo_id is None:
-                repo_id = int(pdf["repo_id"].dropna().iloc[0]) if pdf["repo_id"].notna().any() else None
-            first = pdf["created_at"].min()
-            started = first if started is None or first < started else started
-            comp = pdf[pdf["status"] == "completed"]
-            for row in comp.itertuples(index=False):
-                better = (done_at is None or row.updated_at < done_at
-                          or (row.updated_at == done_at and row.event_id > done_event))
-                if better:
-                    done_at, done_event, concl = row.updated_at, int(row.event_id), row.conclusion
-        if emitted:
-            return
-        state.update((repo_id, started, done_at, done_event, concl, False))
-        deadline_ms = int((started + limit).timestamp() * 1000)
-        state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
-        return
-        yield
-
-    return update
+def run_completion_stream(events: DataFrame, state_dir: str):
+    """Start the completion stream: each batch's parts per run; returns the query."""
+    return changelog_stream(events, state_dir, completion_parts)
 
 
-def run_completion_stream(events: DataFrame, sink_dir: str, checkpoint_dir: str,
-                          timeout_seconds: int = rules.RUN_COMPLETION_SECONDS,
-                          lateness: str = "2 days", tombstone_seconds: int = 7 * 86400):
-    """Start the completion stream writing emitted runs to ``sink_dir``; returns the query."""
-    from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    ev = (events.withWatermark("updated_at", lateness)
-          .select("run_id", "repo_id", "status", "conclusion", "created_at", "updated_at", "event_id"))
-    out = ev.groupBy("run_id").applyInPandasWithState(
-        _completion_state_fn(timeout_seconds, tombstone_seconds), COMPLETION_SCHEMA,
-        COMPLETION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return (out.writeStream.outputMode("append").format("parquet")
-            .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+def read_completions(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every run once, decided from all its events so far."""
+    return completions(spark.read.parquet(f"{state_dir}/changes"))
 
 
-# Commit-to-run matching -------------------------------------------------------
+# Other tables -----------------------------------------------------------------
 
 def read_table_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -217,58 +160,6 @@ def read_table_stream(spark: SparkSession, source_dir: str, table: str, file_glo
     return reader.parquet(_table_glob(source_dir, file_glob))
 
 
-def commit_match_stream(commits: DataFrame, events: DataFrame, sink_dir: str, checkpoint_dir: str,
-                        wait_seconds: int = rules.RUN_DISCOVERY_SECONDS, lateness: str = "1 hour"):
-    """Start the stream of candidate runs for each commit; returns the query.
-
-    A watermarked left-outer interval join pairs each commit with every run
-    event of its repository and branch whose run start lies within
-    ``wait_seconds`` after it.  Unmatched commits are emitted with a NULL run
-    once the watermark passes their window.  Candidates are appended with the
-    event that produced them; :func:`read_commit_matches` keeps only those
-    from each run's current event (from the run-state stream) and then the
-    earliest run per commit.
-    """
-    c = (commits.select("repo_id", "commit_sha", "branch_name", "committed_at")
-         .withWatermark("committed_at", lateness))
-    r = (events.select("run_id", "event_id", F.col("repo_id").alias("run_repo"),
-                       F.col("head_branch").alias("run_branch"), F.col("created_at").alias("run_start"))
-         .withWatermark("run_start", lateness)
-         .dropDuplicatesWithinWatermark(["event_id"]))
-    cond = ((c["repo_id"] == r["run_repo"]) & (c["branch_name"] == r["run_branch"])
-            & (r["run_start"] >= c["committed_at"])
-            & (r["run_start"] <= c["committed_at"] + F.expr(f"INTERVAL {wait_seconds} SECONDS")))
-    pairs = c.join(r, cond, "leftOuter").select(
-        "repo_id", "commit_sha", "committed_at", "run_id", "event_id",
-        F.col("run_start").alias("run_started_at"))
-    return (pairs.writeStream.outputMode("append").format("parquet")
-            .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
-
-
-CANDIDATE_SCHEMA = ("repo_id long, commit_sha string, committed_at timestamp, run_id long, "
-                    "event_id long, run_started_at timestamp")
-
-
-def read_current_events(spark: SparkSession, state_dir: str) -> DataFrame:
-    """(run_id, event_id) of each run's current event, from the run-state table."""
-    cur = _collapse(_current_changes(spark, state_dir))
-    return cur.select("run_id", F.col("e.event_id").alias("event_id"))
-
-
-def read_commit_matches(spark: SparkSession, sink_dir: str, commits: DataFrame,
-                        current_events: DataFrame) -> DataFrame:
-    """Earliest current-event candidate run per commit (by start, then run_id)."""
-    cand = (spark.read.schema(CANDIDATE_SCHEMA).parquet(sink_dir).where(F.col("run_id").isNotNull())
-            .join(current_events, ["run_id", "event_id"], "left_semi"))
-    best = cand.groupBy("repo_id", "commit_sha").agg(F.min_by(
-        F.struct("run_id", "run_started_at"), F.struct("run_started_at", "run_id")).alias("m"))
-    keys = commits.select("repo_id", "commit_sha").distinct()
-    return keys.join(best, ["repo_id", "commit_sha"], "left").select(
-        "repo_id", "commit_sha", F.col("m.run_id").alias("run_id"),
-        F.col("m.run_started_at").alias("run_started_at"), F.col("m").isNotNull().alias("found"))
-
-
 # Healing-attempt ledger --------------------------------------------------------
 
 LEDGER_SCHEMA = ("pipeline_id string, attempt_number int, commit_sha string, repo_id long, "
@@ -335,25 +226,14 @@ def read_attempt_ledger(spark: SparkSession, changes_dir: str) -> DataFrame:
 
 # Daily fix usage -----------------------------------------------------------------
 
-def daily_fix_usage_stream(attempts: DataFrame, changes_dir: str, checkpoint_dir: str,
-                           lateness: str = "1 day"):
-    """Start the per-repository, per-UTC-day count of attempt commits; returns the query.
-
-    Repeated deliveries of a commit carry the same commit time, so they are
-    dropped within the watermark; a tumbling one-day window counts the rest.
-    Counts only grow, so each epoch's updated counts are appended and readers
-    keep the largest per (repository, day).
-    """
-    counted = (attempts.withWatermark("committed_at", lateness)
-               .dropDuplicatesWithinWatermark(["repo_id", "commit_sha", "committed_at"])
-               .groupBy("repo_id", F.window("committed_at", "1 day"))
-               .agg(F.count(F.lit(1)).alias("attempts"))
-               .select("repo_id", F.to_date(F.col("window.start")).alias("day"), "attempts"))
-    return (counted.writeStream.outputMode("update").foreachBatch(_append_epoch(changes_dir))
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+def daily_fix_usage_stream(attempts: DataFrame, state_dir: str):
+    """Start the stream of attempt commits, repeats within a batch dropped; returns the query."""
+    return changelog_stream(attempts, state_dir, lambda batch: batch.select("repo_id", "commit_sha", "committed_at").distinct())
 
 
-def read_daily_fix_usage(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """Attempts per repository and UTC day: the largest count emitted for each."""
-    return (spark.read.parquet(changes_dir).groupBy("repo_id", "day")
-            .agg(F.max("attempts").alias("attempts")))
+def read_daily_fix_usage(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Attempts per repository and UTC day, each commit counted once however often it arrived."""
+    commits = (spark.read.parquet(f"{state_dir}/changes").groupBy("repo_id", "commit_sha")
+               .agg(F.min("committed_at").alias("committed_at")))
+    return (commits.groupBy("repo_id", F.to_date("committed_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("attempts")))

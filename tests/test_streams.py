@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,24 +66,47 @@ def late_events(spark, tmp_path_factory):
     return src, folder
 
 
-def test_completion_stream_equals_batch(spark, late_events, tmp_path):
-    src, folder = late_events
-    sink, ckpt = str(tmp_path / "emitted"), str(tmp_path / "ckpt")
-    q = S.run_completion_stream(S.read_event_stream(spark, folder, "run_events_*.parquet", 1),
-                                sink, ckpt)
-    q.awaitTermination()
-    emitted = spark.read.schema(S.COMPLETION_SCHEMA).parquet(sink)
-    batch = S.completion_batch(src)
-    assert emitted.groupBy("run_id").count().where("count > 1").count() == 0
-    assert spark_rows(emitted.join(batch.select("run_id"), "run_id", "left_semi")) == \
-        spark_rows(batch.join(emitted.select("run_id"), "run_id", "left_semi"))
+def expected_completions(rows):
+    """Outcome of every run by going through its events one by one."""
+    runs = {}
+    for r in rows:
+        runs.setdefault(r.run_id, []).append(r)
+    out = Counter()
+    for run_id, events in runs.items():
+        start = min(e.created_at for e in events)
+        done = [e for e in events if e.status == "completed" and e.updated_at <= start + timedelta(seconds=600)]
+        first = min(done, key=lambda e: (e.updated_at, -e.event_id), default=None)
+        out[(run_id, start, "completed" if first else "timed_out", first and first.updated_at, first and first.conclusion)] += 1
+    return out
+
+
+@pytest.mark.parametrize("feed", ["late_events", "shuffled_events"])
+def test_completion_stream_decides_every_run_once(spark, feed, request, tmp_path):
+    src, folder = request.getfixturevalue(feed)
+    for _ in range(2):  # the second pass restarts from the checkpoint and adds nothing
+        S.run_completion_stream(S.read_event_stream(spark, folder, "run_events_*.parquet", 1),
+                                str(tmp_path)).awaitTermination()
+    got = S.read_completions(spark, str(tmp_path)).drop("repo_id").collect()
+    assert Counter(tuple(r) for r in got) == expected_completions(src.collect())
 
 
 def test_registered_completion_job_covers_every_run(spark):
     d = data_dir("sf0.01")
-    got = streams.track_run_completion(spark, d)
-    want = S.completion_batch(spark.read.parquet(d + "/run_events.parquet"))
-    assert spark_rows(got) == spark_rows(want)
+    got = streams.track_run_completion(spark, d).drop("repo_id").collect()
+    assert Counter(tuple(r) for r in got) == expected_completions(
+        spark.read.parquet(d + "/run_events.parquet").collect())
+
+
+def test_fix_usage_counts_commits_that_arrive_weeks_late(spark, tmp_path):
+    feed = tmp_path / "feed"
+    for k, day in enumerate(["2026-05-20", "2026-04-01", "2026-05-20"]):  # the last batch repeats the first
+        (spark.createDataFrame([(1, f"sha-{day}", day)], "repo_id long, commit_sha string, day string")
+         .select("repo_id", "commit_sha", F.to_timestamp("day").alias("committed_at"))
+         .coalesce(1).write.mode("append").parquet(str(feed)))
+        source = spark.readStream.schema("repo_id long, commit_sha string, committed_at timestamp").parquet(str(feed))
+        S.daily_fix_usage_stream(source, str(tmp_path / "state")).awaitTermination()
+    got = {(str(r.day), r.attempts) for r in S.read_daily_fix_usage(spark, str(tmp_path / "state")).collect()}
+    assert got == {("2026-05-20", 1), ("2026-04-01", 1)}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
