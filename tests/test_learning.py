@@ -11,6 +11,7 @@ import math
 
 import pytest
 
+from runwright.operators.learn import FEATURES, effects
 from runwright.plans import agent, composite
 from tests.conftest import data_dir
 
@@ -44,3 +45,11 @@ def test_model_is_no_worse_than_fix_rates(spark, folder):
     base = sum(loss(rates.get(f, overall), y) for f, y in zip(test.fix, test.y)) / len(test)
     model = sum(loss(p, y) for p, y in zip(test.p_success, test.y)) / len(test)
     assert model <= base + 1e-9
+
+
+def test_only_sure_effects_move_the_prediction(spark):
+    """Half of 400 attempts succeed; success follows one feature, and the other is unrelated to it."""
+    rows = [(k, 0.0, float(k % 2), 1.0 if k % 2 else -1.0, 1.0 if k % 4 < 2 else -1.0, 0.0) for k in range(400)]
+    found = effects(spark.createDataFrame(rows, ["repo_id", "start", "label", *FEATURES]))
+    assert found[FEATURES[0]] > 1 and found[FEATURES[1]] == 0 and found[FEATURES[2]] == 0
+    assert set(effects(spark.createDataFrame(rows[:4], ["repo_id", "start", "label", *FEATURES])).values()) == {0.0}
