@@ -4,7 +4,8 @@ Parquet has no MERGE, so every sink is written so that re-running it gives
 the same table:
 
 * snapshots and replaced tables go to a new version folder, never over the
-  folder being read;
+  folder being read; once complete, it is entered in the table's list of
+  versions, whose newest entry is what readers get;
 * appends first drop rows whose key is already present (anti join);
 * split outputs (accepted / rejected, events / quarantine) are written
   together from one source so every row lands in exactly one of them.
@@ -16,6 +17,10 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# What reading a missing folder, or one without data files, reports.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def new_version_path(table_dir: str) -> str:
@@ -30,19 +35,30 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    (df.sparkSession.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("written_at"))
+     .write.mode("append").parquet(f"{table_dir.rstrip('/')}/versions"))
     return path
 
 
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of a table written by :func:`write_version`."""
+    versions = spark.read.parquet(f"{table_dir.rstrip('/')}/versions")
+    return spark.read.parquet(versions.agg(F.max_by("path", F.struct("written_at", "path"))).first()[0])
+
+
 def append_new(spark: SparkSession, df: DataFrame, table_dir: str, keys: list[str]) -> int:
     """Append rows whose key is not yet in the table; re-running appends nothing twice.
 
     Returns the number of rows appended.
     """
     try:
-        existing = spark.read.parquet(table_dir).select(*keys)
-        fresh = df.join(existing, keys, "left_anti")
-    except AnalysisException:
-        fresh = df  # nothing written yet
+        existing = spark.read.parquet(table_dir)
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
+        fresh = df
+    else:
+        fresh = df.join(existing.select(*keys), keys, "left_anti")
     fresh = fresh.cache()
     n = fresh.count()
     if n:

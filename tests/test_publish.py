@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from runwright.plans import publish
+from runwright.sources.sinks import append_new, read_current, write_version
 from tests.conftest import data_dir
 
 
@@ -17,6 +21,18 @@ def test_versions_never_overwrite(spark, tmp_path):
     assert a == 0
 
 
+def test_readers_find_the_newest_version(spark, tmp_path):
+    for n in (5, 3):
+        write_version(spark.range(n), str(tmp_path))
+        assert read_current(spark, str(tmp_path)).count() == n
+
+
+def test_append_reports_a_table_with_other_columns(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "t"))
+    with pytest.raises(AnalysisException):
+        append_new(spark, spark.range(3).selectExpr("id AS other"), str(tmp_path / "t"), ["other"])
+
+
 def test_appends_are_idempotent(spark, tmp_path):
     d = data_dir("odd")
     n1 = publish.append_audit_trail(spark, d, str(tmp_path))["audit_trail"]
