@@ -19,6 +19,11 @@ BASE_KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
+# Lines of a key whose end marker is missing: armour headers, full base64 lines, a last shorter one, a checksum
+GAP = r"""(?:[\s>#"',]|\\[nr])*+"""
+KEY_LINES = re.compile(
+    rf"(?:{GAP}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\n\\]*+)*+(?:{GAP}[A-Za-z0-9+/]{{16,}}+={{0,2}})++"
+    rf"(?:{GAP}(?:[A-Za-z0-9+/]{{4}})*+(?:[A-Za-z0-9+/]{{2,3}}={{1,2}})?+(?=[ \t]*(?:[\r\n\\\"']|\Z)))?(?:{GAP}=[A-Za-z0-9+/]{{4}}(?![^\s\\\"']))?")
 BASE62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 
@@ -48,13 +53,24 @@ ISSUED = {
     "ghs_": ("code_host", re.compile(r"ghs_[A-Za-z0-9]{36}(?![A-Za-z0-9])"), _crc_token),
     "npm_": ("package_host", re.compile(r"npm_[A-Za-z0-9]{36}(?![A-Za-z0-9])"), _crc_token),
     "eyj": ("web_token", re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), _json_web_token),
-    "-----begin": ("private_key", re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"), lambda value: True),
+    "-----begin": ("private_key", re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"), lambda value: True),
     "xoxb-": ("chat_token", re.compile(r"xoxb-[0-9]{10,13}-[0-9]{10,13}-[A-Za-z0-9]{24}"), lambda value: True),
     "aiza": ("cloud_key", re.compile(r"AIza[A-Za-z0-9_-]{35}(?![A-Za-z0-9_-])"), lambda value: True),
 }
 ASSIGNED = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 
+def _key_end(text: str, start: int, body: int) -> int:
+    """Where the private key ends whose header spans start to body: after its end marker, else after its last line."""
+    marker = text[start:body].replace("BEGIN", "END", 1)
+    following = text.find("-----BEGIN ", body)
+    at = text.find(marker, body, following if following >= 0 else len(text))
+    if at >= 0:
+        return at + len(marker)
+    lines = KEY_LINES.match(text, body)
+    return lines.end() if lines else body
+
+
 def _lower(text: str) -> str:
     low = text.lower()
     return low if len(low) == len(text) else "".join(c.lower() if c < "\x80" else c for c in text)
@@ -75,7 +91,7 @@ def secret_finder():
             if word in ISSUED:
                 kind, pattern, valid = ISSUED[word]
                 if (m := pattern.match(text, start)) and valid(m[0]):
-                    spans.append((kind, start, m.end()))
+                    spans.append((kind, start, _key_end(text, start, m.end()) if kind == "private_key" else m.end()))
                 continue
             kind, pattern = ("access", ACCESS) if word == "akia" else ("assign", ASSIGN)
             if start >= done[kind] and (m := pattern.match(text, start)):
