@@ -1,8 +1,9 @@
 """Perplexity under a class-based word model (Brown clusters).
 
-Words are counted over all training text.  Exchange clustering moves each
-frequent word to the class that keeps most mutual information between
-successive classes; other words form classes by length.  A text's probability
+Words are counted over all training text.  Exchange clustering moves each of the
+most frequent words to the class that keeps most mutual information between
+successive classes.  Every word seen three times or more then joins the class
+that suits its neighbours best; rarer words form classes by length.  A text's probability
 is the product of class transitions and of each word's share of its class.
 """
 
@@ -17,10 +18,12 @@ from runwright.llm.durable import durable
 from runwright.llm.texts import lower_ascii, mix, text_bytes, word_bounds, word_hashes
 
 CLASSES = 24
-CLUSTERED = 600
-ROUNDS = 3
+FOUNDERS = 600
+LEAST_COUNT = 3
+ROUNDS = 6
+LEAST_GAIN = 1e-3
+EXCHANGES = 3
 BANDS = 4
-COMMON = 100_000
 END = np.int64(0x7E0D)
 ADD = 0.1
 
@@ -54,27 +57,106 @@ def symbols(words: np.ndarray, bands: np.ndarray, known: np.ndarray) -> np.ndarr
     return np.where(words == END, 0, np.where(hit, at + 1, len(known) + 1 + bands))
 
 
-def count_successions(docs: DataFrame, text: str, known: np.ndarray) -> np.ndarray:
-    """How often each symbol follows each other one, over all rows; a text starts after an end."""
-    size = len(known) + 1 + BANDS
+def symbol_texts(docs: DataFrame, text: str, known: np.ndarray) -> DataFrame:
+    """(s): the symbols of each text, closed by its end."""
+    def run(batches):
+        for batch in batches:
+            found = [symbols(*tokens(value or ""), known).astype(np.int32) for value in batch.column(0).to_pylist()]
+            if found:
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], ["s"])
+
+    return docs.select(text).mapInArrow(run, "s array<int>")
+
+
+def count_successions(texts: DataFrame, of: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, over all rows; a text starts after an end."""
+    size = int(of.max()) + 1
 
     def count(batches):
         sums = np.zeros(size * size, np.int64)
         for batch in batches:
-            for value in batch.column(0).to_pylist():
-                s = symbols(*tokens(value or ""), known)
-                places, n = np.unique(np.append(0, s[:-1]) * size + s, return_counts=True)
-                sums[places] += n
+            c = of[batch.column(0).flatten().to_numpy()].astype(np.int64)
+            sums += np.bincount(np.append(0, c[:-1])[: len(c)] * size + c, minlength=size * size)
         used = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], ["place", "n"])
 
-    rows = docs.select(text).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(size * size)
     out[rows.place.to_numpy(np.int64)] = rows.n.to_numpy(float)
     return out.reshape(size, size)
 
 
-def exchange(follows: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) -> np.ndarray:
+def best_classes(texts: DataFrame, of: np.ndarray, table: np.ndarray, clustered: int) -> np.ndarray:
+    """``of`` after every clustered word has moved to the class that makes its neighbours' classes likeliest.
+
+    Tasks count each word's neighbours by class and choose its class from the table of successions.
+    """
+    size, fixed = len(table), 1 + BANDS
+    after = np.log((table + ADD) / (table.sum(1, keepdims=True) + ADD * size))[fixed:].T
+    before = np.log((table + ADD) / (table.sum(0) + ADD * size))[:, fixed:]
+    likely = np.vstack([before, after])
+
+    def count(batches):
+        for batch in batches:
+            s = batch.column(0).flatten().to_numpy().astype(np.int64)
+            c = of[s].astype(np.int64)
+            free = (s > 0) & (s <= clustered)
+            for side in (np.append(0, c[:-1])[: len(c)], size + np.append(c[1:], 0)[: len(c)]):
+                places, n = np.unique((s * 2 * size + side)[free], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array((places // (2 * size)).astype(np.int32)), pa.array((places % (2 * size)).astype(np.int16)),
+                                                  pa.array(n.astype(np.int32))], ["word", "side", "n"])
+
+    def choose(batches):
+        parts = [[batch.column(k).to_numpy() for k in range(3)] for batch in batches]
+        if parts:
+            word, side, n = (np.concatenate(x) for x in zip(*parts))
+            words, row = np.unique(word, return_inverse=True)
+            near = np.bincount(row * 2 * size + side, n, len(words) * 2 * size).reshape(len(words), 2 * size)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array((fixed + np.argmax(near @ likely, axis=1)).astype(np.int16))], ["word", "class"])
+
+    moved = (texts.mapInArrow(count, "word int, side short, n int").repartition("word")
+             .mapInArrow(choose, "word int, class short").toPandas())
+    out = of.copy()
+    out[moved.word.to_numpy()] = moved["class"].to_numpy()
+    return out
+
+
+def information(table: np.ndarray) -> float:
+    """What a class tells about the next one, in nats a word."""
+    share = table / max(table.sum(), 1.0)
+    chance = np.outer(share.sum(1), share.sum(0))
+    at = share > 0
+    return float((share[at] * np.log(share[at] / chance[at])).sum())
+
+
+def cluster(texts: DataFrame, n: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class of every symbol, and how often classes follow each other.
+
+    The most frequent words found the classes by exact exchanges; then all words
+    choose among them, again and again while the text gets likelier.
+    """
+    v = len(n)
+    first = np.sort(np.argsort(-n, kind="stable")[:FOUNDERS])
+    alone = np.concatenate([[0], len(first) + 1 + bands, len(first) + 1 + np.arange(BANDS)]).astype(np.int16)
+    alone[first + 1] = 1 + np.arange(len(first))
+    founded = exchange(count_successions(texts, alone))
+    of = founded[alone].astype(np.int16)
+    table = count_successions(texts, of)
+    if not v:
+        return of, table
+    fit = -np.inf
+    for _ in range(ROUNDS):
+        moved = best_classes(texts, of, table, v)
+        again = count_successions(texts, moved)
+        now = information(again)
+        if now <= fit + LEAST_GAIN:
+            break
+        of, table, fit = moved, again, now
+    return of, table
+
+
+def exchange(follows: np.ndarray, classes: int = CLASSES, rounds: int = EXCHANGES) -> np.ndarray:
     """Class of each clustered word (symbols 1 up to the bands) after rounds of single-word exchanges."""
     n = len(follows) - 1 - BANDS
     fixed = 1 + BANDS
@@ -124,33 +206,30 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     counts = durable(count_words(training, text))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_all, v_all = int(totals[0]), int(totals[1])
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
-    top = np.sort(common.word[common.word != END].to_numpy(np.int64)[:CLUSTERED])
-    follows = count_successions(training, text, top)
-    of = exchange(follows)
-    size = int(of.max()) + 1
-    onehot = np.eye(size)[of]
-    table = onehot.T @ follows @ onehot
+    ends = counts.where(F.col("word") == END.item()).first()
+    common = counts.where((F.col("n") >= LEAST_COUNT) & (F.col("word") != END.item())).toPandas().sort_values("word")
+    known, known_n = common.word.to_numpy(np.int64), common.n.to_numpy(np.int64)
+    of, table = cluster(durable(symbol_texts(training, text, known)), known_n, common.band.to_numpy(np.int64))
+    size = len(table)
     moves = np.log10((table + ADD) / (table.sum(1, keepdims=True) + ADD * size))
-    inside = onehot.T @ follows.sum(0)
+    inside = table.sum(0)
     types = np.bincount(of, minlength=size).astype(float)
-    bands = {int(r[0]): int(r[1]) for r in counts.where(~F.col("word").isin([END.item(), *map(int, top)])).groupBy("band").count().collect()}
+    bands = {int(r[0]): int(r[1]) for r in counts.where((F.col("n") < LEAST_COUNT) & (F.col("word") != END.item())).groupBy("band").count().collect()}
     for b in range(BANDS):
         types[1 + b] = bands.get(b, 0)
+    emission_of = np.log10(np.append(ends.n if ends else 0, known_n) + ADD)
     mass = np.log10(inside + ADD * (types + 1))
     base_mass = float(np.log10(n_all + ADD * (v_all + 1)))
-    common = common.sort_values("word")
-    known, known_n = common.word.to_numpy(np.int64), common.n.to_numpy(float)
 
     def score(batches):
         for batch in batches:
             parts = []
             for row, value in enumerate(batch.column(1).to_pylist()):
                 words, band = tokens(value or "")
-                cls = of[symbols(words, band, top)]
-                at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                hit = known[at] == words if len(known) else np.zeros(len(words), bool)
-                emitted = np.log10(known_n[at[hit]] + ADD).sum() if hit.any() else 0.0
+                s = symbols(words, band, known)
+                cls = of[s]
+                hit = (s <= len(known)) & ((s > 0) | (ends is not None))
+                emitted = emission_of[s[hit]].sum()
                 model = moves[np.append(0, cls[:-1]), cls].sum() - mass[cls].sum() + emitted
                 rare, n = np.unique(words[~hit], return_counts=True)
                 k = len(rare) + 1
