@@ -2,8 +2,8 @@
 
 Paragraphs pass points for their length and commas to their parent and half of
 them to the grandparent; a container loses what lies in links.  The best
-container and the siblings that score like it are kept, less the parts that
-are never article text.
+container is kept with the siblings that score like it or read like its text,
+less the parts that are never article text.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from runwright.llm.texts import map_texts
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template head nav footer aside form button select textarea iframe svg canvas object dialog menu".split())
+HEAD_PARTS = frozenset("title meta link base basefont bgsound script style noscript template".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+BETWEEN = frozenset("ul ol dl table blockquote pre figure".split())
+HIDDEN = frozenset("title script style noscript template head nav footer aside form button select textarea iframe svg canvas object dialog menu".split())
 BLOCK = frozenset("""address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|nav\w*|"
@@ -25,15 +28,16 @@ ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?
 ROLES = frozenset("navigation banner complementary contentinfo search dialog alert form menu".split())
 CLOSES = {"p": BLOCK, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
           "option": {"option"}}
+SENTENCE = re.compile("[.!?\u2026\u3002][\"'\u201d\u2019)\u00bb]*$")
 SPACES = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "order", "hidden", "points", "chars", "linked", "header")
+    __slots__ = ("tag", "parent", "order", "hidden", "points", "chars", "linked", "header", "sentence")
 
     def __init__(self, tag, parent, order, hidden, header=False):
         self.tag, self.parent, self.order, self.hidden, self.header = tag, parent, order, hidden, header
-        self.points, self.chars, self.linked = 0.0, 0, 0
+        self.points, self.chars, self.linked, self.sentence = 0.0, 0, 0, False
 
 
 class PageTree(HTMLParser):
@@ -57,7 +61,14 @@ class PageTree(HTMLParser):
                 self.blocks.append((at, words, min(self.linked, len(words))))
             self.text, self.linked = [], 0
 
+    def leave_head(self):
+        """Pages may leave out the end of the head: what cannot stand in it ends it."""
+        if self.node.tag == "head":
+            self.node = self.node.parent
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_PARTS:
+            self.leave_head()
         if tag in BLOCK:
             self.flush()
             at = self.node
@@ -99,11 +110,32 @@ class PageTree(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.node.tag == "head" and data.strip():
+            self.leave_head()
         if not self.node.hidden:
             self.text.append(data)
             self.linked += len(data) if self.links > 0 else 0
 
 
+def kept_siblings(best: Node, nodes: list[Node], score) -> list[Node]:
+    """The container's siblings that belong to its text.
+
+    Beside an article only parts that score like it do.  Beside another container
+    so do prose, headings of kept parts, and lists, tables and quotes between them.
+    """
+    around = [n for n in nodes if n.parent is best.parent and n.chars]
+    plain = lambda n: n.linked < 0.25 * n.chars
+    parts = ("article", "section", "div", "p")
+    kept = [n is best or n.tag in parts and score(n) > max(10, 0.2 * score(best)) and plain(n) for n in around]
+    if best.tag not in ("article", "main"):
+        kept = [k or n.tag in parts and plain(n) and (n.chars >= 80 or n.sentence and not n.linked) for k, n in zip(kept, around)]
+        first, last = kept.index(True), len(kept) - 1 - kept[::-1].index(True)
+        for at in range(last, -1, -1):
+            n = around[at]
+            kept[at] |= plain(n) and (n.tag in BETWEEN and at > first or n.tag in HEADINGS and at < last and kept[at + 1])
+    return [n for k, n in zip(kept, around) if k]
+
+
 def main_text(html: str) -> str:
     """The article's blocks, one per line; empty where no block is left."""
     page = PageTree()
@@ -120,6 +152,7 @@ def main_text(html: str) -> str:
         while at:
             at.chars += len(words)
             at.linked += linked
+            at.sentence = node.tag == "p" and bool(SENTENCE.search(words))
             at = at.parent
     score = lambda n: n.points * (1 - n.linked / n.chars) if n.chars else 0.0
     best = max(page.nodes, key=lambda n: (score(n), -n.order))
@@ -130,9 +163,7 @@ def main_text(html: str) -> str:
     while at:  # a part of an article stands for the whole of it
         best = at if at.tag in ("article", "main") else best
         at = at.parent
-    kept = {id(best)} | {id(n) for n in page.nodes if best.parent and n.parent is best.parent
-                         and n.tag in ("article", "section", "div", "p") and score(n) > max(10, 0.2 * score(best))
-                         and n.linked < 0.25 * n.chars}
+    kept = {id(best)} | {id(n) for n in (kept_siblings(best, page.nodes, score) if best.parent and best.chars else ())}
     inside: dict[int, bool] = {}
     for n in page.nodes:
         inside[id(n)] = id(n) in kept or bool(n.parent and inside[id(n.parent)])
