@@ -336,12 +336,13 @@ def escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = f.join(esc.select("repo_id", "branch_name").distinct(), ["repo_id", "branch_name"], "left_semi")
     item = F.struct("started_at", "run_id", "job_no", "step_no", "failure_type", "step_name",
                     F.substring("error_message", 1, rules.ESCALATION_MESSAGE_CHARS).alias("message"))
-    per = f.groupBy("repo_id", "branch_name").agg(
+    branch = ["repo_id", "branch_name"]
+    per = f.groupBy(*branch).agg(
         F.count(F.lit(1)).alias("failure_count"),
         F.min_by(F.struct("failure_type", "error_message"), F.struct("started_at", "run_id", "job_no", "step_no"))
-        .alias("first"),
-        F.slice(F.array_sort(F.collect_list(item)), 1, 3).alias("top"))
-    j = esc.join(per, ["repo_id", "branch_name"], "left").join(tried, "pipeline_id", "left")
+        .alias("first"))
+    top = first_of_each(f.select(*branch, item.alias("item"), F.pmod(F.xxhash64("run_id"), F.lit(64)).alias("part")), branch, 3)
+    j = esc.join(per, branch, "left").join(top, branch, "left").join(tried, "pipeline_id", "left")
     return j.select(
         "pipeline_id", "repo_id", "branch_name", "attempts",
         F.coalesce("failure_count", F.lit(0)).alias("failure_count"),
@@ -351,6 +352,16 @@ def escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
         manual_advice(F.col("first.failure_type"), F.col("first.error_message")).alias("advice"))
 
 
+def first_of_each(items: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """(keys, top): the n smallest of the ``item`` column per key, in order.
+
+    Every ``part`` of a key keeps its own n first, so that no task holds all items of a large key.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys, "part").orderBy("item"))
+    few = items.withColumn("place", place).where(F.col("place") <= n)
+    return few.groupBy(*keys).agg(F.slice(F.array_sort(F.collect_list("item")), 1, n).alias("top"))
+
+
 # Requests and model work -----------------------------------------------------
 
 def model_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
