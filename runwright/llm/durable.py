@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runwright.session import checkpoint_root
 
-def durable(df: DataFrame) -> DataFrame:
-    """The same rows, written to the session's shared checkpoint folder and read from there.
 
-    The folder is the one in ``spark.checkpoint.dir``; only a session without
-    one (a local run) gets a temporary folder.
-    """
-    context = SparkSession.active().sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-"))
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``; on a cluster it must be set."""
+    root = checkpoint_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """The same rows, written to the session's shared checkpoint folder and read from there."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The same rows from a new compressed table in the shared folder: for results too large for a checkpoint."""
+    path = f"{shared_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b): root is the smallest node that it reaches.
 
