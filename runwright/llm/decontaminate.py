@@ -59,7 +59,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     n_words counts the item's words found in place in the document, cover is their share
     of the item and first_word the document word where the passage starts.
     An alignment needs eight equal words, a leak half of the item or fifty words on one alignment.  Items and
-    texts of fewer than eight words (NULL and empty ones too) never match.
+    texts of fewer than eight words (NULL and empty ones too) never match.  Documents
+    with the same key or none are compared each for itself; repeated rows give one result.
     """
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("item_text")).where("item_text is not null")
     known = seeds(items, "item", "item_text", "item_at").distinct()
@@ -69,10 +70,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     hits = (seeds(texts, "row", "t", "doc_at").join(known, ["mask", "seed"])
             .select("row", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct())
     wanted = items.select("item", split_words("item_text").alias("item_words"))
-    confirmed = (hits.join(texts, "row").select("doc", "item", "shift", split_words("t").alias("words")).join(wanted, "item")
-                 .select("doc", "item", "shift", F.size("item_words").alias("length"), equal_places("words", "item_words", "shift").alias("places"))
+    confirmed = (hits.join(texts, "row").select("row", "doc", "item", "shift", split_words("t").alias("words")).join(wanted, "item")
+                 .select("row", "doc", "item", "shift", F.size("item_words").alias("length"), equal_places("words", "item_words", "shift").alias("places"))
                  .where(F.size("places") >= MIN_WORDS))
-    return (confirmed.groupBy("doc", "item")
+    return (confirmed.groupBy("row", "doc", "item")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("n_words"),
                  F.min(F.col("shift") + F.array_min("places")).cast("long").alias("first_word"),
                  F.max("length").alias("length"), F.max(F.size("places")).alias("longest"))

@@ -42,7 +42,7 @@ def _json_web_token(value: str) -> bool:
     head = value.split(".", 1)[0]
     try:
         return "alg" in json.loads(base64.urlsafe_b64decode(head + "=" * (-len(head) % 4)))
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
 
 
@@ -52,11 +52,12 @@ ISSUED = {
     "gho_": ("code_host", re.compile(r"gho_[A-Za-z0-9]{36}(?![A-Za-z0-9])"), _crc_token),
     "ghs_": ("code_host", re.compile(r"ghs_[A-Za-z0-9]{36}(?![A-Za-z0-9])"), _crc_token),
     "npm_": ("package_host", re.compile(r"npm_[A-Za-z0-9]{36}(?![A-Za-z0-9])"), _crc_token),
-    "eyj": ("web_token", re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), _json_web_token),
+    "eyj": ("web_token", re.compile(r"eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+"), _json_web_token),
     "-----begin": ("private_key", re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"), lambda value: True),
     "xoxb-": ("chat_token", re.compile(r"xoxb-[0-9]{10,13}-[0-9]{10,13}-[A-Za-z0-9]{24}"), lambda value: True),
     "aiza": ("cloud_key", re.compile(r"AIza[A-Za-z0-9_-]{35}(?![A-Za-z0-9_-])"), lambda value: True),
 }
+TOKEN_PART = re.compile("[A-Za-z0-9_-]*")
 ASSIGNED = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 
@@ -85,11 +86,15 @@ def secret_finder():
 
     def find(text: str) -> list[tuple[str, int, int]]:
         spans = []
-        done = {"assign": 0, "access": 0}
+        done = {"assign": 0, "access": 0, "web_token": 0}
         for last, word in words.iter(_lower(text)):
             start = last - len(word) + 1
             if word in ISSUED:
                 kind, pattern, valid = ISSUED[word]
+                if kind == "web_token":  # a run of token characters is one part, wherever the keyword stands in it
+                    if start < done[kind]:
+                        continue
+                    done[kind] = TOKEN_PART.match(text, start).end()
                 if (m := pattern.match(text, start)) and valid(m[0]):
                     spans.append((kind, start, _key_end(text, start, m.end()) if kind == "private_key" else m.end()))
                 continue
