@@ -13,9 +13,11 @@ number, are looked up in tasks; all others are joined.
 from __future__ import annotations
 
 import functools
+import gc
 import hashlib
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwright.llm.durable import durable, written
+from runwright.llm.texts import most_frequent
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 LOOKED_UP = 1 << 20
 REMEMBERED = 1 << 18
 TEXTS_AT_ONCE = 256
+WORDS_A_TEXT = 64
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -79,29 +83,34 @@ def word_aligner(folder: str, byte_level: str = BYTE_LEVEL, pieces: str = PIECES
     """
     a, b, a_bytes, b_bytes = load_tokenizers(folder, byte_level, pieces)
     lengths = [np.array([*map(len, x)]) for x in (a_bytes, b_bytes)]
-    names = {end: np.array([f"{k}{end}" for k in range(max(len(a_bytes), len(b_bytes)))], object) for end in ",|;"}
-    base = len(b_bytes)
+    base, most = len(b_bytes), max(len(a_bytes), len(b_bytes))
+    names = np.array([f"{k}{end}" for end in ",|;" for k in range(most)], object)
 
     def tokenize(words: list[str], raws: list[bytes]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For both tokenizers: each token's id, word and end in its word, as its span has it (in characters, then in bytes)."""
-        text = "".join([" " + w for w in words])
-        x = a.encode(text, add_special_tokens=False)
-        y = b.encode(text[1:], return_type="proto").pieces
+        texts = [" ".join(words[k:k + WORDS_A_TEXT]) for k in range(0, len(words), WORDS_A_TEXT)]
+        sizes = [len(w) + 1 for w in words], [*map(len, raws)]
+        starts = [(np.cumsum(s) - s)[::WORDS_A_TEXT].tolist() for s in sizes]
+        spans = [[], []]
+        for x, at in zip(a.encode_batch([" " + t for t in texts], add_special_tokens=False), starts[0]):
+            spans[0] += zip(x.ids, [at + end for _, end in x.offsets])
+        for y, at in zip(b.encode(texts, return_type="proto", num_threads=1), starts[1]):
+            spans[1] += [(p.id, at + 1 + p.end) for p in y.pieces]
         out = []
-        for ids, spans, sizes in ((x.ids, [end for _, end in x.offsets], [len(w) + 1 for w in words]),
-                                  ([p.id for p in y], [1 + p.end for p in y], [*map(len, raws)])):
-            ends, spans = np.cumsum(sizes), np.array(spans, np.int64)
-            word = np.minimum(np.searchsorted(ends, spans), len(words) - 1)
-            out.append((np.array(ids, np.int64), word, spans - (ends - sizes)[word]))
+        for found, size in zip(spans, sizes):
+            ids, ends = np.fromiter(chain.from_iterable(found), np.int64, 2 * len(found)).reshape(-1, 2).T
+            last = np.cumsum(size)
+            word = np.minimum(np.searchsorted(last, ends), len(words) - 1)
+            out.append((ids, word, ends - (last - size)[word]))
         return out
 
     def match(words: list[str]) -> list[tuple[bytes, str, bytes] | None]:
-        """Tokens of words that neither begin nor end with white space (or of a single word of any kind), cut out of one text."""
+        """Tokens of words that neither begin nor end with white space (or of a single word of any kind), cut out of common texts."""
         raws = [b" " + w.encode() for w in words]
         sizes = np.array([*map(len, raws)])
         both = tokenize(words, raws)
         good = np.logical_and(*(np.bincount(word, size[ids], len(words)) == sizes for (ids, word, _), size in zip(both, lengths)))
-        spelled = [b"".join([table[k] for k in ids[good[word]]]) for (ids, word, _), table in zip(both, (a_bytes, b_bytes))]
+        spelled = [b"".join([table[k] for k in ids[good[word]].tolist()]) for (ids, word, _), table in zip(both, (a_bytes, b_bytes))]
         text = b"".join([r for r, g in zip(raws, good) if g])
         if spelled != [text, text]:
             return [x for w in words for x in match([w])] if len(words) > 1 else [None]
@@ -117,13 +126,14 @@ def word_aligner(folder: str, byte_level: str = BYTE_LEVEL, pieces: str = PIECES
             ids.append(tokens)
             ends.append(token_ends(tokens, spans[keep], word, sizes, plain, length))
             many.append(np.bincount(word, minlength=len(sizes)))
-        every = np.union1d(*ends)
+        every = np.sort(np.concatenate(ends), kind="stable")
+        every = every[np.append(True, every[1:] != every[:-1])]
         at = [np.searchsorted(e, every) for e in ends]
         links = (ids[0][at[0]] * base + ids[1][at[1]]).tobytes()
         whole = [other[np.searchsorted(other, e)] == e for e, other in (ends, ends[::-1])]
         group = np.concatenate([2 * (np.cumsum(w) - w) + side for side, w in enumerate(whole)])
-        parts = np.concatenate([np.where(w, names[last][k], names[","][k]) for w, k, last in zip(whole, ids, "|;")])
-        parts = parts[np.argsort(group, kind="stable")].tolist()
+        parts = np.concatenate([k + w * (most * last) for w, k, last in zip(whole, ids, (1, 2))])
+        parts = names[parts[np.argsort(group, kind="stable")]].tolist()
         last = np.cumsum(sizes)
         cut = [0, *np.cumsum(many[0] + many[1]).tolist()]
         linked = np.append(0, np.searchsorted(every, last, "right"))
@@ -142,34 +152,55 @@ def word_aligner(folder: str, byte_level: str = BYTE_LEVEL, pieces: str = PIECES
     return align, base
 
 
+class Words:
+    """Matched words that a Python worker remembers, also for its next tasks: those met lately, in two halves of bounded size."""
+
+    def __init__(self, folder: str, byte_level: str, pieces: str):
+        self.align, self.base = word_aligner(folder, byte_level, pieces)
+        self.known, self.older = {}, {}
+
+    def learn(self, words: set[str]) -> dict[str, tuple[bytes, str, bytes] | None]:
+        """A dictionary that has all these words."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        missing = [w for w in words if w not in self.known]
+        self.known.update((w, self.older[w]) for w in missing if w in self.older)
+        self.known.update(self.align([w for w in missing if w not in self.older]))
+        return self.known
+
+
+remembered_words = functools.cache(Words)
+
+
 def align_batches(batches, folder: str, byte_level: str, pieces: str):
     """Per text: its counts, the digest of its groups, and its different links with how often it has each."""
-    align, base = word_aligner(folder, byte_level, pieces)
-    known, older = {}, {}
-    for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(at, TEXTS_AT_ONCE)
-            texts = [BETWEEN_WORDS.split(t) if t else [] for t in part.column(1).to_pylist()]
-            if len(known) > REMEMBERED:
-                known, older = {}, known
-            used = [w for w in set().union(*texts) if w not in known]
-            known.update((w, older[w]) for w in used if w in older)
-            new = [w for w in used if w not in older]
-            known.update(align(new))
-            counts, digests, links, times, ends = [], [], [], [], [0]
-            for words in texts:
-                found = [known[w] for w in words]
-                numbers, groups, codes = ((), (), ()) if not found or None in found else zip(*found)
-                codes, n = np.unique(np.frombuffer(b"".join(codes), np.int64), return_counts=True)
-                counts.append(np.frombuffer(b"".join(numbers), np.int64).reshape(-1, 4).sum(0))
-                digests.append(hashlib.sha256("".join(groups)[:-1].encode()).hexdigest() if groups else "")
-                links.append(codes)
-                times.append(n)
-                ends.append(ends[-1] + len(codes))
-            codes, ends = np.concatenate(links), pa.array(ends, pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (codes // base, codes % base, np.concatenate(times))]
-            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, np.array(counts).T), pa.array(digests), *lists],
-                                             ["key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "a", "b", "times"])
+    memory = remembered_words(folder, byte_level, pieces)
+    gc.disable()  # nothing here is cyclic, and looking through all remembered words takes long
+    try:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                yield align_texts(batch.slice(at, TEXTS_AT_ONCE), memory)
+    finally:
+        gc.enable()
+
+
+def align_texts(part: pa.RecordBatch, memory: Words) -> pa.RecordBatch:
+    texts = [BETWEEN_WORDS.split(t) if t else [] for t in part.column(1).to_pylist()]
+    known = memory.learn(set().union(*texts))
+    counts, digests, links, times, ends = [], [], [], [], [0]
+    for words in texts:
+        found = [known[w] for w in words]
+        numbers, groups, codes = zip(*found) if found and all(found) else ((), (), ())
+        codes, n = np.unique(np.frombuffer(b"".join(codes), np.int64), return_counts=True)
+        counts.append(np.frombuffer(b"".join(numbers), np.int64).reshape(-1, 4).sum(0))
+        digests.append(hashlib.sha256("".join(groups)[:-1].encode()).hexdigest() if groups else "")
+        links.append(codes)
+        times.append(n)
+        ends.append(ends[-1] + len(codes))
+    codes, ends = np.concatenate(links), pa.array(ends, pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (codes // memory.base, codes % memory.base, np.concatenate(times))]
+    return pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, np.array(counts).T), pa.array(digests), *lists],
+                                      ["key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "a", "b", "times"])
 
 
 def flat_links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -193,17 +224,6 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     return pairs.join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
-def frequent_pairs(pairs: DataFrame, bound: int) -> tuple[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A power of two, and all pairs at least that frequent: as many powers as keep them within the bound."""
-    sizes = {r["k"]: r["count"] for r in pairs.groupBy(F.expr("length(bin(n))").alias("k")).count().collect()}
-    least, room = 65, bound
-    while least > 1 and sizes.get(least - 1, 0) <= room:
-        least -= 1
-        room -= sizes.get(least, 0)
-    table = pairs.where(F.expr(f"length(bin(n)) >= {least}")).toArrow().sort_by("pair")
-    return least, tuple(table[c].to_numpy() for c in ("pair", "n", "best"))
-
-
 def align_tokens(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text", byte_level: str = BYTE_LEVEL, pieces: str = PIECES,
                  looked_up: int = LOOKED_UP) -> DataFrame:
     """(key, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256) for every row of ``docs``.
@@ -217,8 +237,9 @@ def align_tokens(docs: DataFrame, folder: str, key: str = "doc_id", text: str =
         lambda batches: align_batches(batches, folder, byte_level, pieces),
         f"key {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, a array<int>, b array<int>, times array<int>"))
     pairs = durable(count_pairs(aligned))
-    least, frequent = frequent_pairs(pairs, looked_up)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    least, frequent = most_frequent(pairs, looked_up)
+    frequent = frequent.sort_by("pair")
+    shared = docs.sparkSession.sparkContext.broadcast([frequent[c].to_numpy() for c in ("pair", "n", "best")])
     fixed = ["key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "row"]
 
     def look_up(batches):

@@ -2,9 +2,12 @@
 
 Words are counted over all training text.  Exchange clustering moves each of the
 most frequent words to the class that keeps most mutual information between
-successive classes.  Every word seen three times or more then joins the class
-that suits its neighbours best; rarer words form classes by length.  A text's probability
-is the product of class transitions and of each word's share of its class.
+successive classes.  Every other word then joins the class that suits its
+neighbours best.  A text's probability is the product of class transitions and of
+each word's share of its class.
+
+Tasks know the classes of the most frequent words, a bounded number.  All others
+are joined: as the word before, they count by their length only.
 """
 
 from __future__ import annotations
@@ -15,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwright.llm.durable import durable
-from runwright.llm.texts import lower_ascii, mix, text_bytes, word_bounds, word_hashes
+from runwright.llm.texts import lower_ascii, mix, most_frequent, text_bytes, word_bounds, word_hashes
 
 CLASSES = 24
 FOUNDERS = 600
-LEAST_COUNT = 3
-ROUNDS = 6
-LEAST_GAIN = 1e-3
+LOOKED_UP = 1 << 18
+ROUNDS = 2
 EXCHANGES = 3
 BANDS = 4
 END = np.int64(0x7E0D)
@@ -51,22 +53,26 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
 
 
 def symbols(words: np.ndarray, bands: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """0 for the end, then the clustered words in order of hash, then one symbol per length band."""
+    """0 for the end, then the known words in order of hash, then one symbol per length band for all others."""
     at = np.minimum(np.searchsorted(known, words), len(known) - 1) if len(known) else np.zeros(len(words), np.int64)
     hit = known[at] == words if len(known) else np.zeros(len(words), bool)
     return np.where(words == END, 0, np.where(hit, at + 1, len(known) + 1 + bands))
 
 
 def symbol_texts(docs: DataFrame, text: str, known: np.ndarray) -> DataFrame:
-    """(s): the symbols of each text, closed by its end."""
+    """(s, rare): the symbols of each text, closed by its end, and the hashes of the words that aren't known."""
     def run(batches):
         for batch in batches:
-            found = [symbols(*tokens(value or ""), known).astype(np.int32) for value in batch.column(0).to_pylist()]
+            found = []
+            for value in batch.column(0).to_pylist():
+                words, bands = tokens(value or "")
+                s = symbols(words, bands, known).astype(np.int32)
+                found.append((s, words[s > len(known)]))
             if found:
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], ["s"])
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)]).astype(np.int32)), pa.array(np.concatenate(x)))
+                                                  for x in zip(*found)], ["s", "rare"])
 
-    return docs.select(text).mapInArrow(run, "s array<int>")
+    return docs.select(text).mapInArrow(run, "s array<int>, rare array<long>")
 
 
 def count_successions(texts: DataFrame, of: np.ndarray) -> np.ndarray:
@@ -81,16 +87,17 @@ def count_successions(texts: DataFrame, of: np.ndarray) -> np.ndarray:
         used = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], ["place", "n"])
 
-    rows = texts.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select("s").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(size * size)
     out[rows.place.to_numpy(np.int64)] = rows.n.to_numpy(float)
     return out.reshape(size, size)
 
 
-def best_classes(texts: DataFrame, of: np.ndarray, table: np.ndarray, clustered: int) -> np.ndarray:
-    """``of`` after every clustered word has moved to the class that makes its neighbours' classes likeliest.
+def best_classes(texts: DataFrame, of: np.ndarray, table: np.ndarray, known: np.ndarray, rare: bool) -> DataFrame:
+    """(word, class, before, n): the class in which each word makes its neighbours' classes likeliest.
 
-    Tasks count each word's neighbours by class and choose its class from the table of successions.
+    Of the known words, or of all others.  Tasks count the classes on both sides of
+    each word.  Rows without a word say how often words of a class follow each class.
     """
     size, fixed = len(table), 1 + BANDS
     after = np.log((table + ADD) / (table.sum(1, keepdims=True) + ADD * size))[fixed:].T
@@ -101,58 +108,59 @@ def best_classes(texts: DataFrame, of: np.ndarray, table: np.ndarray, clustered:
         for batch in batches:
             s = batch.column(0).flatten().to_numpy().astype(np.int64)
             c = of[s].astype(np.int64)
-            free = (s > 0) & (s <= clustered)
-            for side in (np.append(0, c[:-1])[: len(c)], size + np.append(c[1:], 0)[: len(c)]):
-                places, n = np.unique((s * 2 * size + side)[free], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array((places // (2 * size)).astype(np.int32)), pa.array((places % (2 * size)).astype(np.int16)),
-                                                  pa.array(n.astype(np.int32))], ["word", "side", "n"])
+            at = np.flatnonzero(s > len(known)) if rare else np.flatnonzero((s > 0) & (s <= len(known)))
+            words, row = np.unique(batch.column(1).flatten().to_numpy() if rare else s[at], return_inverse=True)
+            sides = np.append(0, c[:-1])[: len(c)][at], size + np.append(c[1:], 0)[: len(c)][at]
+            places, n = np.unique(np.concatenate([row * 2 * size + side for side in sides]), return_counts=True)
+            ends = pa.array(np.searchsorted(places, np.arange(len(words) + 1) * 2 * size).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(words if rare else known[words - 1]), pa.ListArray.from_arrays(ends, pa.array((places % (2 * size)).astype(np.int16))),
+                                              pa.ListArray.from_arrays(ends, pa.array(n.astype(np.int32)))], ["word", "side", "n"])
 
     def choose(batches):
-        parts = [[batch.column(k).to_numpy() for k in range(3)] for batch in batches]
+        parts = []
+        for batch in batches:
+            sides, n = batch.column(1), batch.column(2)
+            parts.append((np.repeat(batch.column(0).to_numpy(), np.diff(sides.offsets.to_numpy())), sides.flatten().to_numpy(), n.flatten().to_numpy()))
         if parts:
             word, side, n = (np.concatenate(x) for x in zip(*parts))
-            words, row = np.unique(word, return_inverse=True)
-            near = np.bincount(row * 2 * size + side, n, len(words) * 2 * size).reshape(len(words), 2 * size)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array((fixed + np.argmax(near @ likely, axis=1)).astype(np.int16))], ["word", "class"])
-
-    moved = (texts.mapInArrow(count, "word int, side short, n int").repartition("word")
-             .mapInArrow(choose, "word int, class short").toPandas())
-    out = of.copy()
-    out[moved.word.to_numpy()] = moved["class"].to_numpy()
-    return out
-
-
-def information(table: np.ndarray) -> float:
-    """What a class tells about the next one, in nats a word."""
-    share = table / max(table.sum(), 1.0)
-    chance = np.outer(share.sum(1), share.sum(0))
-    at = share > 0
-    return float((share[at] * np.log(share[at] / chance[at])).sum())
-
-
-def cluster(texts: DataFrame, n: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            order = np.argsort(word, kind="stable")
+            word, side, n = word[order], side[order], n[order].astype(float)
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
+            fits = np.zeros((len(first), size - fixed))
+            for k in range(size - fixed):
+                fits[:, k] = np.add.reduceat(likely[side, k] * n, first) if len(first) else 0
+            chosen = fixed + np.argmax(fits, axis=1)
+            of_row = np.repeat(chosen, np.diff(np.append(first, len(word))))
+            back = side < size
+            times = np.bincount(np.repeat(np.arange(len(first)), np.diff(np.append(first, len(word))))[back], n[back], len(first))
+            sums = np.bincount(of_row[back] * size + side[back], n[back], size * size)
+            used = np.flatnonzero(sums)
+            none = np.zeros(len(first), np.int64) - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(word[first], np.zeros(len(used), np.int64)), mask=np.append(none == 0, np.ones(len(used), bool))),
+                 pa.array(np.append(chosen, used // size)), pa.array(np.append(none, used % size)), pa.array(np.append(times, sums[used]).astype(np.int64))],
+                ["word", "class", "before", "n"])
+
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (texts.select("s", *["rare"] * rare).mapInArrow(count, "word long, side array<short>, n array<int>").repartition(tasks, "word")
+            .mapInArrow(choose, "word long, class long, before long, n long"))
+
+
+def cluster(texts: DataFrame, known: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class of every symbol, and how often classes follow each other.
 
-    The most frequent words found the classes by exact exchanges; then all words
-    choose among them, again and again while the text gets likelier.
+    The most frequent words found the classes by exact exchanges; then all known
+    words choose among them.
     """
-    v = len(n)
     first = np.sort(np.argsort(-n, kind="stable")[:FOUNDERS])
-    alone = np.concatenate([[0], len(first) + 1 + bands, len(first) + 1 + np.arange(BANDS)]).astype(np.int16)
+    alone = np.concatenate([[0], np.full(len(n), len(first) + 1), len(first) + 1 + np.arange(BANDS)]).astype(np.int16)
     alone[first + 1] = 1 + np.arange(len(first))
-    founded = exchange(count_successions(texts, alone))
-    of = founded[alone].astype(np.int16)
+    of = exchange(count_successions(texts, alone))[alone].astype(np.int16)
     table = count_successions(texts, of)
-    if not v:
-        return of, table
-    fit = -np.inf
-    for _ in range(ROUNDS):
-        moved = best_classes(texts, of, table, v)
-        again = count_successions(texts, moved)
-        now = information(again)
-        if now <= fit + LEAST_GAIN:
-            break
-        of, table, fit = moved, again, now
+    for _ in range(ROUNDS if len(n) else 0):
+        moved = best_classes(texts, of, table, known, False).where("word is not null").select("word", "class").toPandas()
+        of[1 + np.searchsorted(known, moved.word.to_numpy())] = moved["class"].to_numpy()
+        table = count_successions(texts, of)
     return of, table
 
 
@@ -195,63 +203,74 @@ def exchange(follows: np.ndarray, classes: int = CLASSES, rounds: int = EXCHANGE
     return of
 
 
-def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", looked_up: int = LOOKED_UP) -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
     base_score is the word model's and score the class model's log10 probability.
-    NULL and empty texts consist of one end.  Every row is scored by itself, also
-    where keys are NULL or repeated.
+    NULL and empty texts consist of one end.  Words that training lacks share one
+    class per length.  Every row is scored by itself, also where keys are NULL or
+    repeated.
     """
     rows = docs.select(F.struct(F.col(key).alias("id"), F.monotonically_increasing_id().alias("row")).alias("doc"), text)
     counts = durable(count_words(training, text))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_all, v_all = int(totals[0]), int(totals[1])
     ends = counts.where(F.col("word") == END.item()).first()
-    common = counts.where((F.col("n") >= LEAST_COUNT) & (F.col("word") != END.item())).toPandas().sort_values("word")
-    known, known_n = common.word.to_numpy(np.int64), common.n.to_numpy(np.int64)
-    of, table = cluster(durable(symbol_texts(training, text, known)), known_n, common.band.to_numpy(np.int64))
+    common = most_frequent(counts.where(F.col("word") != END.item()), looked_up)[1].sort_by("word")
+    known, known_n = common["word"].to_numpy(), common["n"].to_numpy()
+    texts = durable(symbol_texts(training, text, known))
+    of, table = cluster(texts, known, known_n)
     size = len(table)
-    moves = np.log10((table + ADD) / (table.sum(1, keepdims=True) + ADD * size))
-    inside = table.sum(0)
+    others = durable(best_classes(texts, of, table, known, True))
+    table[:, 1:1 + BANDS] = 0
     types = np.bincount(of, minlength=size).astype(float)
-    bands = {int(r[0]): int(r[1]) for r in counts.where((F.col("n") < LEAST_COUNT) & (F.col("word") != END.item())).groupBy("band").count().collect()}
-    for b in range(BANDS):
-        types[1 + b] = bands.get(b, 0)
+    types[1:1 + BANDS] = 0
+    for r in others.groupBy("class", "before").agg(F.count("word").alias("types"), F.sum("n").alias("n")).collect():
+        if r.before >= 0:
+            table[r.before, r["class"]] += r.n
+        types[r["class"]] += r.types
+    moves = np.log10((table + ADD) / (table.sum(1, keepdims=True) + ADD * size))
     emission_of = np.log10(np.append(ends.n if ends else 0, known_n) + ADD)
-    mass = np.log10(inside + ADD * (types + 1))
+    mass = np.log10(table.sum(0) + ADD * (types + 1))
     base_mass = float(np.log10(n_all + ADD * (v_all + 1)))
 
     def score(batches):
         for batch in batches:
             parts = []
             for row, value in enumerate(batch.column(1).to_pylist()):
-                words, band = tokens(value or "")
-                s = symbols(words, band, known)
-                cls = of[s]
-                hit = (s <= len(known)) & ((s > 0) | (ends is not None))
+                words, bands = tokens(value or "")
+                s = symbols(words, bands, known)
+                hit = s <= len(known)
+                cls = of[s].astype(np.int64)
+                before = np.append(0, cls[:-1])
                 emitted = emission_of[s[hit]].sum()
-                model = moves[np.append(0, cls[:-1]), cls].sum() - mass[cls].sum() + emitted
-                rare, n = np.unique(words[~hit], return_counts=True)
-                k = len(rare) + 1
+                model = (moves[before[hit], cls[hit]] - mass[cls[hit]]).sum() + emitted
+                rare, place = np.unique(words[~hit], return_inverse=True)
+                pairs, n = np.unique((place * size + before[~hit]) * (1 + BANDS) + 1 + bands[~hit], return_counts=True)
+                k = len(pairs) + 1
                 head = np.zeros(k, np.int64)
                 head[0] = 1
-                parts.append((np.full(k, row), np.append(mix(np.array([row + len(words)], np.uint64)).view(np.int64), rare), np.append(0, n),
-                              head * len(words), head * int(hit.sum()), head * (emitted - base_mass * len(words)), head * model))
+                # The first row of a text carries its sums; its made-up word spreads these rows over tasks.
+                parts.append((np.full(k, row), np.append(mix(np.array([row + len(words)], np.uint64)).view(np.int64), rare[pairs // (1 + BANDS) // size]),
+                              np.append(0, pairs // (1 + BANDS) % size), np.append(1, pairs % (1 + BANDS)), np.append(0, n),
+                              head * len(words), head * int((hit & ((s > 0) | (ends is not None))).sum()), head * (emitted - base_mass * len(words)), head * model))
             if parts:
                 rows, *values = (np.concatenate(x) for x in zip(*parts))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *map(pa.array, values)], names)
 
-    names = ["doc", "word", "n", "n_tokens", "hits", "base", "model"]
+    names = ["doc", "word", "before", "band", "times", "n_tokens", "hits", "base", "model"]
     kind = rows.schema["doc"].dataType.simpleString()
     parts = rows.mapInArrow(
-        score, f"doc {kind}, word long, n long, n_tokens long, hits long, base double, model double")
-    rare = counts.select("word", F.col("n").alias("c"))
-    seen = F.coalesce("c", F.lit(0))
-    emission = F.col("n") * F.log10(seen + F.lit(ADD))
-    return (parts.join(rare, "word", "left").groupBy("doc").agg(
-        F.sum("n_tokens").alias("n_tokens"), (F.sum("hits") + F.sum(F.when(seen > 0, F.col("n")).otherwise(0))).alias("n_known"),
+        score, f"doc {kind}, word long, before long, band long, times long, n_tokens long, hits long, base double, model double")
+    learned = others.where("word is not null").select("word", "class", "n")
+    seen = F.coalesce("n", F.lit(0))
+    chosen = F.coalesce("class", "band")
+    emission = F.col("times") * F.log10(seen + F.lit(ADD))
+    move = F.get(F.lit((moves - mass).ravel().tolist()), (F.col("before") * size + chosen).cast("int"))
+    return (parts.join(learned, "word", "left").groupBy("doc").agg(
+        F.sum("n_tokens").alias("n_tokens"), (F.sum("hits") + F.sum(F.when(seen > 0, F.col("times")).otherwise(0))).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"), (F.sum("base") + F.sum(emission)).alias("base_score"),
-        (F.sum("model") + F.sum(emission)).alias("score"))
+        (F.sum("model") + F.sum(emission + F.col("times") * move)).alias("score"))
         .select(F.col("doc.id").alias(key), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
 
 

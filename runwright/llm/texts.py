@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -78,3 +79,14 @@ def map_texts(df: DataFrame, key: str, text: str, make: Callable[[], Callable[[s
                 [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, arrow))], schema.names)
 
     return df.select(key, text).mapInArrow(run, schema)
+
+
+def most_frequent(rows: DataFrame, bound: int) -> tuple[int, pa.Table]:
+    """The rows with the greatest counts ``n``, brought to the driver: all whose n has at least so many bits, ``bound`` rows at most."""
+    bits = F.length(F.bin("n"))
+    sizes = {r["bits"]: r["count"] for r in rows.groupBy(bits.alias("bits")).count().collect()}
+    least, room = 65, bound
+    while least > 1 and sizes.get(least - 1, 0) <= room:
+        least -= 1
+        room -= sizes.get(least, 0)
+    return least, rows.where(bits >= least).toArrow()
