@@ -72,6 +72,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def durable(df):
+    """The same rows, written to the shared checkpoint folder and read from there.
+
+    This cuts lineage for good: iterative jobs don't grow their plans, and a
+    lost executor loses nothing.
+    """
+    root, context = checkpoint_root(df.sparkSession), df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def shared(df):
     """Persist a DataFrame that several branches of one plan read.
 
