@@ -47,6 +47,7 @@ JOB_TYPE = T.StructType([
     T.StructField("write_scopes", T.ArrayType(T.StringType())),
     T.StructField("steps", T.ArrayType(STEP_TYPE)),
     T.StructField("matrix_axes", T.ArrayType(AXIS_TYPE)),
+    T.StructField("uses", T.StringType()),
 ])
 DOC_TYPE = T.StructType([
     T.StructField("syntax_ok", T.BooleanType()),
@@ -123,6 +124,7 @@ def _job(job_no: int, name: Any, job: Any) -> dict:
                    "run": _text(s.get("run")) if isinstance(s, dict) else None}
                   for i, s in enumerate(step_list, start=1)],
         "matrix_axes": axes,
+        "uses": _text(job.get("uses")),
     })
     return row
 

@@ -141,6 +141,41 @@ def shredded_matrix_axes(parsed: DataFrame) -> DataFrame:
         "workflow_id", "job_no", "job_name", "a.*")
 
 
+def used_actions(parsed: DataFrame) -> DataFrame:
+    """(workflow_id, repo_id, action, version), once per workflow: actions of steps and reusable workflows of jobs.
+
+    Local paths and container images are no actions.  Without an '@' the version is empty.
+    """
+    jobs = parsed.where(F.col("doc.jobs_state") == "mapping").select("workflow_id", "repo_id", F.explode("doc.jobs").alias("job"))
+    uses = jobs.select("workflow_id", "repo_id", F.explode(F.concat(
+        F.array("job.uses"), F.coalesce("job.steps.uses", F.array().cast("array<string>")))).alias("uses"))
+    name = F.regexp_replace("uses", r"(?U)^\s+|\s+$", "")
+    found = uses.select("workflow_id", "repo_id", name.alias("uses")).where("uses <> '' and not startswith(uses, './') and not startswith(uses, 'docker://')")
+    at = F.instr("uses", "@")
+    return found.select("workflow_id", "repo_id", F.when(at > 0, F.substring("uses", F.lit(1), at - 1)).otherwise(F.col("uses")).alias("action"),
+                        F.when(at > 0, F.substring("uses", at + 1, F.length("uses"))).otherwise("").alias("version")).distinct()
+
+
+def action_inventory(used: DataFrame, run_events: DataFrame) -> DataFrame:
+    """How many workflows, repositories and runs use each version of each action, and whether it is pinned or deny-listed.
+
+    Runs are counted per workflow first: a run belongs to one workflow as a rule,
+    and the few that name several are counted once.
+    """
+    named = run_events.where("workflow_id is not null").select("run_id", "workflow_id").distinct()
+    several = named.groupBy("run_id").agg(F.min("workflow_id").alias("workflow_id"), F.max("workflow_id").alias("last"))
+    single = several.where("workflow_id = last").groupBy("workflow_id").agg(F.count("*").alias("runs"))
+    mixed = named.join(several.where("workflow_id < last").select("run_id"), "run_id", "left_semi")
+    key = ["action", "version"]
+    counts = used.join(single, "workflow_id", "left").groupBy(*key).agg(F.count("*").alias("workflows"), F.coalesce(F.sum("runs"), F.lit(0)).alias("runs"))
+    repos = used.select(*key, "repo_id").distinct().groupBy(*key).agg(F.count("repo_id").alias("repos"))
+    more = used.join(mixed, "workflow_id").select(*key, "run_id").distinct().groupBy(*key).agg(F.count("*").alias("more"))
+    denied = [entry.removesuffix("@*") for entry in rules.FORBIDDEN_ACTIONS]
+    return counts.join(repos, key).join(more, key, "left").select(
+        *key, "workflows", "repos", (F.col("runs") + F.coalesce("more", F.lit(0))).alias("runs"),
+        F.col("version").rlike("^[0-9a-fA-F]{40}\\z").alias("pinned"), F.col("action").isin(*denied).alias("denied"))
+
+
 def _warning_jobs(jobs: DataFrame) -> DataFrame:
     return jobs.where(F.col("is_mapping"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from runwright.functions import rules
 from runwright.operators.asof import next_match
+from runwright.session import shared
 
 GRADLE_CHMOD = "chmod +x gradlew"
 JAVA_PINS = ["java-version: '11'", "java-version: '21'"]
@@ -204,6 +205,47 @@ def attempt_outcomes(commits: DataFrame, runs: DataFrame) -> DataFrame:
                     F.col("match.run_id").alias("run_id"), label.alias("resulted_in_success"))
 
 
+def healing_sessions(outcomes: DataFrame, budget: int = rules.MAX_HEALING_ATTEMPTS) -> DataFrame:
+    """How each request's healing ended: the first attempt within the budget that succeeded, else escalated or still open.
+
+    ``outcomes`` are labelled attempts; of several commits with one number the
+    earliest counts.  Attempts after the fix or beyond the budget are excess and
+    never change the outcome.
+    """
+    tried = outcomes.groupBy("pipeline_id", "attempt_number").agg(F.min_by(
+        F.struct("commit_sha", "resulted_in_success"), F.struct("committed_at", "commit_sha")).alias("c"))
+    number, worked = F.col("attempt_number"), F.col("c.resulted_in_success")
+    fixed = F.min(F.when(worked & (number <= budget), number)).over(Window.partitionBy("pipeline_id"))
+    used = number <= F.coalesce("fixed_by", F.lit(budget))
+    return (tried.withColumn("fixed_by", fixed).groupBy("pipeline_id").agg(
+        F.first("fixed_by").cast("int").alias("fixed_by"),
+        F.max(F.when(number == F.col("fixed_by"), F.col("c.commit_sha"))).alias("fixed_sha"),
+        F.coalesce(F.max((number == budget) & ~worked), F.lit(False)).alias("spent"),
+        F.count_if(used).cast("int").alias("attempts_used"), F.count_if(~used).cast("int").alias("excess_attempts"))
+        .select("pipeline_id", F.when(F.col("fixed_by").isNotNull(), "fixed").when(F.col("spent"), "escalated").otherwise("open").alias("outcome"),
+                "fixed_by", "fixed_sha", "attempts_used", "excess_attempts"))
+
+
+def plan_rollbacks(commits: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each branch whose newest commit fails: the last good commit, its workflow and how many commits lie after it.
+
+    A commit is as good as its latest run that succeeded or failed.  Branches are
+    reduced by aggregates only, so a branch of any length is spread over tasks.
+    """
+    latest = (runs.where(F.col("conclusion").isin("success", "failure")).groupBy("repo_id", F.col("head_sha").alias("commit_sha"))
+              .agg(F.max_by("conclusion", F.struct("started_at", "run_id")).alias("result")))
+    judged = shared(commits.dropDuplicates(["repo_id", "commit_sha"]).select("repo_id", "branch_name", "commit_sha", "workflow_id", "committed_at")
+                    .join(latest, ["repo_id", "commit_sha"], "left").withColumn("place", F.struct("committed_at", "commit_sha")))
+    branch = ["repo_id", "branch_name"]
+    bad = judged.groupBy(*branch).agg(
+        F.max_by(F.struct("commit_sha", "result"), "place").alias("newest"),
+        F.max(F.when(F.col("result") == "success", F.struct("place", "workflow_id"))).alias("good")).where("newest.result = 'failure'")
+    after = (judged.join(bad.select(*branch, "good"), branch).where(F.col("good").isNull() | (F.col("place") > F.col("good.place")))
+             .groupBy(*branch).agg(F.count("*").cast("int").alias("reverts")))
+    return bad.join(after, branch).select(*branch, F.col("newest.commit_sha").alias("bad_sha"), F.col("good.place.commit_sha").alias("good_sha"),
+                                          F.col("good.workflow_id").alias("restore_workflow_id"), "reverts")
+
+
 def daily_fix_quota(commits: DataFrame, per_day: int = 2) -> DataFrame:
     """Rank attempts per repository and UTC day; the first ``per_day`` are admitted."""
     a = attempts(commits).withColumn("day", F.to_date("committed_at"))

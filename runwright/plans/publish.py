@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from runwright.functions.payloads import with_faults
 from runwright.operators import audit as A
 from runwright.operators import report as T
 from runwright.plans import agent, fleet, runs
 from runwright.plans.runs import _t
 from runwright.sources import ingest as ING
 from runwright.sources import requests as Q
+from runwright.sources.log_store import LogStore
 from runwright.sources.sinks import append_new, write_split, write_version
 
 
@@ -50,8 +52,18 @@ def publish_log_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> dic
 
 
 def publish_retained_logs(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """The log table without expired logs, as a new version."""
-    return {"run_logs": write_version(runs.apply_retention(spark, tables_dir), _dir(out_dir, "run_logs"))}
+    """The store of run logs rolled forward by all new dates; expired ones leave it."""
+    store = LogStore(spark, _dir(out_dir, "run_logs"))
+    store.load(_t(spark, tables_dir).run_logs)
+    return {"run_logs": store.folder}
+
+
+def publish_job_payloads(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Received job results that fit the declared layout, as text, and the rejected ones with their reasons."""
+    checked = with_faults(_t(spark, tables_dir).job_payloads)
+    accepted, rejected = write_split(checked.withColumn("accepted", F.size("reasons") == 0), "accepted",
+                                     _dir(out_dir, "job_payloads"), _dir(out_dir, "job_payload_rejects"))
+    return {"job_payloads": accepted, "job_payload_rejects": rejected}
 
 
 def publish_event_contract(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:

@@ -79,11 +79,15 @@ class LogStore:
             for p in expired:
                 self._delete(p)
 
+    def _place(self, path: str):
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark._jsc.hadoopConfiguration()), place
+
     def _delete(self, path: str) -> None:
         if path in self.own:
             self.own.remove(path)
-            place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
+            files, place = self._place(path)
+            files.delete(place, True)
 
     def read(self, schema: T.StructType = SCHEMAS["run_logs"]) -> DataFrame:
         """The logs of the current version, columns as they were loaded."""
@@ -95,7 +99,8 @@ class LogStore:
         return self.versions().drop("parts").withColumn("is_current", F.col("version") == self.versions().agg(F.max("version")).first()[0])
 
     def unused(self) -> list[str]:
-        """Folders of earlier versions that the current one no longer needs and that this object didn't write."""
+        """Folders of earlier versions that the current one no longer needs and that still exist."""
         known = {p.path for r in self.versions().where("parts is not null").select("parts").collect() for p in r.parts}
         newest = self._newest()
-        return sorted(known - {p.path for p in newest.parts} - self.own) if newest else []
+        left = known - {p.path for p in newest.parts} if newest else set()
+        return sorted(path for path in left for files, place in [self._place(path)] if files.exists(place))

@@ -49,6 +49,7 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("total_duration", L), ("prompt_eval_count", L),
                                ("eval_count", L)),
     "service_log": _schema(("source_file", S), ("line_no", L), ("line", S)),
+    "job_payloads": _schema(("payload_id", L), ("run_id", L), ("fetched_at", TS), ("payload", S)),
 }
 
 
