@@ -33,6 +33,7 @@ LOOKED_UP = 1 << 20
 REMEMBERED = 1 << 18
 TEXTS_AT_ONCE = 256
 WORDS_A_TEXT = 64
+SPACES = re.compile(r"\s\s")
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -152,6 +153,15 @@ def word_aligner(folder: str, byte_level: str = BYTE_LEVEL, pieces: str = PIECES
     return align, base
 
 
+def split_text(text: str | None) -> list[str]:
+    """The words of a text with all white space that isn't a single space between two of them."""
+    if not text:
+        return []
+    if SPACES.search(text) or text[0] == " " or text[-1] == " ":
+        return BETWEEN_WORDS.split(text)
+    return text.split(" ")
+
+
 class Words:
     """Matched words that a Python worker remembers, also for its next tasks: those met lately, in two halves of bounded size."""
 
@@ -185,13 +195,15 @@ def align_batches(batches, folder: str, byte_level: str, pieces: str):
 
 
 def align_texts(part: pa.RecordBatch, memory: Words) -> pa.RecordBatch:
-    texts = [BETWEEN_WORDS.split(t) if t else [] for t in part.column(1).to_pylist()]
+    texts = [split_text(t) for t in part.column(1).to_pylist()]
     known = memory.learn(set().union(*texts))
     counts, digests, links, times, ends = [], [], [], [], [0]
     for words in texts:
-        found = [known[w] for w in words]
+        found = [*map(known.__getitem__, words)]
         numbers, groups, codes = zip(*found) if found and all(found) else ((), (), ())
-        codes, n = np.unique(np.frombuffer(b"".join(codes), np.int64), return_counts=True)
+        codes = np.sort(np.frombuffer(b"".join(codes), np.int64))
+        first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[: len(codes)])
+        codes, n = codes[first], np.diff(np.append(first, len(codes)))
         counts.append(np.frombuffer(b"".join(numbers), np.int64).reshape(-1, 4).sum(0))
         digests.append(hashlib.sha256("".join(groups)[:-1].encode()).hexdigest() if groups else "")
         links.append(codes)

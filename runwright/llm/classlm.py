@@ -25,6 +25,7 @@ FOUNDERS = 600
 LOOKED_UP = 1 << 18
 ROUNDS = 2
 EXCHANGES = 3
+TEXTS_AT_ONCE = 256
 BANDS = 4
 END = np.int64(0x7E0D)
 ADD = 0.1
@@ -38,6 +39,15 @@ def tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
             np.append(np.minimum((ends - starts) // 4, BANDS - 1), 0))
 
 
+def token_parts(batches, column: int):
+    """(part of a batch, words, bands, number of tokens per text) for a few hundred texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            found = [tokens(t or "") for t in part.column(column).to_pylist()]
+            yield part, np.concatenate([w for w, _ in found]), np.concatenate([b for _, b in found]), np.array([len(w) for w, _ in found])
+
+
 def count_words(docs: DataFrame, text: str) -> DataFrame:
     """(word, band, n) over all rows."""
     def count(batches):
@@ -62,15 +72,13 @@ def symbols(words: np.ndarray, bands: np.ndarray, known: np.ndarray) -> np.ndarr
 def symbol_texts(docs: DataFrame, text: str, known: np.ndarray) -> DataFrame:
     """(s, rare): the symbols of each text, closed by its end, and the hashes of the words that aren't known."""
     def run(batches):
-        for batch in batches:
-            found = []
-            for value in batch.column(0).to_pylist():
-                words, bands = tokens(value or "")
-                s = symbols(words, bands, known).astype(np.int32)
-                found.append((s, words[s > len(known)]))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)]).astype(np.int32)), pa.array(np.concatenate(x)))
-                                                  for x in zip(*found)], ["s", "rare"])
+        for _, words, bands, sizes in token_parts(batches, 0):
+            s = symbols(words, bands, known).astype(np.int32)
+            last = np.cumsum(sizes)
+            rare = s > len(known)
+            cuts = last, np.cumsum(rare)[last - 1]
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(np.append(0, cut).astype(np.int32)), pa.array(x))
+                                              for cut, x in zip(cuts, (s, words[rare]))], ["s", "rare"])
 
     return docs.select(text).mapInArrow(run, "s array<int>, rare array<long>")
 
@@ -235,28 +243,25 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     base_mass = float(np.log10(n_all + ADD * (v_all + 1)))
 
     def score(batches):
-        for batch in batches:
-            parts = []
-            for row, value in enumerate(batch.column(1).to_pylist()):
-                words, bands = tokens(value or "")
-                s = symbols(words, bands, known)
-                hit = s <= len(known)
-                cls = of[s].astype(np.int64)
-                before = np.append(0, cls[:-1])
-                emitted = emission_of[s[hit]].sum()
-                model = (moves[before[hit], cls[hit]] - mass[cls[hit]]).sum() + emitted
-                rare, place = np.unique(words[~hit], return_inverse=True)
-                pairs, n = np.unique((place * size + before[~hit]) * (1 + BANDS) + 1 + bands[~hit], return_counts=True)
-                k = len(pairs) + 1
-                head = np.zeros(k, np.int64)
-                head[0] = 1
-                # The first row of a text carries its sums; its made-up word spreads these rows over tasks.
-                parts.append((np.full(k, row), np.append(mix(np.array([row + len(words)], np.uint64)).view(np.int64), rare[pairs // (1 + BANDS) // size]),
-                              np.append(0, pairs // (1 + BANDS) % size), np.append(1, pairs % (1 + BANDS)), np.append(0, n),
-                              head * len(words), head * int((hit & ((s > 0) | (ends is not None))).sum()), head * (emitted - base_mass * len(words)), head * model))
-            if parts:
-                rows, *values = (np.concatenate(x) for x in zip(*parts))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *map(pa.array, values)], names)
+        for part, words, bands, sizes in token_parts(batches, 1):
+            row, rows = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
+            s = symbols(words, bands, known)
+            cls = of[s].astype(np.int64)
+            before = np.append(0, cls[:-1])
+            hit = s <= len(known)
+            total = lambda values: np.bincount(row[hit], values, rows)
+            base = total(emission_of[s[hit]] - base_mass) - base_mass * np.bincount(row[~hit], minlength=rows)
+            model = total(moves[before[hit], cls[hit]] - mass[cls[hit]] + emission_of[s[hit]])
+            hits = total((s[hit] > 0) | (ends is not None)).astype(np.int64)
+            rare = np.column_stack([row, words, before, 1 + bands])[~hit]
+            rare = rare[np.lexsort((rare[:, 2], rare[:, 1], rare[:, 0]))]
+            first = np.flatnonzero(np.append(True, (rare[1:] != rare[:-1]).any(1))[: len(rare)])
+            # The first rows carry the sums of each text; their made-up words spread them over tasks.
+            heads = np.column_stack([np.arange(rows), mix((np.arange(rows) + sizes).astype(np.uint64)).view(np.int64), np.zeros(rows, np.int64), np.ones(rows, np.int64)])
+            times = np.append(np.zeros(rows, np.int64), np.diff(np.append(first, len(rare))))
+            place, *keys = np.concatenate([heads, rare[first]]).T
+            sums = [np.append(x, np.zeros(len(first), x.dtype)) for x in (sizes, hits, base, model)]
+            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(place)), *(pa.array(np.ascontiguousarray(x)) for x in (*keys, times, *sums))], names)
 
     names = ["doc", "word", "before", "band", "times", "n_tokens", "hits", "base", "model"]
     kind = rows.schema["doc"].dataType.simpleString()
