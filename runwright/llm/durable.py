@@ -1,27 +1,20 @@
-"""Cutting lineage on storage that all executors share, and connected components on top of it."""
+"""Results kept on storage that all executors share."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from runwright.session import checkpoint_root
+from runwright.operators.graph import components
+from runwright.session import checkpoint_root, durable
+
+__all__ = ["components", "durable", "shared_folder", "written"]
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``; on a cluster it must be set."""
-    root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
-def durable(df: DataFrame) -> DataFrame:
-    """The same rows, written to the session's shared checkpoint folder and read from there."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return checkpoint_root(spark)
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -29,32 +22,3 @@ def written(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of ``links`` (a, b): root is the smallest node that it reaches.
-
-    Every round replaces links by links to smaller neighbours, first seen from
-    the larger and then from the smaller side, until each node hangs on its root.
-    The number of rounds grows with the logarithm of the longest chain.
-    """
-    def star(edges: DataFrame, larger: bool) -> DataFrame:
-        if larger:
-            edges = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        moved = edges.join(low, "a")
-        if larger:
-            return moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        return (moved.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                .union(low.select("a", F.col("m").alias("b"))).where("a <> b").distinct())
-
-    edges = durable(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            break
-        before = state
-        edges = durable(star(star(edges, True), False))
-    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    return roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
