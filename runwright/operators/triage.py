@@ -173,6 +173,15 @@ def primary_of_runs(runs: DataFrame, run_jobs: DataFrame) -> DataFrame:
     return _classified(rows)
 
 
+def types_by_message(runs: DataFrame, run_jobs: DataFrame) -> DataFrame:
+    """(run_id, rule_type): the first failure's type where a pattern matches and its step left a message, else NULL."""
+    lists = failure_lists(runs, run_jobs)
+    rows = lists.select("run_id", F.element_at("failures", 1).alias("f")).select(
+        "run_id", "f.job_no", "f.step_name", "f.error_message", "f.error_text")
+    told = (F.col("error_text") != "") & (F.col("confidence") == rules.PATTERN_CONFIDENCE)
+    return _classified(rows).select("run_id", F.when(told, F.col("failure_type")).alias("rule_type"))
+
+
 def root_cause(step_name: Column, failure_type: Column) -> Column:
     expr = F.when((failure_type == "build_error") & F.lower(step_name).contains("gradlew"),
                   F.lit(rules.GRADLEW_ROOT_CAUSE))

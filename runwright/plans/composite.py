@@ -106,13 +106,19 @@ def pr_body(written: Column | None = None) -> Column:
 
 
 def _request_answers(t: Tables) -> DataFrame:
-    """Latest usable model answers per request: a workflow and a proposal description, NULL without one."""
+    """Latest usable model answers per request: a workflow and a proposal description, NULL without one.
+
+    An answer without a readable time is the earliest; of answers from one
+    moment the greatest request_id counts.
+    """
     m = T.merge_model_responses(t.model_responses.where(F.col("purpose").isin("workflow", "pr_description")))
-    m = m.where("usable").join(t.model_responses.select("request_id", "created_at"), "request_id")
-    latest = lambda purpose: F.max_by(F.when(F.col("purpose") == purpose, F.col("extracted")),
-                                      F.when(F.col("purpose") == purpose, F.struct("created_at", "request_id")))
-    return m.groupBy("pipeline_id").agg(latest("workflow").alias("model_workflow"),
-                                        latest("pr_description").alias("model_body"))
+    at = F.col("created_at").try_cast("timestamp").alias("at")
+    m = m.where("usable").join(t.model_responses.select("request_id", at), "request_id")
+    latest = lambda purpose: F.max_by(F.when(F.col("purpose") == purpose, F.struct("request_id", "extracted")),
+                                      F.when(F.col("purpose") == purpose, F.struct("at", "request_id")))
+    return (m.groupBy("pipeline_id").agg(latest("workflow").alias("w"), latest("pr_description").alias("d"))
+            .select("pipeline_id", F.col("w.request_id").alias("workflow_request_id"), F.col("w.extracted").alias("model_workflow"),
+                    F.col("d.request_id").alias("description_request_id"), F.col("d.extracted").alias("model_body")))
 
 
 def generate_and_propose(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +158,32 @@ def generate_and_propose(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("not_proposed_reason"))
 
 
+def model_assisted_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which model answers each generating request uses, and whether its workflow is proposed.
+
+    A model's workflow is only used for repositories with scripts of their own,
+    which templates cannot know.  One that fails the audit is not proposed and
+    not replaced by the template.
+    """
+    t = _t(spark, tables_dir)
+    req = _requests(t).select("pipeline_id", "repo_id", "branch", "no_pr")
+    answers = shared(_request_answers(t))
+    asked = req.join(answers.where("workflow_request_id is not null"), "pipeline_id")
+    wanted = asked.select("repo_id", F.col("branch").alias("ref")).distinct()
+    scripted = (P.detect(P.markers_at(wanted, t.repo_files)).where(F.size("custom_commands") > 0)
+                .select("repo_id", F.col("ref").alias("branch")))
+    written = shared(asked.join(scripted, ["repo_id", "branch"], "left_semi").select("pipeline_id", "workflow_request_id", "model_workflow"))
+    verdicts = A.audit_workflows(A.parse_workflows(written.select(
+        "pipeline_id", F.xxhash64("pipeline_id").alias("workflow_id"), F.col("model_workflow").alias("content")), keep=["pipeline_id"]))
+    proposed = ~F.coalesce("no_pr", F.lit(False)) & F.coalesce("model_valid", F.lit(True))
+    return (req.join(written, "pipeline_id", "left")
+            .join(verdicts.select("pipeline_id", F.col("is_valid").alias("model_valid")), "pipeline_id", "left")
+            .join(answers.select("pipeline_id", "description_request_id"), "pipeline_id", "left")
+            .withColumn("proposed", proposed)
+            .select("pipeline_id", "repo_id", "workflow_request_id", "model_workflow", "model_valid", "proposed",
+                    F.when(F.col("proposed"), F.col("description_request_id")).alias("description_request_id")))
+
+
 def change_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outbox of pull requests for the valid generated workflows of agent commits.
 
