@@ -26,7 +26,7 @@ FAMILIES = [
     ("lgpl", "(?:gnu )?lgpl", "lgpl", ("2", "2 1", "3")),
     ("affero", "(?:gnu )?affero general public licen[sc]e", "agpl", ("1", "3")),
     ("agpl", "(?:gnu )?agpl", "agpl", ("1", "3")),
-    ("apache", "apache(?: software)?(?: licen[sc]e)?", "apache", ("1", "1 1", "2")),
+    ("apache", "apache(?: software)? licen[sc]e", "apache", ("1", "1 1", "2")),
     ("mozilla", "mozilla public licen[sc]e", "mpl", ("1", "1 1", "2")),
     ("mpl", "mpl", "mpl", ("1", "1 1", "2")),
     ("eclipse", "eclipse public licen[sc]e", "epl", ("1", "2")),
@@ -63,6 +63,21 @@ SINGLE = [
 ]
 
 
+# What real notices say where they don't name their license in the usual way.
+NOTICES = [
+    ("apache", "apache 2 0", "apache-2"),
+    ("endorse", "neither the name of (?:[^ ]+ ){1,15}may be used to endorse or promote products", "bsd-3"),
+    ("altered", "altered source versions must be plainly marked as such", "zlib"),
+    ("fuck", "do what the fuck you want to(?: public licen[sc]e)?", "wtfpl"),
+    ("organization", "permission is hereby granted free of charge to any person or organization obtaining a copy", "bsl-1"),
+]
+# Tags of licenses without a family of versions, as words.
+TAGS = [("mit", "mit"), ("isc", "isc"), ("0bsd", "0bsd"), ("bsd 2 clause", "bsd-2"), ("bsd 3 clause", "bsd-3"), ("unlicense", "unlicense"),
+        ("cc0 1 0", "cc0"), ("zlib", "zlib"), ("wtfpl", "wtfpl")]
+TAGGED = "spdx license identifier"
+LATER = "or (?:any |at your option any )?later(?: version)?"
+
+
 def rules() -> list[tuple[str, str, str, int, bool]]:
     """(keyword, pattern, label, priority, base): a version outranks a bare name, an SPDX tag outranks both."""
     out = [(k, p, label, 0, True) for k, p, label in PHRASES]
@@ -73,16 +88,24 @@ def rules() -> list[tuple[str, str, str, int, bool]]:
             tag = f"{label}-{version.replace(' ', '.')}"
             out.append((keyword, f"{name} (?:version |v )?{number}", tag, 2, False))
             out.append((keyword, f"{name} v{number}", tag, 2, False))
-            out.append((keyword, f"{name} (?:version |v )?{number} or (?:any |at your option any )?later(?: version)?", f"{tag}+", 3, False))
-            out.append(("spdx", f"spdx license identifier {label} {number}(?: only| or later)?", tag, 4, False))
+            out.append((keyword, f"{name} (?:version |v ?)?{number} {LATER}", f"{tag}+", 3, False))
+            out += [("spdx", f"{TAGGED} {label} {number}(?: only)?", tag, 4, False), ("spdx", f"{TAGGED} {label} {number} or later", f"{tag}+", 4, False)]
+            if label.endswith("gpl"):
+                notice = f"{name} as published by the free software foundation (?:either )?version {number}(?: of the licen[sc]e)?"
+                out += [(keyword, notice, tag, 2, False), (keyword, f"{notice} {LATER}", f"{tag}+", 3, False)]
+                if keyword == label and " " not in version:
+                    short = f"{label}v{version}"
+                    out += [(short, f"(?:gnu )?{short}(?: 0)?", tag, 2, False), (short, f"(?:gnu )?{short}(?: 0)? {LATER}", f"{tag}+", 3, False)]
     for short, words in CREATIVE:
         label = f"cc-{short.replace(' ', '-')}"
         out += [("cc", f"cc {short}", label, 1, False), ("creative", f"creative commons {words}", label, 1, False)]
         for version in ("1 0", "2 0", "2 5", "3 0", "4 0"):
             tag = f"{label}-{version.replace(' ', '.')}"
             out += [("cc", f"cc {short} {version}", tag, 2, False),
-                    ("creative", f"creative commons {words} {version}", tag, 2, False)]
-    return out + [(k, p, label, 2, False) for k, p, label in SINGLE]
+                    ("creative", f"creative commons {words} {version}", tag, 2, False),
+                    ("spdx", f"{TAGGED} cc {short} {version}", tag, 4, False)]
+    out += [("spdx", f"{TAGGED} {words}", label, 4, False) for words, label in TAGS]
+    return out + [(k, p, label, 2, False) for k, p, label in SINGLE + NOTICES]
 
 
 def detect_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
