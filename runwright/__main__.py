@@ -4,7 +4,7 @@
     python -m runwright show fleet_failure_triage /data/ci
     python -m runwright write audit_workflow_corpus /data/ci /out/verdicts
 
-``write`` stores the result as a new version folder under the output path.
+``write`` stores the result as a new version folder under the job's name in the output path.
 The session comes from the environment (spark-submit settings) or runs
 locally when none is configured.
 """
@@ -15,13 +15,13 @@ import argparse
 import inspect
 import sys
 
-from runwright.plans import agent, composite, fleet, runs, streams
+from runwright.plans import agent, composite, fleet, operations, runs, streams
 
 
 def jobs() -> dict:
     """Every job taking (spark, tables_dir), by name."""
     found = {}
-    for mod in (runs, fleet, agent, composite, streams):
+    for mod in (runs, fleet, agent, composite, operations, streams):
         for name, f in inspect.getmembers(mod, inspect.isfunction):
             if f.__module__ == mod.__name__ and not name.startswith("_") and \
                     list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]:
@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
         df.show(args.rows, truncate=80)
     else:
         from runwright.sources.sinks import write_version
-        print(write_version(df, args.out_dir))
+        print(write_version(spark, args.out_dir, {args.job: df})[args.job])
     release(spark)
     return 0
 

@@ -20,7 +20,7 @@ from runwright.plans.runs import _t
 from runwright.sources import ingest as ING
 from runwright.sources import requests as Q
 from runwright.sources.log_store import LogStore
-from runwright.sources.sinks import append_new, write_split, write_version
+from runwright.sources.sinks import append_new, split_by, write_version
 
 
 def _dir(out_dir: str, name: str) -> str:
@@ -29,26 +29,22 @@ def _dir(out_dir: str, name: str) -> str:
 
 def publish_snapshot(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Clean file snapshot as a new version."""
-    return {"repo_files": write_version(runs.ingest_repo_snapshot(spark, tables_dir),
-                                        _dir(out_dir, "repo_files"))}
+    return write_version(spark, out_dir, {"repo_files": runs.ingest_repo_snapshot(spark, tables_dir)})
 
 
 def publish_upserted_snapshot(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Snapshot with committed workflow files applied, as a new version."""
-    return {"repo_files": write_version(agent.upsert_files(spark, tables_dir),
-                                        _dir(out_dir, "repo_files"))}
+    return write_version(spark, out_dir, {"repo_files": agent.upsert_files(spark, tables_dir)})
 
 
 def publish_run_steps(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """The run_steps table (latest fetch per run replaces earlier ones)."""
-    return {"run_steps": write_version(runs.ingest_run_jobs(spark, tables_dir),
-                                       _dir(out_dir, "run_steps"))}
+    return write_version(spark, out_dir, {"run_steps": runs.ingest_run_jobs(spark, tables_dir)})
 
 
 def publish_log_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """The numbered log lines table (latest fetch per job)."""
-    return {"log_lines": write_version(runs.ingest_run_logs(spark, tables_dir),
-                                       _dir(out_dir, "log_lines"))}
+    return write_version(spark, out_dir, {"log_lines": runs.ingest_run_logs(spark, tables_dir)})
 
 
 def publish_retained_logs(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
@@ -60,35 +56,28 @@ def publish_retained_logs(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 def publish_job_payloads(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Received job results that fit the declared layout, as text, and the rejected ones with their reasons."""
-    checked = with_faults(_t(spark, tables_dir).job_payloads)
-    accepted, rejected = write_split(checked.withColumn("accepted", F.size("reasons") == 0), "accepted",
-                                     _dir(out_dir, "job_payloads"), _dir(out_dir, "job_payload_rejects"))
-    return {"job_payloads": accepted, "job_payload_rejects": rejected}
+    checked = with_faults(_t(spark, tables_dir).job_payloads).withColumn("accepted", F.size("reasons") == 0)
+    return write_version(spark, out_dir, split_by(checked, "accepted", "job_payloads", "job_payload_rejects"))
 
 
 def publish_event_contract(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Accepted and rejected run events, every event in exactly one of them."""
     checked = ING.enforce_contracts(_t(spark, tables_dir).run_events)
-    a, r = write_split(checked, "accepted", _dir(out_dir, "events_accepted"),
-                       _dir(out_dir, "events_rejected"))
-    return {"events_accepted": a, "events_rejected": r}
+    return write_version(spark, out_dir, split_by(checked, "accepted", "events_accepted", "events_rejected"))
 
 
 def publish_service_logs(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Parsed service-log events and the quarantined lines."""
-    t = _t(spark, tables_dir)
-    return {"service_events": write_version(ING.import_service_logs(t.service_log),
-                                            _dir(out_dir, "service_events")),
-            "service_quarantine": write_version(ING.service_log_quarantine(t.service_log),
-                                                _dir(out_dir, "service_quarantine"))}
+    lines = _t(spark, tables_dir).service_log
+    return write_version(spark, out_dir, {"service_events": ING.import_service_logs(lines),
+                                          "service_quarantine": ING.service_log_quarantine(lines)})
 
 
 def publish_audit(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """One validation row per workflow and the long-form findings."""
     parsed = A.parse_workflows(_t(spark, tables_dir).workflows)
-    return {"validations": write_version(fleet.audit_workflow_corpus(spark, tables_dir),
-                                         _dir(out_dir, "validations")),
-            "findings": write_version(A.findings(parsed), _dir(out_dir, "findings"))}
+    return write_version(spark, out_dir, {"validations": fleet.audit_workflow_corpus(spark, tables_dir),
+                                          "findings": A.findings(parsed)})
 
 
 def publish_profiles(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
@@ -96,8 +85,7 @@ def publish_profiles(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
     t = _t(spark, tables_dir)
     rejected = Q.resolve_repos(t.pipelines, t.repos).where(F.col("status") != "resolved").select(
         "pipeline_id", "status")
-    return {"profiles": write_version(agent.profile_fleet(spark, tables_dir), _dir(out_dir, "profiles")),
-            "rejected_requests": write_version(rejected, _dir(out_dir, "rejected_requests"))}
+    return write_version(spark, out_dir, {"profiles": agent.profile_fleet(spark, tables_dir), "rejected_requests": rejected})
 
 
 def append_audit_trail(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
@@ -117,12 +105,11 @@ def append_branches(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[
 def publish_shredded_workflows(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Parse every workflow once and write the document, job, step and matrix-axis tables."""
     parsed = A.parse_workflows(_t(spark, tables_dir).workflows).persist()
-    out = {
-        "workflow_documents": write_version(A.shredded_documents(parsed), _dir(out_dir, "workflow_documents")),
-        "workflow_jobs": write_version(A.shredded_jobs(parsed), _dir(out_dir, "workflow_jobs")),
-        "workflow_steps": write_version(A.shredded_steps(parsed), _dir(out_dir, "workflow_steps")),
-        "workflow_matrix_axes": write_version(A.shredded_matrix_axes(parsed),
-                                              _dir(out_dir, "workflow_matrix_axes")),
-    }
+    out = write_version(spark, out_dir, {
+        "workflow_documents": A.shredded_documents(parsed),
+        "workflow_jobs": A.shredded_jobs(parsed),
+        "workflow_steps": A.shredded_steps(parsed),
+        "workflow_matrix_axes": A.shredded_matrix_axes(parsed),
+    })
     parsed.unpersist()
     return out

@@ -24,6 +24,7 @@ def track_run_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = _state_dir(spark, "run_state", tables_dir)
     q = S.run_state_stream(S.read_event_stream(spark, tables_dir, "run_events.parquet"), state)
     q.awaitTermination()
+    S.compact(spark, state, S.merge_states)
     return S.read_run_state(spark, state)
 
 
@@ -32,6 +33,7 @@ def track_run_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     state = _state_dir(spark, "run_completion", tables_dir)
     S.run_completion_stream(S.read_event_stream(spark, tables_dir, "run_events.parquet"), state).awaitTermination()
+    S.compact(spark, state, S.merge_parts)
     return S.read_completions(spark, state)
 
 
@@ -79,6 +81,7 @@ def daily_fix_usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                               & attempt_number(F.col("commit_message")).isNotNull())
                 .select("repo_id", "commit_sha", "committed_at"))
     S.daily_fix_usage_stream(attempts, state).awaitTermination()
+    S.compact(spark, state, S.merge_fixes)
     return S.read_daily_fix_usage(spark, state)
 
 

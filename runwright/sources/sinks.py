@@ -4,11 +4,11 @@ Parquet has no MERGE, so every sink is written so that re-running it gives
 the same table:
 
 * snapshots and replaced tables go to a new version folder, never over the
-  folder being read; once complete, it is entered in the table's list of
-  versions, whose newest entry is what readers get;
+  folder being read; once complete, it is entered in the list of versions,
+  whose newest entry is what readers get;
 * appends first drop rows whose key is already present (anti join);
-* split outputs (accepted / rejected, events / quarantine) are written
-  together from one source so every row lands in exactly one of them.
+* tables that belong together (accepted / rejected, events / quarantine)
+  enter the list of versions in one step, so readers never mix their versions.
 """
 
 from __future__ import annotations
@@ -23,27 +23,29 @@ from pyspark.sql import functions as F
 NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def new_version_path(table_dir: str) -> str:
-    """A fresh version folder under ``table_dir`` (``v-<id>``)."""
-    return f"{table_dir.rstrip('/')}/v-{uuid.uuid4().hex[:16]}"
+def write_version(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+    """Write new versions of tables that belong together; returns the folder of each.
 
-
-def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of a table and return its folder."""
-    path = new_version_path(table_dir)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    (df.sparkSession.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("written_at"))
-     .write.mode("append").parquet(f"{table_dir.rstrip('/')}/versions"))
-    return path
+    All become current at once, when the single file that lists them is in
+    place.  A job that ends before then leaves the earlier versions current.
+    """
+    root = out_dir.rstrip("/")
+    version = uuid.uuid4().hex[:16]
+    paths = {name: f"{root}/{name}/v-{version}" for name in tables}
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(paths[name])
+    listed = F.create_map(*[F.lit(x) for pair in paths.items() for x in pair])
+    (spark.range(0, 1, 1, 1).select(listed.alias("paths"), F.current_timestamp().alias("written_at"), F.lit(version).alias("version"))
+     .write.mode("append").parquet(f"{root}/versions"))
+    return paths
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest complete version of a table written by :func:`write_version`."""
-    versions = spark.read.parquet(f"{table_dir.rstrip('/')}/versions")
-    return spark.read.parquet(versions.agg(F.max_by("path", F.struct("written_at", "path"))).first()[0])
+def read_current(spark: SparkSession, out_dir: str, *names: str) -> list[DataFrame]:
+    """The newest complete versions of tables, all as they stood at one moment."""
+    listed = spark.read.parquet(f"{out_dir.rstrip('/')}/versions").select(F.explode("paths").alias("name", "path"), "written_at", "version")
+    newest = listed.where(F.col("name").isin(*names)).groupBy("name").agg(F.max_by("path", F.struct("written_at", "version")).alias("path"))
+    paths = {row["name"]: row["path"] for row in newest.collect()}
+    return [spark.read.parquet(paths[name]) for name in names]
 
 
 def append_new(spark: SparkSession, df: DataFrame, table_dir: str, keys: list[str]) -> int:
@@ -67,8 +69,7 @@ def append_new(spark: SparkSession, df: DataFrame, table_dir: str, keys: list[st
     return n
 
 
-def write_split(df: DataFrame, flag: str, accepted_dir: str, rejected_dir: str) -> tuple[str, str]:
-    """Write rows with ``flag`` true to one new version and the rest to another."""
-    a = write_version(df.where(df[flag]), accepted_dir)
-    r = write_version(df.where(~df[flag]), rejected_dir)
-    return a, r
+def split_by(df: DataFrame, flag: str, accepted: str, rejected: str) -> dict[str, DataFrame]:
+    """Rows with ``flag`` true as one table and all others, unknown ones too, as another."""
+    kept = F.coalesce(F.col(flag), F.lit(False))
+    return {accepted: df.where(kept), rejected: df.where(~kept)}

@@ -8,7 +8,9 @@ Each micro-batch is reduced on its own and written to its epoch's folder of a
 changelog, and readers reduce the changelog once more.  The reductions are
 minima, maxima and distinct rows, so neither arrival order nor repeats nor
 lateness of any length change the result, and an epoch written again after a
-restart holds the same rows.  The attempt ledger is a keyed stateful stream.
+restart holds the same rows.  Changelogs are compacted into snapshots, so that
+reading takes time by the size of the table, not of its history.  The attempt
+ledger is a keyed stateful stream.
 """
 
 from __future__ import annotations
@@ -17,14 +19,19 @@ import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from runwright.functions import rules
 from runwright.operators.runs import STATE_FIELDS
+from runwright.sources.sinks import NOTHING_WRITTEN, read_current, write_version
 from runwright.sources.tables import SCHEMAS
 
+# Epochs that gather in a changelog before they are merged into a snapshot.
+COMPACT_EPOCHS = 20
+
 
 def _table_glob(source_dir: str, name: str) -> str:
     """A pattern that a table matches whether it is one file or a folder of part files.
@@ -43,7 +50,7 @@ def read_event_stream(spark: SparkSession, source_dir: str, file_glob: str = "ru
     return reader.parquet(_table_glob(source_dir, file_glob))
 
 
-# Current run state ----------------------------------------------------------
+# Changelogs -------------------------------------------------------------------
 
 def _append_epoch(changes_dir: str, reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch):
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -58,55 +65,57 @@ def changelog_stream(source: DataFrame, state_dir: str, reduce: Callable[[DataFr
             .trigger(availableNow=True).start())
 
 
-def run_state_stream(events: DataFrame, state_dir: str):
-    """Start the current-state stream: each batch's greatest event per run; returns the query."""
-    return changelog_stream(events, state_dir, lambda batch: batch.groupBy("run_id").agg(
-        F.max_by(F.struct(*STATE_FIELDS), F.struct("updated_at", "event_id")).alias("e")))
+def _snapshot(spark: SparkSession, state_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest snapshot and the last epoch that it holds, or (None, -1)."""
+    try:
+        (snapshot,) = read_current(spark, state_dir, "snapshot")
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
+        return None, -1
+    return snapshot.drop("epoch"), snapshot.agg(F.max("epoch")).first()[0]
 
 
-def _current_changes(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Changelog rows still needed: the latest compacted snapshot plus newer epochs."""
-    changes = spark.read.parquet(f"{state_dir}/changes")
-    upto = _latest_snapshot(spark, state_dir)
-    if upto is None:
-        return changes.select("run_id", "e")
-    snaps = spark.read.parquet(f"{state_dir}/snapshots")
-    base = snaps.where(F.col("upto") == upto).select("run_id", "e")
-    return base.unionByName(changes.where(F.col("epoch") > upto).select("run_id", "e"))
+def read_changes(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The newest snapshot and all later epochs of a changelog, still to be merged."""
+    snapshot, last = _snapshot(spark, state_dir)
+    later = spark.read.parquet(f"{state_dir}/changes").where(F.col("epoch") > last).drop("epoch")
+    return later if snapshot is None else snapshot.unionByName(later)
 
 
-def _collapse(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("run_id").agg(
-        F.max_by("e", F.struct(F.col("e.updated_at"), F.col("e.event_id"))).alias("e"))
+def compact(spark: SparkSession, state_dir: str, merge: Callable[[DataFrame], DataFrame],
+            least_epochs: int = COMPACT_EPOCHS) -> bool:
+    """Merge a changelog into a new snapshot once ``least_epochs`` have gathered; returns whether it did.
+
+    Call it while no batch is being written.  Nothing is deleted or
+    overwritten: readers go on with the earlier snapshot until the new one is
+    complete.
+    """
+    newest = spark.read.parquet(f"{state_dir}/changes").agg(F.max("epoch")).first()[0]
+    if newest is None or newest - _snapshot(spark, state_dir)[1] < least_epochs:
+        return False
+    merged = merge(read_changes(spark, state_dir))
+    write_version(spark, state_dir, {"snapshot": merged.withColumn("epoch", F.lit(newest))})
+    return True
 
 
-def _latest_snapshot(spark: SparkSession, state_dir: str):
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(f"{state_dir}/snapshots").agg(F.max("upto")).first()[0]
-    except AnalysisException:
-        return None
+# Current run state ----------------------------------------------------------
 
+def run_state_stream(events: DataFrame, state_dir: str):
+    """Start the current-state stream: each batch's greatest event per run; returns the query."""
+    return changelog_stream(events, state_dir, lambda batch: batch.groupBy("run_id").agg(
+        F.max_by(F.struct(*STATE_FIELDS), F.struct("updated_at", "event_id")).alias("e")))
 
-def compact_run_state(spark: SparkSession, state_dir: str) -> str:
-    """Collapse the changelog up to its newest epoch into a new snapshot folder.
 
-    Readers then combine that snapshot with later epochs only.  Nothing is
-    deleted or overwritten: a snapshot that is already current is returned
-    as it is, and a new one goes to its own folder.
-    """
-    changes = spark.read.parquet(f"{state_dir}/changes")
-    upto = changes.agg(F.max("epoch")).first()[0]
-    path = f"{state_dir}/snapshots/upto={upto}"
-    if _latest_snapshot(spark, state_dir) == upto:
-        return path
-    _collapse(_current_changes(spark, state_dir)).write.mode("errorifexists").parquet(path)
-    return path
+def merge_states(changes: DataFrame) -> DataFrame:
+    """The greatest event of each run."""
+    return changes.groupBy("run_id").agg(
+        F.max_by("e", F.struct(F.col("e.updated_at"), F.col("e.event_id"))).alias("e"))
 
 
 def read_run_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The run-state table: snapshot and changelog collapsed to the current event per run."""
-    cur = _collapse(_current_changes(spark, state_dir))
+    cur = merge_states(read_changes(spark, state_dir))
     completed_at = F.when(F.col("e.status") == "completed", F.col("e.updated_at"))
     return cur.select(
         "run_id", "e.repo_id", "e.workflow_id", "e.run_number", "e.head_branch", "e.head_sha",
@@ -127,16 +136,21 @@ def completion_parts(events: DataFrame) -> DataFrame:
         F.max("repo_id").alias("repo_id"), F.min("created_at").alias("started_at"), F.min(done).alias("done"))
 
 
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """One part per run that says what all its parts say."""
+    return parts.groupBy("run_id").agg(
+        F.max("repo_id").alias("repo_id"), F.min("started_at").alias("started_at"), F.min("done").alias("done"))
+
+
 def completions(parts: DataFrame, timeout_seconds: int = rules.RUN_COMPLETION_SECONDS) -> DataFrame:
     """One row per run from any number of its parts: completed within the deadline, or timed out."""
-    whole = parts.groupBy("run_id").agg(
-        F.max("repo_id").alias("repo_id"), F.min("started_at").alias("started_at"), F.min("done").alias("done"))
     deadline = F.col("started_at") + F.expr(f"INTERVAL {timeout_seconds} SECONDS")
     ok = F.coalesce(F.col("done.at") <= deadline, F.lit(False))
-    return whole.select("run_id", "repo_id", "started_at",
-                        F.when(ok, "completed").otherwise("timed_out").alias("outcome"),
-                        F.when(ok, F.col("done.at")).alias("completed_at"),
-                        F.when(ok, F.col("done.conclusion")).alias("conclusion"))
+    return merge_parts(parts).select(
+        "run_id", "repo_id", "started_at",
+        F.when(ok, "completed").otherwise("timed_out").alias("outcome"),
+        F.when(ok, F.col("done.at")).alias("completed_at"),
+        F.when(ok, F.col("done.conclusion")).alias("conclusion"))
 
 
 def run_completion_stream(events: DataFrame, state_dir: str):
@@ -146,7 +160,7 @@ def run_completion_stream(events: DataFrame, state_dir: str):
 
 def read_completions(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every run once, decided from all its events so far."""
-    return completions(spark.read.parquet(f"{state_dir}/changes"))
+    return completions(read_changes(spark, state_dir))
 
 
 # Other tables -----------------------------------------------------------------
@@ -231,9 +245,12 @@ def daily_fix_usage_stream(attempts: DataFrame, state_dir: str):
     return changelog_stream(attempts, state_dir, lambda batch: batch.select("repo_id", "commit_sha", "committed_at").distinct())
 
 
+def merge_fixes(attempts: DataFrame) -> DataFrame:
+    """Each commit of a repository once, at its earliest time."""
+    return attempts.groupBy("repo_id", "commit_sha").agg(F.min("committed_at").alias("committed_at"))
+
+
 def read_daily_fix_usage(spark: SparkSession, state_dir: str) -> DataFrame:
     """Attempts per repository and UTC day, each commit counted once however often it arrived."""
-    commits = (spark.read.parquet(f"{state_dir}/changes").groupBy("repo_id", "commit_sha")
-               .agg(F.min("committed_at").alias("committed_at")))
-    return (commits.groupBy("repo_id", F.to_date("committed_at").alias("day"))
+    return (merge_fixes(read_changes(spark, state_dir)).groupBy("repo_id", F.to_date("committed_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("attempts")))

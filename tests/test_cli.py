@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 def test_lists_every_job(capsys):
     assert main(["list"]) == 0
     out = capsys.readouterr().out
-    assert "fleet_failure_triage" in out and "track_run_completion" in out
+    assert "fleet_failure_triage" in out and "track_run_completion" in out and "runner_demand" in out
     assert len(jobs()) >= 90
 
 

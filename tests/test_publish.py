@@ -6,9 +6,10 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from runwright.plans import publish
-from runwright.sources.sinks import append_new, read_current, write_version
+from runwright.sources.sinks import append_new, read_current, split_by, write_version
 from tests.conftest import data_dir
 
 
@@ -22,9 +23,27 @@ def test_versions_never_overwrite(spark, tmp_path):
 
 
 def test_readers_find_the_newest_version(spark, tmp_path):
+    out = str(tmp_path)
     for n in (5, 3):
-        write_version(spark.range(n), str(tmp_path))
-        assert read_current(spark, str(tmp_path)).count() == n
+        write_version(spark, out, {"few": spark.range(n), "many": spark.range(10 * n)})
+        assert [df.count() for df in read_current(spark, out, "many", "few")] == [10 * n, n]
+    write_version(spark, out, {"few": spark.range(0)})
+    assert [df.count() for df in read_current(spark, out, "few", "many")] == [0, 30]
+
+
+def test_tables_written_together_become_current_together(spark, tmp_path):
+    out = str(tmp_path)
+    write_version(spark, out, {"kept": spark.range(4), "dropped": spark.range(6)})
+    failing = spark.range(1).select(F.raise_error(F.lit("stop")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        write_version(spark, out, {"kept": spark.range(9), "dropped": failing})
+    assert [df.count() for df in read_current(spark, out, "kept", "dropped")] == [4, 6]
+
+
+def test_split_keeps_rows_without_a_verdict(spark):
+    rows = spark.createDataFrame([(1, True), (2, False), (3, None)], "id long, ok boolean")
+    parts = split_by(rows, "ok", "good", "bad")
+    assert {name: sorted(r.id for r in df.collect()) for name, df in parts.items()} == {"good": [1], "bad": [2, 3]}
 
 
 def test_append_reports_a_table_with_other_columns(spark, tmp_path):

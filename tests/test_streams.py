@@ -147,8 +147,9 @@ def test_compaction_keeps_the_table(spark, late_events, tmp_path):
     q = S.run_state_stream(S.read_event_stream(spark, folder, "run_events_*.parquet", 2), state)
     q.awaitTermination()
     before = spark_rows(S.read_run_state(spark, state))
-    first = S.compact_run_state(spark, state)
-    assert S.compact_run_state(spark, state) == first
+    assert not S.compact(spark, state, S.merge_states)
+    assert S.compact(spark, state, S.merge_states, 1)
+    assert not S.compact(spark, state, S.merge_states, 1)
     assert spark_rows(S.read_run_state(spark, state)) == before
     want = R.run_state(src).select("run_id", "status", "conclusion", "started_at", "completed_at")
     got = S.read_run_state(spark, state).select("run_id", "status", "conclusion", "started_at",
@@ -167,8 +168,22 @@ def test_stream_continues_after_compaction(spark, late_events, tmp_path):
         S.run_state_stream(S.read_event_stream(spark, str(feed), "run_events_*.parquet"),
                            state).awaitTermination()
         if i == 2:
-            S.compact_run_state(spark, state)
+            assert S.compact(spark, state, S.merge_states, 1)
     got = S.read_run_state(spark, state).select("run_id", "status", "conclusion", "started_at",
                                                 "completed_at")
     want = R.run_state(src).select("run_id", "status", "conclusion", "started_at", "completed_at")
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_completions_and_fixes_continue_after_compaction(spark, tmp_path):
+    """Every batch repeats a row of the one before; each is merged into a snapshot."""
+    events = spark.read.parquet(data_dir("odd") + "/run_events.parquet")
+    runs, fixes = str(tmp_path / "runs"), str(tmp_path / "fixes")
+    commits = spark.range(30).selectExpr("id % 3 AS repo_id", "string(id) AS commit_sha", "timestamp_seconds(id * 9000) AS committed_at")
+    for epoch in range(3):
+        S.completion_parts(events.where(f"event_id % 3 IN ({epoch}, 0)")).write.parquet(f"{runs}/changes/epoch={epoch}")
+        commits.where(f"repo_id IN ({epoch}, 0)").write.parquet(f"{fixes}/changes/epoch={epoch}")
+        if epoch < 2:
+            assert S.compact(spark, runs, S.merge_parts, 1) and S.compact(spark, fixes, S.merge_fixes, 1)
+    assert spark_rows(S.read_completions(spark, runs)) == spark_rows(S.completions(S.completion_parts(events)))
+    assert S.read_daily_fix_usage(spark, fixes).agg({"attempts": "sum"}).first()[0] == 30
