@@ -46,7 +46,9 @@ def near_links(prints: DataFrame, paired: int = PAIRED) -> DataFrame:
 
     Bucket sizes up to ``paired`` are compared pair by pair, larger ones by finer
     keys; both are exact.  Each fingerprint becomes 66 rows, so they are first
-    spread over as many tasks as a shuffle has, however small they are.
+    spread over as many tasks as a shuffle has, however small they are.  Spark's
+    size estimates don't count these rows, so the joins ask for a merge: else it
+    might take them for a small table and gather them all in the driver.
     """
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = (prints.repartition(tasks, F.xxhash64("fp")).select("fp", F.explode(F.sequence(F.lit(0), F.lit(65))).alias("k"))
@@ -54,9 +56,9 @@ def near_links(prints: DataFrame, paired: int = PAIRED) -> DataFrame:
              .withColumn("cut", F.expr("if(k % 33 = 0, half, half & ~shiftleft(1L, k % 33 - 1))"))
              .select("fp", F.expr("shiftleft(cast(k as bigint), 32) | cut").alias("key")))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    met = durable(keyed.join(shared, "key"))
+    met = durable(keyed.join(shared.hint("merge"), "key"))
     few = met.where(F.col("n") <= paired)
-    pairs = (few.select("key", F.col("fp").alias("a")).join(few.select("key", F.col("fp").alias("b")), "key")
+    pairs = (few.select("key", F.col("fp").alias("a")).join(few.select("key", F.col("fp").alias("b")).hint("merge"), "key")
              .where("a < b and bit_count(a ^ b) <= 2").select("a", "b"))
     free = (met.where(F.col("n") > paired)
             .withColumn("k", F.expr("cast(shiftright(key, 32) as int)"))
