@@ -84,8 +84,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     value = F.coalesce(F.col(text), F.lit(""))
     cue = f"(?:[^\\t-\\r ]+[\\t-\\r ]+){{0,{CUE_WORDS - 1}}}[^\\t-\\r ]+[\\t-\\r ]*$"
-    strict = docs.select(F.col(key).alias("doc"), strict_spans(value).alias("base"), F.when(value.rlike("[0-9]"), value).alias("t"))
-    ids = F.when(F.col("t").rlike(IDENTIFIER), match_spans(F.col("t"), F.lit(IDENTIFIER)))
+    strict = docs.select(F.col(key).alias("doc"), strict_spans(value).alias("base"), value.alias("t"))
+    ids = F.when(F.col("t").rlike("[0-9]") & F.col("t").rlike(IDENTIFIER), match_spans(F.col("t"), F.lit(IDENTIFIER)))
     free = F.filter(ids, lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     uses = F.concat(
         F.transform("base", lambda b: F.struct(b["found"].alias("value"), b["start"].alias("start"), b["end"].alias("end"), F.lit(True).alias("seed"))),
@@ -96,7 +96,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
                                              F.least(u["start"], F.lit(60)).cast("int")), cue, 0)).alias("cue"),
         F.xxhash64(u["value"]).alias("value"), u["start"].alias("start"), u["end"].alias("end"), u["seed"].alias("seed")))
     found = durable(strict.select("doc", F.monotonically_increasing_id().alias("row"), F.transform("base", lambda b: b.dropFields("found")).alias("base"),
-                                  F.when(F.col("t").isNotNull(), near).alias("uses")))
+                                  near.alias("uses")))
     each = found.select("row", F.explode("uses").alias("u")).select("row", "u.*").where("trim(cue) <> ''")
     good = score_cues(each.select("cue", "value", "seed").distinct()).where(F.col("confidence") >= CONFIDENT)
     more = (each.where("not seed").join(good, "cue").groupBy("row")
