@@ -81,6 +81,25 @@ def test_families_of_documents_that_share_nearly_all_lines(spark, paired):
     assert found == families(rows) and len({f for _, f, _, _ in found}) > 12
 
 
+@pytest.mark.parametrize("most", [0, 1, 50, 900])
+def test_families_by_cores_and_by_comparison(spark, most):
+    base = [f"line {k}" for k in range(19)]
+    texts = ["\n".join([*base, f"own {k}"]) for k in range(9)] + ["\n".join([*base, "own 3", f"more {k}"]) for k in range(5)]
+    texts += ["\n".join(f"long {m}" for m in range(k, k + 45)) for k in (0, 2, 5, 30)] + ["\n".join(base[k:k + 17]) for k in range(3)]
+    rows = [(k, t, k % 5) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "id long, content string, repo long")
+    assert {tuple(r) for r in similarity.document_families(docs, "id", "content", "repo", most=most).collect()} == families(rows)
+
+
+def test_documents_that_share_common_lines_are_not_compared_in_pairs(spark, monkeypatch):
+    def compared(pairs, *_):
+        raise AssertionError(f"{pairs.count()} pairs")
+    monkeypatch.setattr(similarity, "alike_pairs", compared)
+    rows = [(k, "\n".join([f"step {k % 7 + 7 * m}" for m in range(9)] + [f"kind {k // 7 + 20 * m}" for m in range(9)]), k % 5) for k in range(140)]
+    docs = spark.createDataFrame(rows, "id long, content string, repo long")
+    assert {tuple(r) for r in similarity.document_families(docs, "id", "content", "repo").collect()} == families(rows)
+
+
 # Demand ----------------------------------------------------------------------
 
 def hourly(events: list[dict]) -> dict:
