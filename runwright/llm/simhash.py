@@ -79,15 +79,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     component_id is the smallest key reachable over links of at most two bits.
     Texts without words (NULL, empty, white space) have fingerprint zero and are
-    linked like any other; repeated rows stay; extra columns are ignored.
+    linked like any other; repeated rows stay; extra columns are ignored.  All
+    joins ask for a merge, so no table of fingerprints passes through the driver.
     """
     marked = durable(map_texts(docs.select(key, text), key, text, lambda: lambda t: (fingerprint(t, shingle),), [("fp", "long")]))
     first = marked.groupBy("fp").agg(F.min(key).alias("first"))
     nodes = components(near_links(first.select("fp")))
-    grouped = first.join(nodes, first.fp == nodes.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    grouped = first.join(nodes.hint("merge"), first.fp == nodes.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     lowest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = grouped.join(lowest, "root").select("fp", "component_id")
-    return marked.join(named, "fp").select(
+    named = grouped.join(lowest.hint("merge"), "root").select("fp", "component_id")
+    return marked.join(named.hint("merge"), "fp").select(
         key, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
