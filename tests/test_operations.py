@@ -298,6 +298,23 @@ def test_recurring_lines_equal_a_direct_count(spark, folder):
     assert spark_rows(operations.recurring_failure_lines(spark, data_dir(folder))) == expected
 
 
+def test_recurring_lines_of_jobs_without_a_name(spark):
+    state = spark.createDataFrame([(1, 7, "completed", "failure"), (2, None, "completed", "failure"), (3, 7, "completed", "success"), (4, 7, None, "failure")],
+                                  "run_id long, repo_id long, status string, conclusion string")
+    old, new = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    run_logs = spark.createDataFrame(
+        [(1, None, old, "step 1\nonly here"), (1, "", old, "step 2\n\nend"), (2, None, old, "end"), (2, None, new, "step 3"), (2, "test", new, "STEP 4\nend"),
+         (3, None, new, "step 5"), (4, "test", new, "step 6\nend"), (5, None, new, "end"), (None, None, new, "end")],
+        "run_id long, job_name string, fetched_at timestamp, log_text string")
+    found = logs.recurring_failure_lines(state, run_logs)
+    assert {tuple(r) for r in found.collect()} == {("step #", 2, 1, 2, 1.0, 1.0, False), ("end", 2, 0, 2, 1.0, 0.0, False)}
+
+
+def test_recurring_lines_are_cut_and_matched_once(spark, capsys):
+    operations.recurring_failure_lines(spark, data_dir("sf0.001")).explain()
+    assert capsys.readouterr().out.count("Generate posexplode") == 1
+
+
 def test_missing_modules_by_name(spark):
     event = (1, "completed", "failure")
     state = spark.createDataFrame([(1, 7, *event[1:]), (2, 7, *event[1:]), (3, 8, "completed", "success")],
