flaky_failures: leave out successful steps that cannot show a flaky failure

Symptom: The job shuffled 174 MB and read 234 MB for 0.03 GB of tables.
Evidence: 108 of the 174 MB were the successful steps of all runs, grouped by commit, job and step, though a success says something only if an earlier run of the same commit failed.
Fix: The first failure of each commit is found first, and only runs that started after it give successful steps.
Effect: at 1 GB of input CPU 363 -> 268 s, shuffle 2.22 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 789 -> 357 MB; at 6 GB of input CPU 1362 -> 821 s, shuffle 13.43 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 351 -> 284 s, shuffle 2.20 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 789 -> 357 MB.

@@ -318,17 +318,21 @@ def proposal_outcomes(commits: DataFrame, runs: DataFrame) -> DataFrame:
 def flaky_failures(runs: DataFrame, run_steps: DataFrame, classify) -> DataFrame:
     """Failed steps that a later run of the same commit passed: flaky_test or transient.
 
-    The latest successful occurrence per (repo, commit, job, step) is a partial
+    Only runs that started after their commit's first failure can show that, so
+    the successful steps of all others are left out before any are shuffled.  The
+    latest successful occurrence per (repo, commit, job, step) is a partial
     aggregate; a failed step is flaky when that success comes later by (start,
     run_id).  No window and no pairing of runs.
     """
-    steps = run_steps.join(runs.select("run_id", "repo_id", "head_sha", "started_at"), "run_id")
-    keys = ["repo_id", "head_sha", "job_name", "step_name"]
-    ok = (steps.where(F.col("step_conclusion") == "success")
-          .groupBy(*keys).agg(F.max(F.struct("started_at", "run_id")).alias("last_ok")))
-    failed = steps.where(F.col("step_conclusion") == "failure")
-    j = failed.join(ok, keys)
-    j = j.where(F.struct("started_at", "run_id") < F.col("last_ok"))
+    runs = runs.select("run_id", "repo_id", "head_sha", "started_at")
+    commit, started = ["repo_id", "head_sha"], F.struct("started_at", "run_id")
+    keys = [*commit, "job_name", "step_name"]
+    failed = run_steps.where(F.col("step_conclusion") == "failure").join(runs, "run_id")
+    first = failed.groupBy(*commit).agg(F.min(started).alias("first_failure"))
+    later = runs.join(first, commit).where(started > F.col("first_failure")).drop("first_failure")
+    ok = (run_steps.where(F.col("step_conclusion") == "success").join(later.hint("shuffle_hash"), "run_id")
+          .groupBy(*keys).agg(F.max(started).alias("last_ok")))
+    j = failed.join(ok, keys).where(started < F.col("last_ok"))
     msg = F.when(F.col("error_text").isNotNull() & (F.col("error_text") != ""), F.col("error_text")
                  ).otherwise(F.concat(F.lit("Step '"), F.col("step_name"),
                                       F.lit("' failed with conclusion: failure")))
