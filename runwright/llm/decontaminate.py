op7_benchmark_decontamination: shuffle only the words that stand in place of an item

Symptom: Finding benchmark passages shuffled more than its whole input: 566 MB written and read for 0.51 GB of documents.
Evidence: 565 of the 566 MB were the texts of all 256,410 documents, moved only to meet the 6,887 places where a seed had matched.
Fix: The seeds are looked up in the tasks that read the texts, so the words in place of the benchmark item go along with each match and the texts stay where they are. Benchmarks of over 500,000 seeds still join the texts again, as before.
Effect: at 0.6 GB of input CPU 476 -> 328 s, shuffle 0.69 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2571 -> 2274 s, shuffle 6.86 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 50 -> 53 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 260 -> 227 s, shuffle 0.20 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -41,15 +41,17 @@ def equal_places(doc: str, item: str, shift: str) -> Column:
         F.transform(e, lambda x, k: F.when((x == 1) & (2 * near(e, k) > F.least(k, F.lit(AROUND)) + 1 + F.least(F.size(e) - 1 - k, F.lit(AROUND))), k + first)), lambda k: k.isNotNull()))[0]
 
 
-def seeds(df: DataFrame, key: str, text: str, at: str) -> DataFrame:
-    """(key, at, mask, seed) for every position and mask of every text of eight words or more."""
-    words = split_words(text)
-    shifted = [F.slice("w", k + 1, F.greatest(F.size("w") - F.lit(SPAN - 1), F.lit(0))).alias(f"w{k}") for k in range(SPAN)]
-    windows = (df.select(F.col(key), words.alias("w")).where(F.size("w") >= SPAN)
-               .select(key, F.posexplode(F.arrays_zip(*shifted)).alias(at, "x")))
+def seeds(df: DataFrame, key: str, text: str, at: str, *more: str) -> DataFrame:
+    """(key, more, at, mask, seed) for every position and mask of every text of eight words or more.
+
+    ``more`` names further columns to keep; "words" is the text's own words.
+    """
+    shifted = [F.slice("words", k + 1, F.greatest(F.size("words") - F.lit(SPAN - 1), F.lit(0))).alias(f"w{k}") for k in range(SPAN)]
+    windows = (df.withColumn("words", split_words(text)).where(F.size("words") >= SPAN)
+               .select(key, *more, F.posexplode(F.arrays_zip(*shifted)).alias(at, "x")))
     hashed = [F.struct(F.lit(m).alias("mask"), F.xxhash64(F.lit(m), *(F.col(f"x.w{k}") for k in mask)).alias("seed"))
               for m, mask in enumerate(MASKS)]
-    return windows.select(key, at, F.explode(F.array(*hashed)).alias("s")).select(key, at, "s.mask", "s.seed")
+    return windows.select(key, *more, at, F.explode(F.array(*hashed)).alias("s")).select(key, *more, at, "s.mask", "s.seed")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -61,17 +63,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     An alignment needs eight equal words, a leak half of the item or fifty words on one alignment.  Items and
     texts of fewer than eight words (NULL and empty ones too) never match.  Documents
     with the same key or none are compared each for itself; repeated rows give one result.
+    Up to ``BROADCAST_SEEDS`` seeds of the benchmark are looked up where the texts are read,
+    and only words in place of an item are shuffled; with more, seeds and texts are.
     """
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("item_text")).where("item_text is not null")
-    known = seeds(items, "item", "item_text", "item_at").distinct()
-    if known.count() <= BROADCAST_SEEDS:
-        known = F.broadcast(known)
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("t")).withColumn("row", F.xxhash64("doc", "t"))
-    hits = (seeds(texts, "row", "t", "doc_at").join(known, ["mask", "seed"])
-            .select("row", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct())
     wanted = items.select("item", split_words("item_text").alias("item_words"))
-    confirmed = (hits.join(texts, "row").select("row", "doc", "item", "shift", split_words("t").alias("words")).join(wanted, "item")
-                 .select("row", "doc", "item", "shift", F.size("item_words").alias("length"), equal_places("words", "item_words", "shift").alias("places"))
+    known = (seeds(items, "item", "item_text", "item_at").distinct()
+             .join(wanted.groupBy("item").agg(F.max(F.size("item_words")).alias("longest")), "item"))
+    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("t")).withColumn("row", F.xxhash64("doc", "t"))
+    shift = F.col("doc_at") - F.col("item_at")
+    if known.count() <= BROADCAST_SEEDS:
+        found = seeds(texts, "row", "t", "doc_at", "doc", "words").join(F.broadcast(known), ["mask", "seed"]).withColumn("shift", shift)
+    else:
+        found = (seeds(texts, "row", "t", "doc_at").join(known, ["mask", "seed"]).select("row", "item", "longest", shift.alias("shift")).distinct()
+                 .join(texts, "row").withColumn("words", split_words("t")))
+    in_place = F.array_join(F.slice("words", F.greatest(F.col("shift"), F.lit(0)) + 1, F.col("longest")), " ")
+    hits = found.select("row", "doc", "item", "shift", in_place.alias("part")).distinct()
+    confirmed = (hits.withColumns({"part": F.split("part", " "), "part_shift": F.least("shift", F.lit(0))}).join(wanted, "item")
+                 .select("row", "doc", "item", "shift", F.size("item_words").alias("length"), equal_places("part", "item_words", "part_shift").alias("places"))
                  .where(F.size("places") >= MIN_WORDS))
     return (confirmed.groupBy("row", "doc", "item")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("n_words"),

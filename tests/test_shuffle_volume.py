@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from runwright.llm import decontaminate
 from runwright.operators import remediate, triage
 
 
@@ -42,3 +45,24 @@ def test_flaky_failures_shuffle_no_steps_of_unrelated_runs(spark):
     assert {(r.run_id, r.step_name, r.label) for r in found.collect()} == {
         (1, "test", "flaky_test"), (7, "push", "transient"), (9, "test", "flaky_test")}
     assert sum(n >= 5000 for n in shuffled_rows(found)) == 1  # all successful steps move only to meet their runs
+
+
+LONG = [f"w{k}" for k in range(60)]
+SHORT = [f"v{k}" for k in range(20)]
+
+
+@pytest.mark.parametrize("broadcast_seeds", [decontaminate.BROADCAST_SEEDS, 0])
+def test_leaks_shuffle_no_unrelated_texts(spark, monkeypatch, broadcast_seeds):
+    monkeypatch.setattr(decontaminate, "BROADCAST_SEEDS", broadcast_seeds)
+    texts = [(1, ["start", *LONG[20:], "end"]), (2, ["before"] * 90 + LONG[:40]), (3, [*SHORT[5:], *LONG[:35]]), (None, ["one", *SHORT]), (None, ["one", *SHORT]),
+             (4, LONG[:9]), (5, [*LONG[:20], "cut", *LONG[20:]]), (5, SHORT[:11]), (6, SHORT[:7])]
+    others = [(k, [f"x{k}"] * 20) for k in range(100, 400)]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in texts + others] + [(7, None), (8, "")], "doc_id long, text string")
+    # two texts of different length share an id, and one has none
+    items = spark.createDataFrame([(1, " ".join(LONG)), (1, " ".join(SHORT)), (2, " ".join(SHORT)), (None, " ".join(SHORT)), (3, None)], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, items)
+    assert {(r.doc_id, r.item_id, r.n_words, round(r.cover, 3), r.first_word) for r in found.collect()} == {
+        (None, 1, 20, 1.0, 1), (None, 2, 20, 1.0, 1), (1, 1, 40, 0.667, 1), (2, 1, 40, 0.667, 90), (3, 1, 35, 0.583, 0), (3, 2, 15, 0.75, 0),
+        (5, 1, 60, 1.0, 0), (5, 1, 11, 0.55, 0), (5, 2, 11, 0.55, 0)}
+    if broadcast_seeds:
+        assert max(shuffled_rows(found)) < len(others)
